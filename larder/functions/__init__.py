@@ -6,10 +6,11 @@ functions, so the work stays in the JVM (no Python UDF on the hot path).
 
 from larder.functions.dates import parse_review_date
 from larder.functions.text import (
-    FILLER_WORDS, STOP_WORDS, clean_term, count_list_items, head_word, parse_list_literal, py_strip, split_tokens,
+    FILLER_WORDS, STOP_WORDS, clean_term, count_list_items, head_word, literal_elements, parse_list_literal, py_strip,
+    split_tokens,
 )
 
 __all__ = [
-    "FILLER_WORDS", "STOP_WORDS", "clean_term", "count_list_items", "head_word", "parse_list_literal",
+    "FILLER_WORDS", "STOP_WORDS", "clean_term", "count_list_items", "head_word", "literal_elements", "parse_list_literal",
     "parse_review_date", "py_strip", "split_tokens",
 ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -26,3 +26,13 @@ def approx_quantiles(c: Column | str, qs: list[float], accuracy: int = 10000) ->
     """Greenwald-Khanna quantiles with relative rank error about 1/accuracy."""
     col = F.col(c) if isinstance(c, str) else c
     return F.percentile_approx(col, [float(q) for q in qs], accuracy)
+
+
+def with_scalars(df: DataFrame, **scalars: Column) -> DataFrame:
+    """Adds one-value columns (typically scalar subqueries) under the given names.
+
+    Higher-order functions cannot hold subqueries, so a small lookup value
+    such as a bounded map is first projected as a column and the lambda
+    refers to that column.
+    """
+    return df.select("*", *[c.alias(name) for name, c in scalars.items()])

@@ -19,10 +19,10 @@ QUANTITY_UNIT = r"[0-9]+\.?[0-9]*" + WS + r"*(cups?|tablespoons?|teaspoons?|ounc
 # Anything that is not a Unicode letter, digit, underscore, white space or '-'.
 NON_WORD = r"[^\p{L}\p{N}_" + WS[1:-1] + r"-]"
 
-# Filler words dropped from cleaned ingredient entries.
+# Filler words dropped from cleaned ingredient entries (12 words, sorted).
 FILLER_WORDS = [
-    "fresh", "dried", "chopped", "minced", "sliced", "diced",
-    "ground", "crushed", "whole", "large", "small", "medium",
+    "chopped", "crushed", "diced", "dried", "fresh", "ground",
+    "large", "medium", "minced", "sliced", "small", "whole",
 ]
 
 # Stop words ignored when choosing an ingredient's head word (137 words, sorted).
@@ -115,21 +115,31 @@ def _unescape(body: Column) -> Column:
     return F.regexp_replace(s, "\u0000", "\\\\")
 
 
+def literal_elements(c: Column) -> Column:
+    """Raw string elements of a flat list or tuple literal, else null.
+
+    Accepts Python syntax with either quote style, simple backslash escapes
+    and a trailing comma; anything else (plain comma text, broken literals,
+    a bare quoted string) gives null.
+    """
+    is_literal = c.rlike(LIST_LITERAL) | c.rlike(TUPLE_LITERAL)
+    tokens = F.regexp_extract_all(c, F.lit(_TOKEN), 1)
+    return F.when(is_literal, F.transform(tokens, lambda t: _unescape(t.substr(F.lit(2), F.length(t) - 2))))
+
+
 def parse_list_literal(c: Column) -> Column:
     """Cleaned terms of a list literal column, as ``array<string>``.
 
-    A flat list or tuple literal of quoted strings (either quote style, simple
-    escapes, trailing comma) gives its elements, each cleaned with
+    A flat list or tuple literal of quoted strings (see
+    :func:`literal_elements`) gives its elements, each cleaned with
     :func:`clean_term` and kept when longer than 2 characters, in order with
     repeats. Null gives ``[]``. Any other text gives one element: the whole
     text cleaned, with no length test.
     """
-    is_literal = c.rlike(LIST_LITERAL) | c.rlike(TUPLE_LITERAL)
-    tokens = F.regexp_extract_all(c, F.lit(_TOKEN), 1)
-    elements = F.transform(tokens, lambda t: _unescape(t.substr(F.lit(2), F.length(t) - 2)))
+    elements = literal_elements(c)
     cleaned = F.filter(F.transform(elements, clean_term), lambda e: F.length(e) > 2)
     return (F.when(c.isNull(), F.array().cast("array<string>"))
-            .when(is_literal, cleaned)
+            .when(elements.isNotNull(), cleaned)
             .otherwise(F.array(clean_term(c))))
 
 

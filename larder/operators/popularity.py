@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.stats import approx_quantiles, exact_quantiles
+from larder.functions.stats import approx_quantiles, exact_quantiles, with_scalars
 from larder.operators.prepare import FEATURES
 
 SEGMENTS = ["Low", "Medium", "High", "Viral"]
@@ -140,11 +140,12 @@ def histogram(df: DataFrame, x: str, y: str | None = None, n_bins: int = 20) ->
     if y is not None:
         rows = rows.filter(F.col(y).isNotNull())
     rng = rows.select(F.struct(F.min(x).cast("double").alias("lo"), F.max(x).cast("double").alias("hi"))).scalar()
-    w = (rng["hi"] - rng["lo"]) / F.lit(float(n_bins))
-    edges = F.transform(F.sequence(F.lit(1), F.lit(n_bins - 1)), lambda i: rng["lo"] + i * w)
-    b = F.size(F.filter(edges, lambda e: e < F.col(x))).cast("int")
-    return (rows.select(b.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("rows"))
-            .select("bin", (rng["lo"] + (F.col("bin") + F.lit(0.5)) * w).alias("center"), "rows"))
+    rows = with_scalars(rows.select(F.col(x).cast("double").alias("_x")), _lo=rng["lo"],
+                        _w=(rng["hi"] - rng["lo"]) / F.lit(float(n_bins)))
+    edges = F.transform(F.sequence(F.lit(1), F.lit(n_bins - 1)), lambda i: F.col("_lo") + i * F.col("_w"))
+    b = F.size(F.filter(edges, lambda e: e < F.col("_x"))).cast("int")
+    return (rows.groupBy(b.alias("bin"), "_lo", "_w").agg(F.count(F.lit(1)).alias("rows"))
+            .select("bin", (F.col("_lo") + (F.col("bin") + F.lit(0.5)) * F.col("_w")).alias("center"), "rows"))
 
 
 def top_recipes(agg: DataFrame, n: int = 20) -> DataFrame:

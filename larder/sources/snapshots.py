@@ -1,0 +1,133 @@
+"""Written tables: immutable snapshots keyed by what they were computed from.
+
+A table folder holds one sub-folder per snapshot, ``snapshot=<fingerprint>``.
+The fingerprint hashes the DataFrame's analysed plan together with the path,
+size and modification time of every input file, so
+
+* writing the same result twice reuses the first snapshot (a rerun never
+  doubles rows and never recomputes what is already there);
+* a changed input or a changed query gives a new fingerprint and is computed
+  afresh, never served stale;
+* nothing is ever deleted or written over: a reader resolves the snapshot of
+  the current inputs, or the last one committed.
+
+Snapshots are written to a uniquely named folder and committed by writing a
+small marker file afterwards, so an attempt that dies halfway leaves no
+marker and is ignored. This is what lets a job cut a long lineage by writing
+and reading back a table on shared storage, and survive lost executors.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import json
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+MARKER = "_SNAPSHOT.json"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _input_signature(df: DataFrame) -> list:
+    spark = df.sparkSession
+    sig = []
+    for f in sorted(df.inputFiles()):
+        fs, p = _fs(spark, f)
+        try:
+            st = fs.getFileStatus(p)
+            sig.append([f, st.getLen(), st.getModificationTime()])
+        except Exception:
+            sig.append([f, None, None])
+    return sig
+
+
+def fingerprint(df: DataFrame, extra: str = "") -> str:
+    """A hash of ``df``'s plan and the current state of its input files."""
+    plan = df._jdf.queryExecution().analyzed().toString()
+    payload = json.dumps([plan, _input_signature(df), extra], sort_keys=True)
+    return hashlib.sha256(payload.encode("utf-8")).hexdigest()[:32]
+
+
+def _committed(spark: SparkSession, table_path: str) -> list[tuple[float, str, str]]:
+    """``(commit time, fingerprint, folder)`` of every committed snapshot."""
+    fs, root = _fs(spark, table_path)
+    if not fs.exists(root):
+        return []
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if not st.isDirectory() or not name.startswith("snapshot="):
+            continue
+        marker = st.getPath().suffix("/" + MARKER)
+        if not fs.exists(marker):
+            continue
+        stream = fs.open(marker)
+        try:
+            meta = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+        out.append((float(meta["committed_at"]), meta["fingerprint"], st.getPath().toString()))
+    return sorted(out)
+
+
+def find_snapshot(spark: SparkSession, table_path: str, key: str | None = None) -> str | None:
+    """Folder of the snapshot with fingerprint ``key``, or of the last one when ``key`` is None."""
+    snaps = _committed(spark, table_path)
+    if key is not None:
+        snaps = [s for s in snaps if s[1] == key]
+    return snaps[-1][2] if snaps else None
+
+
+def write_snapshot(df: DataFrame, table_path: str, key: str | None = None, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a committed snapshot of the table at ``table_path``.
+
+    Returns the snapshot folder. When a committed snapshot with the same
+    fingerprint exists it is returned and nothing is written.
+    """
+    spark = df.sparkSession
+    key = key or fingerprint(df)
+    found = find_snapshot(spark, table_path, key)
+    if found:
+        return found
+    folder = table_path.rstrip("/") + f"/snapshot={key}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(folder)
+    fs, p = _fs(spark, folder + "/" + MARKER)
+    stream = fs.create(p, False)
+    try:
+        meta = json.dumps({"fingerprint": key, "committed_at": time.time()})
+        stream.write(bytearray(meta.encode("utf-8")))
+    finally:
+        stream.close()
+    return folder
+
+
+def read_snapshot(spark: SparkSession, table_path: str, key: str | None = None) -> DataFrame:
+    """Read the snapshot with fingerprint ``key`` (or the last one committed)."""
+    folder = find_snapshot(spark, table_path, key)
+    if folder is None:
+        raise FileNotFoundError(f"no committed snapshot at {table_path}" + (f" for {key}" if key else ""))
+    return spark.read.parquet(folder)
+
+
+def materialize(df: DataFrame, table_path: str) -> DataFrame:
+    """Compute ``df`` once into the table at ``table_path`` and read it back.
+
+    A later call with the same plan and unchanged inputs reads the existing
+    snapshot without recomputing; a changed input writes a new snapshot.
+    The returned DataFrame reads the written files, so its lineage starts
+    there.
+    """
+    if not table_path:
+        raise ValueError("materialize needs an explicit table path")
+    folder = write_snapshot(df, table_path)
+    return df.sparkSession.read.parquet(folder)
