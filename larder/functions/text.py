@@ -50,14 +50,14 @@ def py_strip(c: Column) -> Column:
 def clean_term(c: Column) -> Column:
     """Canonical form of one raw ingredient entry; null gives ``""``.
 
-    Lower-case and strip; delete quantities with units; delete characters
-    other than letters, digits, ``_``, white space and ``-``; collapse white
-    space; drop the filler words.
+    Lower-case; delete quantities with units; delete characters other than
+    letters, digits, ``_``, white space and ``-``; collapse white space and
+    strip; drop the filler words. (Stripping before the quantity pass would
+    change nothing: the pattern never matches leading or trailing space.)
     """
-    s = py_strip(F.lower(c))
-    s = F.regexp_replace(s, QUANTITY_UNIT, "")
+    s = F.regexp_replace(F.lower(c), QUANTITY_UNIT, "")
     s = F.regexp_replace(s, NON_WORD, "")
-    s = py_strip(F.regexp_replace(s, WS + "+", " "))
+    s = F.trim(F.regexp_replace(s, WS + "+", " "))
     words = F.filter(F.split(s, " "), lambda w: ~F.array_contains(_words_literal(FILLER_WORDS), w))
     return F.coalesce(F.array_join(words, " "), F.lit(""))
 
@@ -109,10 +109,11 @@ _ESCAPES = [("\\\\'", "'"), ('\\\\"', '"'), ("\\\\n", "\n"), ("\\\\t", "\t"), ("
 
 
 def _unescape(body: Column) -> Column:
+    """Resolve backslash escapes; elements without a backslash pass unchanged."""
     s = F.regexp_replace(body, r"\\\\", "\u0000")
     for pattern, value in _ESCAPES:
         s = F.regexp_replace(s, pattern, value.replace("\\", "\\\\").replace("$", "\\$"))
-    return F.regexp_replace(s, "\u0000", "\\\\")
+    return F.when(body.contains("\\"), F.regexp_replace(s, "\u0000", "\\\\")).otherwise(body)
 
 
 def literal_elements(c: Column) -> Column:
@@ -122,7 +123,9 @@ def literal_elements(c: Column) -> Column:
     and a trailing comma; anything else (plain comma text, broken literals,
     a bare quoted string) gives null.
     """
-    is_literal = c.rlike(LIST_LITERAL) | c.rlike(TUPLE_LITERAL)
+    opening = F.regexp_extract(c, r"^[ \t\f\n\r]*([\[(])", 1)
+    is_literal = (F.when(opening == "[", c.rlike(LIST_LITERAL))
+                  .when(opening == "(", c.rlike(TUPLE_LITERAL)).otherwise(F.lit(False)))
     tokens = F.regexp_extract_all(c, F.lit(_TOKEN), 1)
     return F.when(is_literal, F.transform(tokens, lambda t: _unescape(t.substr(F.lit(2), F.length(t) - 2))))
 
@@ -136,11 +139,19 @@ def parse_list_literal(c: Column) -> Column:
     repeats. Null gives ``[]``. Any other text gives one element: the whole
     text cleaned, with no length test.
     """
-    elements = literal_elements(c)
+    return terms_from_elements(c, literal_elements(c))
+
+
+def terms_from_elements(text: Column, elements: Column) -> Column:
+    """Cleaned terms from a list text and its literal elements (null when not a literal).
+
+    Split from :func:`parse_list_literal` so a DataFrame can project the
+    elements once and refer to them twice here.
+    """
     cleaned = F.filter(F.transform(elements, clean_term), lambda e: F.length(e) > 2)
-    return (F.when(c.isNull(), F.array().cast("array<string>"))
+    return (F.when(text.isNull(), F.array().cast("array<string>"))
             .when(elements.isNotNull(), cleaned)
-            .otherwise(F.array(clean_term(c))))
+            .otherwise(F.array(clean_term(text))))
 
 
 def count_list_items(c: Column) -> Column:

@@ -1,19 +1,18 @@
 """Co-occurrence of top ingredient items across baskets.
 
 Row ``a`` of the co-occurrence matrix is the sum, over the baskets holding
-item ``a``, of the basket's multi-hot item vector. It is computed by giving
-every ``(basket, item)`` row its basket's vector and summing the vectors per
-item with MLlib's ``Summarizer``, a JVM aggregate that combines partially in
-each task. A basket therefore contributes one row per item it holds, not one
-row per pair, and a staple held by most baskets is reduced map-side to one
-partial vector per task before the shuffle. The vectors have one entry per
-top item, a bound set by the caller, never by the data.
+item ``a``, of the basket's item-indicator vector. It is accumulated in its
+sparse form: for every item a basket holds, the basket's own item indices
+are counted under that item, with a native aggregate that combines partially
+in each task (a staple held by most baskets is reduced map-side to at most
+one partial count per other item before the shuffle). A basket holds at most
+``n_items`` distinct top items after canonicalisation, so its share of the
+work is bounded by the analysis parameter, never by the data; the dense
+rows are assembled afterwards from at most ``n_items**2`` counts.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,15 +35,16 @@ def cooccurrence_rows(baskets: DataFrame, top: DataFrame) -> DataFrame:
     """
     idx = F.array_sort(F.filter(F.transform("items", lambda i: F.try_element_at(F.col("_lookup"), i)),
                                 lambda x: x.isNotNull()))
-    hot = F.transform(F.sequence(F.lit(0), F.col("_n") - 1),
-                      lambda j: F.when(F.array_contains(F.col("idx"), j), 1.0).otherwise(0.0))
-    sized = with_scalars(baskets, _lookup=_index_lookup(top), _n=_item_count(top))
-    rows = (sized.select(idx.alias("idx"), "_n").filter(F.size("idx") >= 1)
-            .select(F.explode("idx").alias("item_index"), array_to_vector(hot).alias("v")))
-    summed = rows.groupBy("item_index").agg(Summarizer.sum(F.col("v")).alias("s"))
-    counts = F.transform(vector_to_array(F.col("s")),
-                         lambda x, j: F.when(j == F.col("item_index"), F.lit(0)).otherwise(x.cast("bigint")))
-    return summed.select(F.col("item_index").cast("int").alias("item_index"), counts.alias("counts"))
+    sized = with_scalars(baskets, _lookup=_index_lookup(top), _n=_item_count(top).cast("int"))
+    # No filter on the derived arrays: it would be pushed below the projection
+    # and evaluate the parse twice; explode already skips empty baskets.
+    held = sized.select(idx.alias("idx"), "_n").select(F.explode("idx").alias("item_index"), "idx", "_n")
+    cells = held.select("item_index", "_n", F.explode("idx").alias("j")).filter(F.col("j") != F.col("item_index"))
+    sums = cells.groupBy("item_index", "j", "_n").agg(F.count(F.lit(1)).alias("n"))
+    rows = sums.groupBy("item_index", "_n").agg(F.map_from_entries(F.collect_list(F.struct("j", "n"))).alias("m"))
+    counts = F.transform(F.sequence(F.lit(0), F.col("_n") - 1),
+                         lambda j: F.coalesce(F.try_element_at(F.col("m"), j), F.lit(0)).cast("bigint"))
+    return rows.select(F.col("item_index").cast("int").alias("item_index"), counts.alias("counts"))
 
 
 def cooccurrence_matrix(baskets: DataFrame, top: DataFrame) -> DataFrame:

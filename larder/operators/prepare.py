@@ -102,21 +102,23 @@ def joined_groups(interactions: DataFrame, recipes: DataFrame) -> DataFrame:
 
 
 def enrich_interactions(interactions: DataFrame, recipes: DataFrame,
-                        heavy_min_rows: int = HEAVY_KEY_MIN_ROWS) -> DataFrame:
+                        heavy_min_rows: int = HEAVY_KEY_MIN_ROWS, counts: DataFrame | None = None) -> DataFrame:
     """Every review joined to its recipe's name and features (row level).
 
     Left join on ``recipe_id = id``, once per matching recipe row; reviews
     without a match keep null recipe columns. ``rating`` becomes a double.
     Heavy recipes are joined through a bounded broadcast
-    (:func:`larder.operators.joins.skew_split_left_join`).
+    (:func:`larder.operators.joins.skew_split_left_join`). ``counts`` may pass
+    ready ``(recipe_id, n)`` review counts for the heavy-key test.
     """
     fact = interactions.select(
         F.col("user_id").cast("bigint").alias("user_id"), F.col("recipe_id").cast("bigint").alias("recipe_id"),
         F.col("date").cast("string").alias("date"), _as_double("rating").alias("rating"),
         F.col("review").cast("string").alias("review"))
     dim = recipe_features(recipes, with_name=True)
-    counts = review_groups(interactions).filter(F.col("recipe_id").isNotNull()) \
-        .groupBy("recipe_id").agg(F.sum("n").alias("n"))
+    if counts is None:
+        counts = review_groups(interactions).filter(F.col("recipe_id").isNotNull()) \
+            .groupBy("recipe_id").agg(F.sum("n").alias("n"))
     heavy = heavy_keys(fact, "recipe_id", min_rows=heavy_min_rows, counts=counts)
     joined = skew_split_left_join(fact, dim, "recipe_id", heavy)
     return joined.select("user_id", "recipe_id", "date", "rating", "review", "name", *FEATURES)

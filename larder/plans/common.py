@@ -7,7 +7,7 @@ import logging
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.session import work_path
+from larder.session import checkpoint_dir, work_path
 from larder.sources import tables as T
 
 log = logging.getLogger("larder")
@@ -40,3 +40,14 @@ def search_terms(spark: SparkSession, folder: str) -> DataFrame:
 def output_table(spark: SparkSession, job: str, table: str) -> str:
     """Folder of a job's written table under the shared work folder."""
     return work_path(spark, job) + "/" + table
+
+
+def cut(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder now and continue from the files.
+
+    Used for small intermediates that several later steps read (subqueries
+    included), so their upstream work runs once, and a lost executor never
+    forces it to be redone.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -17,14 +17,14 @@ from larder.operators import clustering as cl
 from larder.operators import cooccurrence as co
 from larder.operators import ingredients as ing
 from larder.operators.prepare import derive_item_count as _derive_item_count
-from larder.plans.common import KEEP, log, output_table, recipes, search_terms
+from larder.plans.common import KEEP, cut, log, output_table, recipes, search_terms
 from larder.sources.snapshots import materialize
 
 
 class BasketAnalysis:
     """The ingredient chain over one recipe table, built lazily step by step."""
 
-    def __init__(self, recipe_table: DataFrame, n_items: int = ing.DEFAULT_ITEMS, keep: bool = False):
+    def __init__(self, recipe_table: DataFrame, n_items: int = ing.DEFAULT_ITEMS, keep: bool = True):
         self.recipes = recipe_table
         self.n_items = n_items
         self.keep = keep
@@ -45,11 +45,12 @@ class BasketAnalysis:
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        return ing.vocabulary(self.pool)
+        """Checkpointed: at most the pool size, and read by every later step."""
+        return cut(ing.vocabulary(self.pool))
 
     @cached_property
     def top(self) -> DataFrame:
-        return ing.top_items(self.vocabulary, self.n_items)
+        return cut(ing.top_items(self.vocabulary, self.n_items))
 
     @cached_property
     def canonical(self) -> DataFrame:
@@ -61,7 +62,10 @@ class BasketAnalysis:
 
     @cached_property
     def matrix(self) -> DataFrame:
-        return co.cooccurrence_matrix(self.distinct_items, self.top)
+        """Checkpointed: one row per top item; the baskets are not needed after it."""
+        matrix = cut(co.cooccurrence_matrix(self.distinct_items, self.top))
+        self.release()
+        return matrix
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -69,10 +73,11 @@ class BasketAnalysis:
 
     def release(self) -> None:
         """Drop the kept baskets once the results are written."""
-        self.baskets.unpersist()
+        if "baskets" in self.__dict__:
+            self.baskets.unpersist()
 
 
-def analysis(spark: SparkSession, folder: str, n_items: int = ing.DEFAULT_ITEMS, keep: bool = False) -> BasketAnalysis:
+def analysis(spark: SparkSession, folder: str, n_items: int = ing.DEFAULT_ITEMS, keep: bool = True) -> BasketAnalysis:
     return BasketAnalysis(recipes(spark, folder), n_items, keep)
 
 
@@ -93,36 +98,36 @@ def term_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def candidate_pool(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis(spark, folder).pool
+    return analysis(spark, folder, keep=False).pool
 
 
 def variant_groups(spark: SparkSession, folder: str) -> DataFrame:
-    return ing.variant_groups(analysis(spark, folder).pool)
+    return ing.variant_groups(analysis(spark, folder, keep=False).pool)
 
 
 def vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis(spark, folder).vocabulary
+    return analysis(spark, folder, keep=False).vocabulary
 
 
 def top_items(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis(spark, folder).top
+    return analysis(spark, folder, keep=False).top
 
 
 def vocabulary_report(spark: SparkSession, folder: str) -> DataFrame:
-    return ing.vocabulary_report(analysis(spark, folder).vocabulary)
+    return ing.vocabulary_report(analysis(spark, folder, keep=False).vocabulary)
 
 
 def search_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Vocabulary mappings matching each analyst search text, any case."""
-    return ing.search_vocabulary(analysis(spark, folder).vocabulary, search_terms(spark, folder))
+    return ing.search_vocabulary(analysis(spark, folder, keep=False).vocabulary, search_terms(spark, folder))
 
 
 def canonical_baskets(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis(spark, folder).canonical
+    return analysis(spark, folder, keep=False).canonical
 
 
 def distinct_basket_items(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis(spark, folder).distinct_items
+    return analysis(spark, folder, keep=False).distinct_items
 
 
 def cooccurrence_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,8 +150,10 @@ def pair_strength(spark: SparkSession, folder: str) -> DataFrame:
 def processing_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row summarising the whole ingredient chain."""
     a = analysis(spark, folder)
-    recipes_n = a.recipes.select(F.count(F.lit(1))).scalar()
-    parsed = a.baskets.select(F.coalesce(F.sum(F.size("terms")), F.lit(0)).cast("bigint")).scalar()
+    totals = cut(a.baskets.agg(F.count(F.lit(1)).alias("recipes"),
+                               F.coalesce(F.sum(F.size("terms")), F.lit(0)).cast("bigint").alias("parsed")))
+    recipes_n = totals.select("recipes").scalar()
+    parsed = totals.select("parsed").scalar()
     mapped = a.vocabulary.select(F.count(F.lit(1))).scalar()
     reps = a.vocabulary.select(F.count_distinct("representative")).scalar()
     groups = a.vocabulary.groupBy("representative").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") >= 2)
@@ -171,15 +178,14 @@ def ingredient_cooccurrence(spark: SparkSession, folder: str, n_items: int = ing
     pool size) are written first and read back, so the basket pass uses the
     written tables. Returns the pair table read back.
     """
-    a = analysis(spark, folder, n_items, keep=True)
+    a = analysis(spark, folder, n_items)
     job = "ingredient_cooccurrence"
     try:
         a.vocabulary = materialize(a.vocabulary, output_table(spark, job, "vocabulary"))
         a.top = materialize(a.top, output_table(spark, job, "top_items"))
-        pairs = materialize(a.pairs, output_table(spark, job, "pairs"))
+        return materialize(a.pairs, output_table(spark, job, "pairs"))
     finally:
         a.release()
-    return pairs
 
 
 def cluster_items(spark: SparkSession, folder: str, k: int = cl.DEFAULT_CLUSTERS) -> DataFrame:
@@ -202,10 +208,10 @@ def profile_neighbours(spark: SparkSession, folder: str, k: int = 30) -> DataFra
 def ingredient_cluster_map(spark: SparkSession, folder: str, n_items: int = ing.DEFAULT_ITEMS,
                            k: int = cl.DEFAULT_CLUSTERS) -> DataFrame:
     """From raw recipes to the clustered, mapped top items; writes the item map."""
-    a = analysis(spark, folder, n_items, keep=True)
+    a = analysis(spark, folder, n_items)
     job = "ingredient_cluster_map"
     try:
-        matrix = materialize(a.matrix, output_table(spark, job, "matrix"))
+        matrix = a.matrix
         labels = cl.cluster_items(matrix, k)
         mapped = cl.project_items_2d(matrix, labels).select("item_index", "item", "cluster", "x", "y")
         result = materialize(mapped, output_table(spark, job, "item_map"))

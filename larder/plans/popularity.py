@@ -13,12 +13,13 @@ row-level join, whose heavy keys are split off and broadcast.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.operators import categories as cat
 from larder.operators import popularity as pop
 from larder.operators import prepare as prep
 from larder.operators.temporal import complete_events
-from larder.plans.common import interactions, log, output_table, recipes
+from larder.plans.common import cut, interactions, log, output_table, recipes
 from larder.sources.snapshots import materialize, read_snapshot, write_snapshot
 
 IQR_K = 1.5
@@ -27,8 +28,13 @@ ZSCORE_K = 3.0
 
 
 def joined_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Review groups ``(recipe_id, rating, n)`` joined to recipe features."""
-    return prep.joined_groups(interactions(spark, folder), recipes(spark, folder))
+    """Review groups ``(recipe_id, rating, n)`` joined to recipe features.
+
+    Checkpointed: the outlier statistics, the filter, the aggregate, the
+    segment thresholds and the heavy-key test all read it, and it holds a
+    few rows per recipe whatever the number of reviews.
+    """
+    return cut(prep.joined_groups(interactions(spark, folder), recipes(spark, folder)))
 
 
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,15 +42,20 @@ def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
     return prep.conform_schema(recipes(spark, folder))
 
 
+def _enriched(spark: SparkSession, folder: str, groups: DataFrame) -> DataFrame:
+    counts = groups.filter(F.col("recipe_id").isNotNull()).groupBy("recipe_id").agg(F.sum("n").alias("n"))
+    return prep.enrich_interactions(interactions(spark, folder), recipes(spark, folder), counts=counts)
+
+
 def enrich_interactions(spark: SparkSession, folder: str) -> DataFrame:
     """Every review joined to its recipe's name and features, no filter."""
-    return prep.enrich_interactions(interactions(spark, folder), recipes(spark, folder))
+    return _enriched(spark, folder, joined_groups(spark, folder))
 
 
 def filtered_reviews(spark: SparkSession, folder: str, rule: prep.OutlierRule) -> DataFrame:
     """Enriched reviews kept by ``rule``; bounds come from the grouped form."""
-    rows = enrich_interactions(spark, folder)
-    return prep.filter_outliers(rows, joined_groups(spark, folder), rule)
+    groups = joined_groups(spark, folder)
+    return prep.filter_outliers(_enriched(spark, folder, groups), groups, rule)
 
 
 def drop_outliers_iqr(spark: SparkSession, folder: str, k: float = DASHBOARD_IQR_K) -> DataFrame:
@@ -70,10 +81,11 @@ def prepare_interactions(spark: SparkSession, folder: str, k: float = IQR_K) ->
     replace them). Returns the rows read back from the written table.
     """
     rule = prep.OutlierRule("iqr", k)
-    kept = filtered_reviews(spark, folder, rule)
+    groups = joined_groups(spark, folder)
+    kept = prep.filter_outliers(_enriched(spark, folder, groups), groups, rule)
     table = output_table(spark, "prepare_interactions", "enriched")
     result = materialize(kept, table)
-    report = prep.outlier_report(joined_groups(spark, folder), rule)
+    report = prep.outlier_report(groups, rule)
     write_snapshot(report, output_table(spark, "prepare_interactions", "filter_report"))
     log.info("prepare_interactions: %s", report.first().asDict())
     return result
