@@ -106,7 +106,8 @@ def events_for_recipes(events: DataFrame, ids: DataFrame, broadcastable: bool =
     the list was checked to be small enough to broadcast.
     """
     keys = ids.select("recipe_id").filter(F.col("recipe_id").isNotNull())
-    return events.join(F.broadcast(keys) if broadcastable else keys, "recipe_id", "left_semi")
+    kept = events.join(F.broadcast(keys) if broadcastable else keys, "recipe_id", "left_semi")
+    return kept.select(*events.columns)
 
 
 def busiest_recipe(events: DataFrame) -> DataFrame:
