@@ -181,9 +181,10 @@ def ingredient_cooccurrence(spark: SparkSession, folder: str, n_items: int = ing
     a = analysis(spark, folder, n_items)
     job = "ingredient_cooccurrence"
     try:
-        a.vocabulary = materialize(a.vocabulary, output_table(spark, job, "vocabulary"))
-        a.top = materialize(a.top, output_table(spark, job, "top_items"))
-        return materialize(a.pairs, output_table(spark, job, "pairs"))
+        src = [a.recipes]
+        a.vocabulary = materialize(a.vocabulary, output_table(spark, job, "vocabulary"), src)
+        a.top = materialize(a.top, output_table(spark, job, "top_items"), src)
+        return materialize(a.pairs, output_table(spark, job, "pairs"), src)
     finally:
         a.release()
 
@@ -214,7 +215,7 @@ def ingredient_cluster_map(spark: SparkSession, folder: str, n_items: int = ing.
         matrix = a.matrix
         labels = cl.cluster_items(matrix, k)
         mapped = cl.project_items_2d(matrix, labels).select("item_index", "item", "cluster", "x", "y")
-        result = materialize(mapped, output_table(spark, job, "item_map"))
+        result = materialize(mapped, output_table(spark, job, "item_map"), [a.recipes])
     finally:
         a.release()
     log.info("ingredient_cluster_map: wrote %s", output_table(spark, job, "item_map"))

@@ -20,7 +20,7 @@ from larder.operators import popularity as pop
 from larder.operators import prepare as prep
 from larder.operators.temporal import complete_events
 from larder.plans.common import cut, interactions, log, output_table, recipes
-from larder.sources.snapshots import materialize, read_snapshot, write_snapshot
+from larder.sources.snapshots import fingerprint, materialize, read_snapshot, write_snapshot
 
 IQR_K = 1.5
 DASHBOARD_IQR_K = 10.0
@@ -84,9 +84,10 @@ def prepare_interactions(spark: SparkSession, folder: str, k: float = IQR_K) ->
     groups = joined_groups(spark, folder)
     kept = prep.filter_outliers(_enriched(spark, folder, groups), groups, rule)
     table = output_table(spark, "prepare_interactions", "enriched")
-    result = materialize(kept, table)
+    sources = [interactions(spark, folder), recipes(spark, folder)]
+    result = materialize(kept, table, sources)
     report = prep.outlier_report(groups, rule)
-    write_snapshot(report, output_table(spark, "prepare_interactions", "filter_report"))
+    write_snapshot(report, output_table(spark, "prepare_interactions", "filter_report"), fingerprint(report, sources))
     log.info("prepare_interactions: %s", report.first().asDict())
     return result
 
@@ -114,7 +115,7 @@ def materialize_recipe_aggregate(spark: SparkSession, folder: str, path: str | N
     recomputed into a new one.
     """
     path = path or output_table(spark, "materialize_recipe_aggregate", "recipe_aggregate")
-    return materialize(unfiltered_aggregate(spark, folder), path)
+    return materialize(unfiltered_aggregate(spark, folder), path, [interactions(spark, folder), recipes(spark, folder)])
 
 
 def popularity_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,7 +247,7 @@ def popularity_report(spark: SparkSession, folder: str, k: float = IQR_K) -> Dat
 def recipe_popularity_report(spark: SparkSession, folder: str) -> DataFrame:
     """The popularity report, written as a table and read back."""
     table = output_table(spark, "recipe_popularity_report", "report")
-    return materialize(popularity_report(spark, folder), table)
+    return materialize(popularity_report(spark, folder), table, [interactions(spark, folder), recipes(spark, folder)])
 
 
 def category_insights(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,8 +17,9 @@ def clean_recipe_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 def upload_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid upload rows with the first failing check, written to a quarantine table."""
-    rejects = up.upload_rejects(up.validated_uploads(recipe_upload(spark, folder)))
-    return materialize(rejects, output_table(spark, "upload_rejects", "quarantine"))
+    uploads = recipe_upload(spark, folder)
+    rejects = up.upload_rejects(up.validated_uploads(uploads))
+    return materialize(rejects, output_table(spark, "upload_rejects", "quarantine"), [uploads])
 
 
 def upsert_recipe_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,9 +28,9 @@ def upsert_recipe_uploads(spark: SparkSession, folder: str) -> DataFrame:
     Idempotent: the same inputs give the same snapshot, which a rerun reuses.
     Logs how many recipes were updated and inserted.
     """
-    clean = up.clean_uploads(up.validated_uploads(recipe_upload(spark, folder)))
-    merged = up.upsert_recipes(recipes(spark, folder), clean)
-    result = materialize(merged, output_table(spark, "upsert_recipe_uploads", "recipes"))
+    uploads, catalogue = recipe_upload(spark, folder), recipes(spark, folder)
+    merged = up.upsert_recipes(catalogue, up.clean_uploads(up.validated_uploads(uploads)))
+    result = materialize(merged, output_table(spark, "upsert_recipe_uploads", "recipes"), [uploads, catalogue])
     if log.isEnabledFor(20):
         counts = {r["source"]: r["n"] for r in result.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
         log.info("upsert_recipe_uploads: %s", counts)

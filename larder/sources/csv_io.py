@@ -68,5 +68,6 @@ def write_quoted_csv(df: DataFrame, path: str) -> None:
     """
     (df.write.mode("errorifexists").options(header="true", quoteAll="true", escape='"', quote='"',
                                              encoding="UTF-8", timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
-                                             nullValue="", emptyValue='""')
+                                             nullValue="", emptyValue='""', ignoreLeadingWhiteSpace="false",
+                                             ignoreTrailingWhiteSpace="false")
      .csv(path))

@@ -48,13 +48,27 @@ def _input_signature(df: DataFrame) -> list:
     return sig
 
 
-def fingerprint(df: DataFrame, extra: str = "") -> str:
-    """A hash of ``df``'s plan and the current state of its input files."""
-    plan = df._jdf.queryExecution().analyzed().toString()
-    payload = json.dumps([plan, _input_signature(df), extra], sort_keys=True)
+def _canonical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().analyzed().canonicalized().toString()
+
+
+def fingerprint(df: DataFrame, sources: list[DataFrame] | tuple = (), extra: str = "") -> str:
+    """A hash of ``df``'s canonical plan and the current state of its input files.
+
+    ``sources`` adds the files of the tables ``df`` was derived from; it is
+    needed when ``df`` reads a checkpoint, whose plan names no files.
+    """
+    signature = [_input_signature(d) for d in (df, *sources)]
+    payload = json.dumps([_canonical_plan(df), signature, extra], sort_keys=True)
     return hashlib.sha256(payload.encode("utf-8")).hexdigest()[:32]
 
 
+def _traceable(df: DataFrame, sources) -> bool:
+    """Whether the fingerprint sees every input: true unless ``df`` reads a
+    checkpoint and no source tables were named."""
+    return bool(sources) or "LogicalRDD" not in df._jdf.queryExecution().analyzed().toString()
+
+
 def _committed(spark: SparkSession, table_path: str) -> list[tuple[float, str, str]]:
     """``(commit time, fingerprint, folder)`` of every committed snapshot."""
     fs, root = _fs(spark, table_path)
@@ -119,15 +133,17 @@ def read_snapshot(spark: SparkSession, table_path: str, key: str | None = None)
     return spark.read.parquet(folder)
 
 
-def materialize(df: DataFrame, table_path: str) -> DataFrame:
+def materialize(df: DataFrame, table_path: str, sources: list[DataFrame] | tuple = ()) -> DataFrame:
     """Compute ``df`` once into the table at ``table_path`` and read it back.
 
     A later call with the same plan and unchanged inputs reads the existing
     snapshot without recomputing; a changed input writes a new snapshot.
-    The returned DataFrame reads the written files, so its lineage starts
-    there.
+    ``sources`` names the tables ``df`` derives from (needed when its plan
+    reads a checkpoint; without them such a plan is always recomputed). The
+    returned DataFrame reads the written files, so its lineage starts there.
     """
     if not table_path:
         raise ValueError("materialize needs an explicit table path")
-    folder = write_snapshot(df, table_path)
+    key = fingerprint(df, sources) if _traceable(df, sources) else uuid.uuid4().hex
+    folder = write_snapshot(df, table_path, key)
     return df.sparkSession.read.parquet(folder)
