@@ -18,8 +18,9 @@ NAMES = sorted(p.stem for p in SQL.glob("*.sql"))
 
 def job(name):
     for module in MODULES:
-        if hasattr(module, name):
-            return getattr(module, name)
+        fn = getattr(module, name, None)
+        if fn is not None and fn.__module__ == module.__name__:
+            return fn
     raise LookupError(name)
 
 
