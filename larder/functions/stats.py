@@ -36,3 +36,14 @@ def with_scalars(df: DataFrame, **scalars: Column) -> DataFrame:
     refers to that column.
     """
     return df.select("*", *[c.alias(name) for name, c in scalars.items()])
+
+
+def explode_values(df: DataFrame, array: Column, name: str, *keep: str) -> DataFrame:
+    """One row per element of ``array`` (empty and null arrays give none).
+
+    Written as ``explode_outer`` plus a null filter on the generated column:
+    a plain ``explode`` makes the optimizer add ``size(array) > 0`` below the
+    generator, which copies the whole expression that builds the array
+    (a parse, a lookup) and evaluates it twice per row.
+    """
+    return df.select(*keep, F.explode_outer(array).alias(name)).filter(F.col(name).isNotNull())

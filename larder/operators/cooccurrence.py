@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.stats import with_scalars
+from larder.functions.stats import explode_values, with_scalars
 
 
 def _index_lookup(top: DataFrame):
@@ -36,10 +36,11 @@ def cooccurrence_rows(baskets: DataFrame, top: DataFrame) -> DataFrame:
     idx = F.array_sort(F.filter(F.transform("items", lambda i: F.try_element_at(F.col("_lookup"), i)),
                                 lambda x: x.isNotNull()))
     sized = with_scalars(baskets, _lookup=_index_lookup(top), _n=_item_count(top).cast("int"))
-    # No filter on the derived arrays: it would be pushed below the projection
-    # and evaluate the parse twice; explode already skips empty baskets.
-    held = sized.select(idx.alias("idx"), "_n").select(F.explode("idx").alias("item_index"), "idx", "_n")
-    cells = held.select("item_index", "_n", F.explode("idx").alias("j")).filter(F.col("j") != F.col("item_index"))
+    # Explodes go through explode_values: no filter on the derived arrays may
+    # be pushed below the projection that builds them (it would evaluate the
+    # parse and the lookups twice).
+    held = explode_values(sized.select(idx.alias("idx"), "_n"), F.col("idx"), "item_index", "idx", "_n")
+    cells = explode_values(held, F.col("idx"), "j", "item_index", "_n").filter(F.col("j") != F.col("item_index"))
     sums = cells.groupBy("item_index", "j", "_n").agg(F.count(F.lit(1)).alias("n"))
     rows = sums.groupBy("item_index", "_n").agg(F.map_from_entries(F.collect_list(F.struct("j", "n"))).alias("m"))
     counts = F.transform(F.sequence(F.lit(0), F.col("_n") - 1),

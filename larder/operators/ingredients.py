@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.stats import with_scalars
+from larder.functions.stats import explode_values, with_scalars
 from larder.functions.text import clean_term, head_word, literal_elements, parse_list_literal, split_tokens
 from larder.operators.prepare import find_list_column
 
@@ -72,14 +72,13 @@ def clean_terms(recipes: DataFrame) -> DataFrame:
     Cleaning runs after the distinct, so each raw text is cleaned once however
     many recipes repeat it.
     """
-    raw = (recipes.select(F.explode(literal_elements(_list_column(recipes))).alias("raw"))
-           .distinct())
+    raw = explode_values(recipes, literal_elements(_list_column(recipes)), "raw").distinct()
     return raw.select("raw", clean_term(F.col("raw")).alias("clean"))
 
 
 def distinct_terms(baskets: DataFrame) -> DataFrame:
     """Distinct terms of parsed baskets: ``(term)``."""
-    return baskets.select(F.explode("terms").alias("term")).distinct()
+    return explode_values(baskets, F.col("terms"), "term").distinct()
 
 
 def normalize_terms(baskets: DataFrame) -> DataFrame:
@@ -89,8 +88,7 @@ def normalize_terms(baskets: DataFrame) -> DataFrame:
 
 def term_frequency(baskets: DataFrame) -> DataFrame:
     """``(term, n)``: occurrences of each term over all baskets, repeats counted."""
-    return (baskets.select(F.explode("terms").alias("term"))
-            .groupBy("term").agg(F.count(F.lit(1)).alias("n")))
+    return explode_values(baskets, F.col("terms"), "term").groupBy("term").agg(F.count(F.lit(1)).alias("n"))
 
 
 def candidate_pool(freq: DataFrame, n_items: int = DEFAULT_ITEMS) -> DataFrame:
@@ -210,7 +208,7 @@ def raw_tokens(recipes: DataFrame) -> DataFrame:
 
 def term_diversity(recipes: DataFrame) -> DataFrame:
     """One row: ``distinct_terms``, the exact number of distinct raw tokens."""
-    toks = raw_tokens(recipes).select(F.explode("tokens").alias("t"))
+    toks = explode_values(raw_tokens(recipes), F.col("tokens"), "t")
     return toks.agg(F.count_distinct("t").alias("distinct_terms"))
 
 
@@ -220,7 +218,7 @@ def approx_term_diversity(recipes: DataFrame, rsd: float = 0.01) -> DataFrame:
     Memory per task is fixed by ``rsd`` (relative standard deviation), not
     by the data; the default keeps the error well inside 5%.
     """
-    toks = raw_tokens(recipes).select(F.explode("tokens").alias("t"))
+    toks = explode_values(raw_tokens(recipes), F.col("tokens"), "t")
     return toks.agg(F.approx_count_distinct("t", rsd).alias("distinct_terms_approx"))
 
 

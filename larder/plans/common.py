@@ -50,4 +50,10 @@ def cut(df: DataFrame) -> DataFrame:
     forces it to be redone.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persisted first, so the checkpoint write reads the computed rows instead
+    # of running the whole plan a second time.
+    kept = df.persist(KEEP)
+    try:
+        return kept.checkpoint(eager=True)
+    finally:
+        kept.unpersist()
