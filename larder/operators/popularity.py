@@ -195,19 +195,22 @@ def viral_leaderboard(top: DataFrame, events: DataFrame) -> DataFrame:
     """Re-rank a leaderboard by complete raw reviews (valid date and rating).
 
     ``events`` are the complete reviews (:func:`larder.operators.temporal.complete_events`);
-    the leaderboard is at most a few rows, so it is broadcast into a semi-join.
-    Recipes without complete reviews drop out; when all do, the leaderboard's
-    own figures are ranked instead.
+    the leaderboard is at most a few rows, so it is broadcast into a semi-join
+    and the fallback test is a window over those few rows. Recipes without
+    complete reviews drop out; when all do, the leaderboard's own figures are
+    ranked instead.
     """
     ids = top.select("recipe_id")
     recount = (events.join(F.broadcast(ids), "recipe_id", "left_semi").groupBy("recipe_id")
                .agg(F.count(F.lit(1)).alias("valid_count"), F.avg("rating").alias("valid_avg_rating")))
-    recounted = top.select("recipe_id", "name").join(recount, "recipe_id")
-    fallback = top.select("recipe_id", F.col("interaction_count").alias("valid_count"),
-                          F.col("avg_rating").alias("valid_avg_rating"), "name")
-    any_valid = recounted.select(F.count(F.lit(1)) > 0).scalar()
-    rows = (recounted.select("recipe_id", "valid_count", "valid_avg_rating", "name").filter(any_valid)
-            .unionByName(fallback.filter(~any_valid)))
+    joined = top.join(F.broadcast(recount), "recipe_id", "left")
+    any_valid = F.max(F.col("valid_count").isNotNull()).over(Window.partitionBy())
+    rows = (joined.withColumn("_any", F.coalesce(any_valid, F.lit(False)))
+            .filter(F.col("valid_count").isNotNull() | ~F.col("_any"))
+            .select("recipe_id",
+                    F.when(F.col("_any"), F.col("valid_count")).otherwise(F.col("interaction_count")).alias("valid_count"),
+                    F.when(F.col("_any"), F.col("valid_avg_rating")).otherwise(F.col("avg_rating")).alias("valid_avg_rating"),
+                    "name"))
     w = Window.orderBy(F.desc("valid_count"), "recipe_id")
     return rows.select(F.row_number().over(w).cast("int").alias("rank"), "recipe_id", "valid_count",
                        "valid_avg_rating", "name")

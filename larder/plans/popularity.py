@@ -142,24 +142,33 @@ def viral_recipes_after_outliers(spark: SparkSession, folder: str, k: float = IQ
     return pop.popularity_segments(pop.recipe_aggregate(prep.filter_outlier_groups(groups, rule)))
 
 
+def segmented(spark: SparkSession, folder: str, k: float = IQR_K) -> DataFrame:
+    """The filtered, segmented per-recipe table, checkpointed for jobs that
+    read it several times (statistics, leaderboards, the report)."""
+    groups = joined_groups(spark, folder)
+    kept = prep.filter_outlier_groups(groups, prep.OutlierRule("iqr", k))
+    return cut(pop.popularity_segments(pop.recipe_aggregate(kept)))
+
+
 def segment_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     return pop.segment_thresholds(filtered_aggregate(spark, folder))
 
 
 def segment_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return pop.segment_stats(viral_recipes_after_outliers(spark, folder))
+    return pop.segment_stats(segmented(spark, folder))
 
 
 def segment_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    return pop.segment_distribution(viral_recipes_after_outliers(spark, folder))
+    return pop.segment_distribution(segmented(spark, folder))
 
 
 def segment_box_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return pop.segment_box_stats(viral_recipes_after_outliers(spark, folder))
+    return pop.segment_box_stats(segmented(spark, folder))
 
 
 def top_viral(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    return pop.top_viral(viral_recipes_after_outliers(spark, folder), recipes(spark, folder), n)
+    """The ``n`` most reviewed Viral recipes with names (checkpointed: at most ``n`` rows)."""
+    return cut(pop.top_viral(segmented(spark, folder), recipes(spark, folder), n))
 
 
 def leaderboard_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,7 +250,7 @@ REPORT_COLUMNS = ["recipe_id", "interaction_count", "avg_rating", "minutes", "n_
 
 def popularity_report(spark: SparkSession, folder: str, k: float = IQR_K) -> DataFrame:
     """Filtered per-recipe popularity with its segment and four categories (lazy)."""
-    return cat.add_categories(viral_recipes_after_outliers(spark, folder, k)).select(*REPORT_COLUMNS)
+    return cat.add_categories(segmented(spark, folder, k)).select(*REPORT_COLUMNS)
 
 
 def recipe_popularity_report(spark: SparkSession, folder: str) -> DataFrame:
