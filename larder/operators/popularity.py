@@ -155,15 +155,17 @@ def top_recipes(agg: DataFrame, n: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *AGGREGATE_COLUMNS)
 
 
-def recipe_names(recipes: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+def recipe_names(recipes: DataFrame, ids: DataFrame | None = None, broadcastable: bool = True) -> DataFrame:
     """``(recipe_id, name)`` with one row per id (copies of a recipe are equal).
 
-    With ``ids`` (a bounded key list) the recipes are first semi-joined to it
-    by broadcast, so only those rows are shuffled.
+    With ``ids`` the recipes are first semi-joined to that key list, so only
+    those rows are shuffled; the list is broadcast when ``broadcastable``
+    says its size was checked (a top-k, or a list counted beforehand).
     """
     r = recipes.select(F.col("id").alias("recipe_id"), "name").filter(F.col("recipe_id").isNotNull())
     if ids is not None:
-        r = r.join(F.broadcast(ids.select("recipe_id")), "recipe_id", "left_semi")
+        keys = ids.select("recipe_id")
+        r = r.join(F.broadcast(keys) if broadcastable else keys, "recipe_id", "left_semi")
     return r.groupBy("recipe_id").agg(F.max("name").alias("name"))
 
 

@@ -87,8 +87,9 @@ def prepare_interactions(spark: SparkSession, folder: str, k: float = IQR_K) ->
     sources = [interactions(spark, folder), recipes(spark, folder)]
     result = materialize(kept, table, sources)
     report = prep.outlier_report(groups, rule)
-    write_snapshot(report, output_table(spark, "prepare_interactions", "filter_report"), fingerprint(report, sources))
-    log.info("prepare_interactions: %s", report.first().asDict())
+    written = write_snapshot(report, output_table(spark, "prepare_interactions", "filter_report"),
+                             fingerprint(report, sources))
+    log.info("prepare_interactions: filter report written to %s", written)
     return result
 
 

@@ -58,7 +58,7 @@ def selected_recipe_stats(spark: SparkSession, folder: str) -> DataFrame:
     reviews = tm.events_for_recipes(interactions(spark, folder), ids, small)
     stats = reviews.groupBy("recipe_id").agg(F.count(F.lit(1)).alias("raw_count"),
                                             F.avg(F.col("rating").cast("double")).alias("mean_rating"))
-    names = recipe_names(recipes(spark, folder), ids)
+    names = recipe_names(recipes(spark, folder), ids, small)
     side = F.broadcast if small else (lambda d: d)
     return (ids.join(side(stats), "recipe_id", "left").join(side(names), "recipe_id", "left")
             .select("recipe_id", F.coalesce("raw_count", F.lit(0)).cast("bigint").alias("raw_count"),

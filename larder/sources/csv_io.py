@@ -47,18 +47,51 @@ def null_missing_tokens(df: DataFrame, columns: list[str] | None = None) -> Data
     return df.select(*out)
 
 
+def _as_text(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+
+
+def _infer_types(df: DataFrame) -> dict[str, T.DataType]:
+    """Per text column, the narrowest of bigint, double or string that every
+    non-missing cell converts to (one aggregate pass)."""
+    checks = []
+    for c in df.columns:
+        col = F.col(f"`{c}`")
+        checks += [F.count_if(col.isNotNull() & col.try_cast("bigint").isNull()).alias(c + "\u0000l"),
+                   F.count_if(col.isNotNull() & col.try_cast("double").isNull()).alias(c + "\u0000d"),
+                   F.count(col).alias(c + "\u0000n")]
+    counts = df.agg(*checks).first()
+    types = {}
+    for c in df.columns:
+        if counts[c + "\u0000n"] == 0:
+            types[c] = T.StringType()
+        elif counts[c + "\u0000l"] == 0:
+            types[c] = T.LongType()
+        elif counts[c + "\u0000d"] == 0:
+            types[c] = T.DoubleType()
+        else:
+            types[c] = T.StringType()
+    return types
+
+
 def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a quoted CSV export; with ``schema`` no inference pass runs.
+    """Read a quoted CSV export.
 
-    The schema's fields are matched to the columns by position. A header-only
-    file gives no rows but all columns.
+    Every column is read as text, cells whose trimmed text is a missing token
+    become null, and only then are values converted: to the types of
+    ``schema`` when given (fields matched by position, a cell that does not
+    convert becomes null), else to the narrowest of bigint, double or text
+    that all present cells of the column take. So one ``NA`` never turns a
+    numeric column into text. A header-only file gives no rows but all
+    columns.
     """
     reader = spark.read.options(**CSV_OPTIONS)
     if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true")
-    return null_missing_tokens(reader.csv(path))
+        text = null_missing_tokens(reader.schema(_as_text(schema)).csv(path))
+        return text.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    text = null_missing_tokens(reader.csv(path))
+    types = _infer_types(text)
+    return text.select(*[F.col(f"`{c}`").try_cast(types[c]).alias(c) for c in text.columns])
 
 
 def write_quoted_csv(df: DataFrame, path: str) -> None:

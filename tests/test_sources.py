@@ -70,3 +70,13 @@ def test_materialize_reuses_and_recomputes(spark, scratch_dir):
     assert rows(third.collect()) == [(0, 4), (1, 4)]
     with pytest.raises(ValueError):
         materialize(query(), "")
+
+
+def test_missing_tokens_never_turn_numbers_into_text(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "mixed.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('Recipe ID,Minutes ,Name\n1,30,"a, b"\n2,NA,"line\nbreak"\n3,12.5,N/A\n4,,"say ""hi"""\n')
+    df = read_table(spark, path)
+    assert dict(df.dtypes) == {"recipe_id": "bigint", "minutes": "double", "name": "string"}
+    assert sorted(map(tuple, df.collect())) == [(1, 30.0, "a, b"), (2, None, "line\nbreak"), (3, 12.5, None),
+                                                (4, None, 'say "hi"')]
