@@ -100,3 +100,24 @@ def pair_strength(pairs: DataFrame) -> DataFrame:
     tier = (F.when(n >= F.lit(2) * s["median"], "very frequent").when(n >= s["median"], "common").otherwise("rare"))
     return pairs.select("item_a", "item_b", "n", (F.lit(100.0) * n / s["mx"]).alias("pct_of_max"),
                         (n / s["mean"]).alias("ratio_to_mean"), tier.alias("tier"))
+
+
+def requested_pair_strength(pairs: DataFrame, requested: DataFrame) -> DataFrame:
+    """Strength figures for chosen ``(item_a, item_b)`` pairs, in either order.
+
+    A requested pair that never co-occurs gets ``n = 0`` and tier ``none``;
+    when no pair co-occurs at all the score figures and the tier are null.
+    The scored pairs are at most ``items * (items - 1) / 2`` rows, so they
+    are broadcast to the requested list.
+    """
+    wanted = requested.select(F.least("item_a", "item_b").alias("item_a"),
+                              F.greatest("item_a", "item_b").alias("item_b")).distinct()
+    scored = pair_strength(pairs)
+    stats = pairs.select(F.struct(F.max("n").alias("mx"), F.avg("n").alias("mean")).alias("s")).scalar()
+    joined = wanted.join(F.broadcast(scored), ["item_a", "item_b"], "left")
+    n = F.coalesce(F.col("n"), F.lit(0).cast("bigint"))
+    return joined.select(
+        "item_a", "item_b", n.alias("n"),
+        F.coalesce("pct_of_max", F.lit(100.0) * n / stats["mx"]).alias("pct_of_max"),
+        F.coalesce("ratio_to_mean", n / stats["mean"]).alias("ratio_to_mean"),
+        F.when(F.col("tier").isNotNull(), F.col("tier")).when(stats["mx"].isNotNull(), F.lit("none")).alias("tier"))

@@ -77,3 +77,15 @@ def test_top_items_limits(spark):
     with pytest.raises(ValueError):
         ing.pool_size(0) and ing.candidate_pool(None, 0)
     assert ing.pool_size(50) == 200 and ing.pool_size(100) == 400
+
+
+def test_requested_pairs_include_zero_pairs(spark):
+    recipes = spark.createDataFrame(THREE, "id bigint, ingredients string")
+    _, _, top, items = _chain(recipes)
+    pairs = co.cooccurrence_pairs(items, top)
+    asked = spark.createDataFrame([("pepper", "eggs"), ("flour", "eggs"), ("salt", "sugar")], "item_a string, item_b string")
+    got = {(r["item_a"], r["item_b"]): (r["n"], r["tier"]) for r in co.requested_pair_strength(pairs, asked).collect()}
+    assert got == {("eggs", "pepper"): (2, "very frequent"), ("eggs", "flour"): (0, "none"), ("salt", "sugar"): (1, "common")}
+    none = spark.createDataFrame([], "item_a string, item_b string, n bigint")
+    empty = co.requested_pair_strength(none, asked).collect()
+    assert {r["tier"] for r in empty} == {None} and {r["n"] for r in empty} == {0}
