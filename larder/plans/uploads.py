@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import uploads as up
 from larder.plans.common import log, output_table, recipe_upload, recipes
-from larder.sources.snapshots import materialize
+from larder.sources.snapshots import fingerprint, materialize, write_snapshot
 
 
 def clean_recipe_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,12 +26,14 @@ def upsert_recipe_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The recipe catalogue merged with the latest valid upload per recipe, written as a table.
 
     Idempotent: the same inputs give the same snapshot, which a rerun reuses.
-    Logs how many recipes were updated and inserted.
+    How many recipes were updated, inserted and left unchanged is written as
+    a small report table beside it (counted from the written table).
     """
     uploads, catalogue = recipe_upload(spark, folder), recipes(spark, folder)
     merged = up.upsert_recipes(catalogue, up.clean_uploads(up.validated_uploads(uploads)))
     result = materialize(merged, output_table(spark, "upsert_recipe_uploads", "recipes"), [uploads, catalogue])
-    if log.isEnabledFor(20):
-        counts = {r["source"]: r["n"] for r in result.groupBy("source").agg(F.count(F.lit(1)).alias("n")).collect()}
-        log.info("upsert_recipe_uploads: %s", counts)
+    report = result.groupBy("source").agg(F.count(F.lit(1)).alias("recipes"))
+    written = write_snapshot(report, output_table(spark, "upsert_recipe_uploads", "report"),
+                             fingerprint(report, [uploads, catalogue]))
+    log.info("upsert_recipe_uploads: counts by source written to %s", written)
     return result
