@@ -87,7 +87,7 @@ def null_report(tables: dict[str, DataFrame]) -> DataFrame:
         entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("nulls")) for c in df.columns]
         parts.append(counts.select(F.lit(name).alias("table_name"), "_rows", F.explode(F.array(*entries)).alias("e"))
                      .select("table_name", "e.column_name", "e.nulls",
-                             (F.lit(100.0) * F.col("e.nulls") / F.col("_rows")).alias("null_pct")))
+                             F.try_divide(F.lit(100.0) * F.col("e.nulls"), F.col("_rows")).alias("null_pct")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
