@@ -143,11 +143,7 @@ def parse_list_literal(c: Column) -> Column:
 
 
 def terms_from_elements(text: Column, elements: Column) -> Column:
-    """Cleaned terms from a list text and its literal elements (null when not a literal).
-
-    Split from :func:`parse_list_literal` so a DataFrame can project the
-    elements once and refer to them twice here.
-    """
+    """Cleaned terms from a list text and its literal elements (null when not a literal)."""
     cleaned = F.filter(F.transform(elements, clean_term), lambda e: F.length(e) > 2)
     return (F.when(text.isNull(), F.array().cast("array<string>"))
             .when(elements.isNotNull(), cleaned)

@@ -48,11 +48,15 @@ def _list_column(recipes: DataFrame) -> Column:
     return F.col(name).cast("string")
 
 
+def _is_array_list(recipes: DataFrame) -> bool:
+    name = find_list_column(recipes.columns)
+    return name is not None and dict(recipes.dtypes)[name].startswith("array")
+
+
 def _list_terms(recipes: DataFrame) -> Column:
     """Cleaned terms of the list column; a native array column is cleaned per element."""
-    name = find_list_column(recipes.columns)
-    if name is not None and dict(recipes.dtypes)[name].startswith("array"):
-        arr = F.col(name).cast("array<string>")
+    if _is_array_list(recipes):
+        arr = F.col(find_list_column(recipes.columns)).cast("array<string>")
         cleaned = F.filter(F.transform(arr, clean_term), lambda e: F.length(e) > 2)
         return F.coalesce(cleaned, F.array().cast("array<string>"))
     return parse_list_literal(_list_column(recipes))
@@ -66,6 +70,39 @@ def parse_baskets(recipes: DataFrame) -> DataFrame:
     return recipes.select(F.col("id"), _list_terms(recipes).alias("terms"))
 
 
+def raw_frequency(recipes: DataFrame) -> DataFrame:
+    """``(raw, literal, n)``: occurrences of every raw basket entry.
+
+    A list literal contributes its elements (``literal`` true); any other
+    non-null text contributes itself, whole (``literal`` false). Only the
+    tokenising runs per row; the count combines partially in each task, so
+    common entries cost one row per task.
+    """
+    if _is_array_list(recipes):
+        elements = F.col(find_list_column(recipes.columns)).cast("array<string>")
+        return (explode_values(recipes, elements, "raw").groupBy("raw")
+                .agg(F.lit(True).alias("literal"), F.count(F.lit(1)).alias("n")))
+    text = _list_column(recipes)
+    elements = literal_elements(text)
+    entries = (F.when(text.isNull(), F.array().cast("array<struct<raw:string,literal:boolean>>"))
+               .when(elements.isNotNull(), F.transform(elements, lambda e: F.struct(e.alias("raw"), F.lit(True).alias("literal"))))
+               .otherwise(F.array(F.struct(text.alias("raw"), F.lit(False).alias("literal")))))
+    return (explode_values(recipes, entries, "e").groupBy(F.col("e.raw").alias("raw"), F.col("e.literal").alias("literal"))
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
+def term_frequency_from_raw(raw: DataFrame) -> DataFrame:
+    """``(term, n)`` from raw entry counts: each distinct raw text is cleaned once.
+
+    Equal to :func:`term_frequency` over the parsed baskets: literal elements
+    keep cleaned forms longer than 2 characters, whole texts keep theirs.
+    """
+    cleaned = raw.select(clean_term(F.col("raw")).alias("term"), "literal", "n")
+    kept = cleaned.filter(~F.col("literal") | (F.length("term") > 2))
+    return kept.groupBy("term").agg(F.sum("n").cast("bigint").alias("n"))
+
+
+
 def clean_terms(recipes: DataFrame) -> DataFrame:
     """``(raw, clean)`` for every distinct raw element of the list literals.
 

@@ -1,9 +1,11 @@
 """Ingredient jobs: parsing, vocabulary, co-occurrence, clustering and maps.
 
-:class:`BasketAnalysis` holds the chain for one recipe table: the parsed
-baskets (parsed once and kept for the two passes that need them), the term
-counts, the candidate pool, the vocabulary and the top items. The job
-functions below are thin views of it.
+:class:`BasketAnalysis` holds the chain for one recipe table. A first pass
+only tokenises every list and counts raw entries; each distinct raw text is
+then cleaned once, which gives the term counts, the candidate pool, the
+vocabulary and the top items. The basket pass parses and cleans every list
+once more and maps it to the top items. No pass keeps the parsed baskets in
+memory. The job functions below are thin views of it.
 """
 
 from __future__ import annotations
@@ -17,27 +19,30 @@ from larder.operators import clustering as cl
 from larder.operators import cooccurrence as co
 from larder.operators import ingredients as ing
 from larder.operators.prepare import derive_item_count as _derive_item_count
-from larder.plans.common import KEEP, cut, log, output_table, recipes, search_terms
+from larder.plans.common import cut, log, output_table, recipes, search_terms
 from larder.sources.snapshots import materialize
 
 
 class BasketAnalysis:
     """The ingredient chain over one recipe table, built lazily step by step."""
 
-    def __init__(self, recipe_table: DataFrame, n_items: int = ing.DEFAULT_ITEMS, keep: bool = True):
+    def __init__(self, recipe_table: DataFrame, n_items: int = ing.DEFAULT_ITEMS):
         self.recipes = recipe_table
         self.n_items = n_items
-        self.keep = keep
+
+    @cached_property
+    def raw(self) -> DataFrame:
+        """Raw entry counts, checkpointed: one row per distinct raw text."""
+        return cut(ing.raw_frequency(self.recipes))
 
     @cached_property
     def baskets(self) -> DataFrame:
-        """Parsed baskets; with ``keep`` they are persisted so every list is parsed once."""
-        parsed = ing.parse_baskets(self.recipes)
-        return parsed.persist(KEEP) if self.keep else parsed
+        """Parsed baskets (read once, by the basket pass; the counts come from :attr:`raw`)."""
+        return ing.parse_baskets(self.recipes)
 
     @cached_property
     def frequency(self) -> DataFrame:
-        return ing.term_frequency(self.baskets)
+        return ing.term_frequency_from_raw(self.raw)
 
     @cached_property
     def pool(self) -> DataFrame:
@@ -62,23 +67,16 @@ class BasketAnalysis:
 
     @cached_property
     def matrix(self) -> DataFrame:
-        """Checkpointed: one row per top item; the baskets are not needed after it."""
-        matrix = cut(co.cooccurrence_matrix(self.distinct_items, self.top))
-        self.release()
-        return matrix
+        """Checkpointed: one row per top item."""
+        return cut(co.cooccurrence_matrix(self.distinct_items, self.top))
 
     @cached_property
     def pairs(self) -> DataFrame:
         return co.pairs_from_matrix(self.matrix)
 
-    def release(self) -> None:
-        """Drop the kept baskets once the results are written."""
-        if "baskets" in self.__dict__:
-            self.baskets.unpersist()
-
 
-def analysis(spark: SparkSession, folder: str, n_items: int = ing.DEFAULT_ITEMS, keep: bool = True) -> BasketAnalysis:
-    return BasketAnalysis(recipes(spark, folder), n_items, keep)
+def analysis(spark: SparkSession, folder: str, n_items: int = ing.DEFAULT_ITEMS) -> BasketAnalysis:
+    return BasketAnalysis(recipes(spark, folder), n_items)
 
 
 def parse_baskets(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,36 +96,36 @@ def term_frequency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def candidate_pool(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis(spark, folder, keep=False).pool
+    return analysis(spark, folder).pool
 
 
 def variant_groups(spark: SparkSession, folder: str) -> DataFrame:
-    return ing.variant_groups(analysis(spark, folder, keep=False).pool)
+    return ing.variant_groups(analysis(spark, folder).pool)
 
 
 def vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis(spark, folder, keep=False).vocabulary
+    return analysis(spark, folder).vocabulary
 
 
 def top_items(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis(spark, folder, keep=False).top
+    return analysis(spark, folder).top
 
 
 def vocabulary_report(spark: SparkSession, folder: str) -> DataFrame:
-    return ing.vocabulary_report(analysis(spark, folder, keep=False).vocabulary)
+    return ing.vocabulary_report(analysis(spark, folder).vocabulary)
 
 
 def search_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Vocabulary mappings matching each analyst search text, any case."""
-    return ing.search_vocabulary(analysis(spark, folder, keep=False).vocabulary, search_terms(spark, folder))
+    return ing.search_vocabulary(analysis(spark, folder).vocabulary, search_terms(spark, folder))
 
 
 def canonical_baskets(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis(spark, folder, keep=False).canonical
+    return analysis(spark, folder).canonical
 
 
 def distinct_basket_items(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis(spark, folder, keep=False).distinct_items
+    return analysis(spark, folder).distinct_items
 
 
 def cooccurrence_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,10 +148,8 @@ def pair_strength(spark: SparkSession, folder: str) -> DataFrame:
 def processing_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row summarising the whole ingredient chain."""
     a = analysis(spark, folder)
-    totals = cut(a.baskets.agg(F.count(F.lit(1)).alias("recipes"),
-                               F.coalesce(F.sum(F.size("terms")), F.lit(0)).cast("bigint").alias("parsed")))
-    recipes_n = totals.select("recipes").scalar()
-    parsed = totals.select("parsed").scalar()
+    recipes_n = a.recipes.select(F.count(F.lit(1))).scalar()
+    parsed = a.frequency.select(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")).scalar()
     mapped = a.vocabulary.select(F.count(F.lit(1))).scalar()
     reps = a.vocabulary.select(F.count_distinct("representative")).scalar()
     groups = a.vocabulary.groupBy("representative").agg(F.count(F.lit(1)).alias("size")).filter(F.col("size") >= 2)
@@ -180,13 +176,10 @@ def ingredient_cooccurrence(spark: SparkSession, folder: str, n_items: int = ing
     """
     a = analysis(spark, folder, n_items)
     job = "ingredient_cooccurrence"
-    try:
-        src = [a.recipes]
-        a.vocabulary = materialize(a.vocabulary, output_table(spark, job, "vocabulary"), src)
-        a.top = materialize(a.top, output_table(spark, job, "top_items"), src)
-        return materialize(a.pairs, output_table(spark, job, "pairs"), src)
-    finally:
-        a.release()
+    src = [a.recipes]
+    a.vocabulary = materialize(a.vocabulary, output_table(spark, job, "vocabulary"), src)
+    a.top = materialize(a.top, output_table(spark, job, "top_items"), src)
+    return materialize(a.pairs, output_table(spark, job, "pairs"), src)
 
 
 def cluster_items(spark: SparkSession, folder: str, k: int = cl.DEFAULT_CLUSTERS) -> DataFrame:
@@ -211,13 +204,9 @@ def ingredient_cluster_map(spark: SparkSession, folder: str, n_items: int = ing.
     """From raw recipes to the clustered, mapped top items; writes the item map."""
     a = analysis(spark, folder, n_items)
     job = "ingredient_cluster_map"
-    try:
-        matrix = a.matrix
-        labels = cl.cluster_items(matrix, k)
-        mapped = cl.project_items_2d(matrix, labels).select("item_index", "item", "cluster", "x", "y")
-        result = materialize(mapped, output_table(spark, job, "item_map"), [a.recipes])
-    finally:
-        a.release()
+    labels = cl.cluster_items(a.matrix, k)
+    mapped = cl.project_items_2d(a.matrix, labels).select("item_index", "item", "cluster", "x", "y")
+    result = materialize(mapped, output_table(spark, job, "item_map"), [a.recipes])
     log.info("ingredient_cluster_map: wrote %s", output_table(spark, job, "item_map"))
     return result
 

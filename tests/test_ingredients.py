@@ -89,3 +89,10 @@ def test_requested_pairs_include_zero_pairs(spark):
     none = spark.createDataFrame([], "item_a string, item_b string, n bigint")
     empty = co.requested_pair_strength(none, asked).collect()
     assert {r["tier"] for r in empty} == {None} and {r["n"] for r in empty} == {0}
+
+
+def test_counts_from_raw_entries_equal_counts_from_baskets(spark):
+    recipes = spark.read.parquet(str(data_dir() / "odd" / "recipes.parquet"))
+    direct = {r["term"]: r["n"] for r in ing.term_frequency(ing.parse_baskets(recipes)).collect()}
+    from_raw = {r["term"]: r["n"] for r in ing.term_frequency_from_raw(ing.raw_frequency(recipes)).collect()}
+    assert direct == from_raw
