@@ -20,7 +20,9 @@ from larder.functions.stats import explode_values, with_scalars
 
 
 def _index_lookup(top: DataFrame):
-    return top.select(F.map_from_entries(F.collect_list(F.struct("item", "item_index")))).scalar()
+    """Scalar map ``item -> item_index``, largest groups first (keys are looked up in order)."""
+    ordered = F.array_sort(F.collect_list(F.struct("item_index", "item")))
+    return top.select(F.map_from_entries(F.transform(ordered, lambda e: F.struct(e["item"], e["item_index"])))).scalar()
 
 
 def _item_count(top: DataFrame):

@@ -215,10 +215,12 @@ def item_lookup(vocab: DataFrame, top: DataFrame) -> Column:
     """Scalar map ``term -> representative`` restricted to the top items.
 
     Its size is bounded by the pool, so it is evaluated once and shipped with
-    the plan.
+    the plan. Spark looks keys up in order, so the most frequent terms come
+    first and the common lookups end early.
     """
     mapped = vocab.join(F.broadcast(top.select(F.col("item").alias("representative"))), "representative", "left_semi")
-    return mapped.select(F.map_from_entries(F.collect_list(F.struct("term", "representative")))).scalar()
+    ordered = F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("o"), F.col("term"), F.col("representative"))))
+    return mapped.select(F.map_from_entries(F.transform(ordered, lambda e: F.struct(e["term"], e["representative"])))).scalar()
 
 
 def canonical_baskets(baskets: DataFrame, vocab: DataFrame, top: DataFrame) -> DataFrame:
