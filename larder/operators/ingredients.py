@@ -23,9 +23,10 @@ from larder.operators.prepare import find_list_column
 
 DEFAULT_ITEMS = 50
 MIN_POOL = 200
-# Largest supported number of top items; the pool, the vocabulary map and the
-# dense co-occurrence rows all grow with it, never with the data.
-MAX_ITEMS = 2000
+# Largest supported number of top items; the pool, the vocabulary map, the
+# dense co-occurrence rows and the matrix handed to the neighbour ranking (at
+# most 1000 x 1000 counts, 8 MB) all grow with it, never with the data.
+MAX_ITEMS = 1000
 
 
 def pool_size(n_items: int = DEFAULT_ITEMS) -> int:
