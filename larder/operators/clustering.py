@@ -2,9 +2,9 @@
 
 The inputs are the matrix rows of :func:`larder.operators.cooccurrence.cooccurrence_matrix`:
 one vector per top item, as many entries as there are top items. The number
-of items is a parameter of the analysis (the reference workload uses 50 and
-allows up to 200), so every step here works on a table whose size is fixed by
-that parameter, whatever the number of recipes.
+of items is a parameter of the analysis (50 by default, a few hundred at
+most in practice), so every step here works on a table whose size is fixed
+by that parameter, whatever the number of recipes.
 """
 
 from __future__ import annotations
