@@ -1,13 +1,14 @@
 """Join helpers that stay balanced when one key holds a large share of rows.
 
-Reviews are long-tailed: one recipe can hold a tenth of all rows. A plain
-sort-merge join would send all of that key's rows to one task. The helpers
-here find such heavy keys from a pre-aggregated count (map-side combined, so
-the count itself is skew-free), join them through a broadcast of the few
-matching dimension rows, and join the remaining keys with a normal shuffle.
-The broadcast side is bounded by construction: a key is heavy only if it
-holds more than ``total / target_tasks`` rows, so there are at most
-``target_tasks`` heavy keys.
+Reviews are long-tailed: one recipe can hold a tenth of all rows, or more. A
+plain sort-merge join would send all of that key's rows to one task. The
+helpers here find such heavy keys from a pre-aggregated count (map-side
+combined, so the count itself is skew-free) and spread each heavy key's rows
+over several salts, replicating only that key's few dimension rows once per
+salt. The fact table is read once. A key is heavy only if it holds more than
+``total / target_tasks`` rows, so there are at most ``target_tasks`` heavy
+keys and about ``2 * target_tasks`` salts in all: the broadcast list and the
+replicated dimension rows are bounded by the task count, not by the data.
 """
 
 from __future__ import annotations
@@ -27,33 +28,42 @@ def target_tasks(df: DataFrame) -> int:
 
 def heavy_keys(fact: DataFrame, key: str, min_rows: int = HEAVY_KEY_MIN_ROWS,
                tasks: int | None = None, counts: DataFrame | None = None) -> DataFrame:
-    """Keys of ``fact`` holding more than ``max(min_rows, total / tasks)`` rows.
+    """``(key, _salts)`` for keys of ``fact`` holding more than ``limit = max(min_rows, total / tasks)`` rows.
 
-    ``counts`` may pass a ready ``(key, n)`` table to avoid a second count.
-    The result has at most ``tasks`` rows.
+    ``_salts = ceil(n / limit)``, so each salt of a heavy key carries about one
+    task's share. ``counts`` may pass a ready ``(key, n)`` table to avoid a
+    second count. The result has at most ``tasks`` rows.
     """
     tasks = tasks or target_tasks(fact)
     if counts is None:
         counts = fact.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     total = counts.select(F.sum("n")).scalar()
     limit = F.greatest(F.lit(min_rows).cast("double"), total / F.lit(float(tasks)))
-    return counts.filter(F.col("n") > limit).select(key)
+    return (counts.filter(F.col("n") > limit)
+            .select(key, F.ceil(F.col("n") / limit).cast("int").alias("_salts")))
 
 
 def skew_split_left_join(fact: DataFrame, dim: DataFrame, key: str, heavy: DataFrame) -> DataFrame:
-    """``fact LEFT JOIN dim USING (key)``, with heavy keys joined by broadcast.
-
-    ``heavy`` lists the heavy keys (bounded, see :func:`heavy_keys`). Rows of
-    ``fact`` with a heavy key meet a broadcast of the matching ``dim`` rows;
-    all other rows, null keys included, use a shuffle join. The union has
-    exactly the rows of the plain left join.
+    """``fact LEFT JOIN dim USING (key)`` with heavy keys spread over salts.
+
+    ``heavy`` is ``(key, _salts)`` from :func:`heavy_keys` (bounded, so it is
+    broadcast). Each fact row of a heavy key gets a salt from a hash of its
+    own columns (deterministic, so a recomputed task routes its rows the
+    same way); that key's dimension rows are repeated once per salt; all
+    other rows use salt 0. The join on ``(key, salt)`` then shuffles the
+    heavy key's rows over several tasks, and the result has exactly the
+    rows of the plain left join. The fact table is scanned once.
     """
-    hot = F.broadcast(heavy)
-    hot_fact = fact.join(hot, key, "left_semi")
-    cold_fact = fact.join(hot, key, "left_anti")
-    hot_dim = dim.join(hot, key, "left_semi")
-    return (hot_fact.join(F.broadcast(hot_dim), key, "left")
-            .unionByName(cold_fact.join(dim, key, "left")))
+    hot = F.broadcast(heavy.select(key, "_salts"))
+    salts = F.coalesce(F.col("_salts"), F.lit(1))
+    row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), salts).cast("int")
+    salted_fact = (fact.join(hot, key, "left")
+                   .withColumn("_salt", F.when(F.col("_salts") > 1, row_hash).otherwise(F.lit(0)))
+                   .drop("_salts"))
+    salted_dim = (dim.join(hot, key, "left")
+                  .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+                  .drop("_salts"))
+    return salted_fact.join(salted_dim, [key, "_salt"], "left").drop("_salt")
 
 
 def bounded_keys(df: DataFrame, key: str, max_rows: int = 100_000) -> tuple[DataFrame, bool]:
