@@ -93,6 +93,22 @@ def prepare_interactions(spark: SparkSession, folder: str, k: float = IQR_K) ->
     return result
 
 
+PREVIEW_ORDER = ["recipe_id", "user_id", "date", "rating", "review"]
+
+
+def enriched_preview(spark: SparkSession, folder: str, n: int = 20, k: float = IQR_K) -> DataFrame:
+    """A repeatable first look at the prepared review fact: its first ``n`` rows.
+
+    Rows kept by the quartile filter, ordered by recipe, user, date text,
+    rating and review (nulls last); a top-k, so each task passes on at most
+    ``n`` rows.
+    """
+    rule = prep.OutlierRule("iqr", k)
+    groups = joined_groups(spark, folder)
+    kept = prep.filter_outliers(_enriched(spark, folder, groups), groups, rule)
+    return kept.orderBy(*[F.asc_nulls_last(c) for c in PREVIEW_ORDER]).limit(n)
+
+
 def unfiltered_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     """Per recipe: review count, mean rating and mean features, no filter."""
     return pop.recipe_aggregate(joined_groups(spark, folder))
