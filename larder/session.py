@@ -36,32 +36,41 @@ def build_session(master: str | None = None, app_name: str = "larder",
     return builder.getOrCreate()
 
 
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
+def _configured_folder(spark: SparkSession) -> str | None:
+    sc = spark.sparkContext
+    return spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, also set as the
+    context's checkpoint folder when it is not set yet.
 
-    On a local session with no setting, a fresh folder is made and set, so
-    single-machine runs and tests work; a cluster session must name a shared
-    folder, because a machine-local one does not survive a lost executor.
+    On a local session with no setting, a fresh folder is made once per
+    application and used, so single-machine runs and tests work; a cluster
+    session must name a shared folder, because a machine-local one does not
+    survive a lost executor.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running larder jobs on a cluster")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="larder-checkpoint-"))
-    return sc.getCheckpointDir()
+    base = _configured_folder(spark)
+    if base is None:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running larder jobs on a cluster")
+        base = _LOCAL_FOLDERS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="larder-checkpoint-"))
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(base.rstrip("/") + "/checkpoints")
+    return base
 
 
 def work_path(spark: SparkSession, job: str, fresh: bool = False) -> str:
-    """A folder for a job's written tables, under the checkpoint folder.
+    """A folder for a job's written tables, under the shared checkpoint folder.
 
-    ``fresh`` adds a unique run id, for outputs that must not be shared
-    between runs (streaming checkpoints of independent runs).
+    The path depends only on the setting and the job, so a later session
+    finds the tables an earlier one wrote. ``fresh`` adds a unique run id,
+    for outputs that must not be shared between runs (streaming checkpoints
+    of independent runs).
     """
     base = checkpoint_dir(spark).rstrip("/") + "/larder/" + job
     return base + "/run-" + uuid.uuid4().hex if fresh else base

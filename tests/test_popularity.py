@@ -116,7 +116,8 @@ def test_heavy_keys_are_split_off_exactly(spark):
     fact = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 0), (None, 1)], "k bigint, v bigint")
     dim = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k bigint, name string")
     heavy = heavy_keys(fact, "k", min_rows=10, tasks=4)
-    assert [r["k"] for r in heavy.collect()] == [1]
+    # 51 keyed rows over 4 tasks: a share is 12.75 rows, so key 1 (50 rows) gets 4 salts.
+    assert [(r["k"], r["_salts"]) for r in heavy.collect()] == [(1, 4)]
     split = skew_split_left_join(fact, dim, "k", heavy)
     plain = fact.join(dim, "k", "left")
     assert sorted(map(tuple, split.select("k", "v", "name").collect()), key=repr) == \

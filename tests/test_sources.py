@@ -80,3 +80,10 @@ def test_missing_tokens_never_turn_numbers_into_text(spark, scratch_dir):
     assert dict(df.dtypes) == {"recipe_id": "bigint", "minutes": "double", "name": "string"}
     assert sorted(map(tuple, df.collect())) == [(1, 30.0, "a, b"), (2, None, "line\nbreak"), (3, 12.5, None),
                                                 (4, None, 'say "hi"')]
+
+
+def test_written_tables_outlive_the_session_folder(spark):
+    from larder.session import work_path
+    first = work_path(spark, "some_job")
+    assert first == work_path(spark, "some_job")
+    assert first.startswith(spark.sparkContext.getConf().get("spark.checkpoint.dir").rstrip("/"))
