@@ -73,7 +73,8 @@ def batch_writer(output: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in _committed_batches(spark, output):
+        fs, pattern = _fs(spark, f"{output.rstrip('/')}/batch={batch_id}-*/{MARKER}")
+        if fs.globStatus(pattern):
             return
         folder = f"{output.rstrip('/')}/batch={batch_id}-{uuid.uuid4().hex[:8]}"
         batch.write.mode("errorifexists").parquet(folder)
