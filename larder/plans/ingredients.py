@@ -20,16 +20,32 @@ from larder.operators import cooccurrence as co
 from larder.operators import ingredients as ing
 from larder.operators.prepare import derive_item_count as _derive_item_count
 from larder.plans.common import cut, log, output_table, recipes, search_terms
-from larder.sources.snapshots import materialize
+from larder.sources.snapshots import materialize, source_key, stored
+
+
+# Version of the stored vocabulary, top-item and matrix tables; change it
+# whenever the rules that derive them change, so older tables are not reused.
+TABLES_VERSION = "1"
 
 
 class BasketAnalysis:
-    """The ingredient chain over one recipe table, built lazily step by step."""
+    """The ingredient chain over one recipe table, built lazily step by step.
+
+    The vocabulary, the top items and the co-occurrence matrix are small
+    tables; when the recipe table comes from files they are stored under the
+    shared work folder, keyed by those files and the item count, so another
+    job over unchanged recipes reads them instead of parsing every list again.
+    """
 
     def __init__(self, recipe_table: DataFrame, n_items: int = ing.DEFAULT_ITEMS):
         self.recipes = recipe_table
         self.n_items = n_items
 
+    def _stored(self, name: str, build) -> DataFrame:
+        spark = self.recipes.sparkSession
+        key = source_key(self.recipes, f"{name}/{self.n_items}/{TABLES_VERSION}")
+        return stored(build, output_table(spark, "ingredient_tables", name), key, spark)
+
     @cached_property
     def raw(self) -> DataFrame:
         """Raw entry counts, checkpointed: one row per distinct raw text."""
@@ -50,12 +66,12 @@ class BasketAnalysis:
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        """Checkpointed: at most the pool size, and read by every later step."""
-        return cut(ing.vocabulary(self.pool))
+        """At most the pool size, and read by every later step: written once."""
+        return self._stored("vocabulary", lambda: cut(ing.vocabulary(self.pool)))
 
     @cached_property
     def top(self) -> DataFrame:
-        return cut(ing.top_items(self.vocabulary, self.n_items))
+        return self._stored("top_items", lambda: cut(ing.top_items(self.vocabulary, self.n_items)))
 
     @cached_property
     def canonical(self) -> DataFrame:
@@ -67,8 +83,8 @@ class BasketAnalysis:
 
     @cached_property
     def matrix(self) -> DataFrame:
-        """Checkpointed: one row per top item."""
-        return cut(co.cooccurrence_matrix(self.distinct_items, self.top))
+        """One row per top item: written once."""
+        return self._stored("matrix", lambda: cut(co.cooccurrence_matrix(self.distinct_items, self.top)))
 
     @cached_property
     def pairs(self) -> DataFrame:

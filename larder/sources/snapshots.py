@@ -69,6 +69,34 @@ def _traceable(df: DataFrame, sources) -> bool:
     return bool(sources) or "LogicalRDD" not in df._jdf.queryExecution().analyzed().toString()
 
 
+def source_key(source: DataFrame, tag: str) -> str | None:
+    """A key for tables derived from ``source`` by a fixed recipe named ``tag``.
+
+    It hashes ``source``'s canonical plan and the size and modification time
+    of its files, so it is known before any derived plan is built. ``None``
+    when ``source`` does not come from files alone (in-memory rows or a
+    checkpoint), whose content the key could not see.
+    """
+    plan = source._jdf.queryExecution().analyzed().toString()
+    if not source.inputFiles() or "LocalRelation" in plan or "LogicalRDD" in plan:
+        return None
+    payload = json.dumps([_canonical_plan(source), _input_signature(source), tag], sort_keys=True)
+    return hashlib.sha256(payload.encode("utf-8")).hexdigest()[:32]
+
+
+def stored(build, table_path: str, key: str | None, spark: SparkSession) -> DataFrame:
+    """The table at ``table_path`` for ``key`` if committed, else ``build()`` written there.
+
+    With ``key`` None the table is built and returned without being stored.
+    """
+    if key is None:
+        return build()
+    found = find_snapshot(spark, table_path, key)
+    if found is None:
+        found = write_snapshot(build(), table_path, key)
+    return spark.read.parquet(found)
+
+
 def _committed(spark: SparkSession, table_path: str) -> list[tuple[float, str, str]]:
     """``(commit time, fingerprint, folder)`` of every committed snapshot."""
     fs, root = _fs(spark, table_path)

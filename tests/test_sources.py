@@ -87,3 +87,16 @@ def test_written_tables_outlive_the_session_folder(spark):
     first = work_path(spark, "some_job")
     assert first == work_path(spark, "some_job")
     assert first.startswith(spark.sparkContext.getConf().get("spark.checkpoint.dir").rstrip("/"))
+
+
+def test_source_key_follows_the_files(spark, scratch_dir):
+    from larder.sources.snapshots import source_key
+    path = os.path.join(scratch_dir, "recipes.parquet")
+    spark.range(3).write.parquet(path)
+    first = source_key(spark.read.parquet(path), "t")
+    assert first == source_key(spark.read.parquet(path), "t")
+    assert first != source_key(spark.read.parquet(path), "other")
+    assert first != source_key(spark.read.parquet(path).filter("id > 0"), "t")
+    spark.range(2).write.mode("append").parquet(path)
+    assert first != source_key(spark.read.parquet(path), "t")
+    assert source_key(spark.createDataFrame([(1,)], "id int"), "t") is None
