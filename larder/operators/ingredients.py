@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.stats import explode_values, with_scalars
-from larder.functions.text import clean_term, head_word, literal_elements, parse_list_literal, split_tokens
+from larder.functions.text import (
+    clean_term, head_word, literal_elements, parse_list_literal, split_tokens, terms_from_elements,
+)
 from larder.operators.prepare import find_list_column
 
 DEFAULT_ITEMS = 50
@@ -63,12 +65,26 @@ def _list_terms(recipes: DataFrame) -> Column:
     return parse_list_literal(_list_column(recipes))
 
 
+def _with_elements(recipes: DataFrame, *keep: str) -> DataFrame:
+    """``(*keep, _t, _e)``: the list text and its literal elements (null when not a literal).
+
+    The elements get a projection of their own and are referred to twice
+    afterwards (null test and value); the optimizer keeps such an expensive
+    expression in its own projection, so the tokenising runs once per row.
+    """
+    text = recipes.select(*keep, _list_column(recipes).alias("_t"))
+    return text.select(*keep, "_t", literal_elements(F.col("_t")).alias("_e"))
+
+
 def parse_baskets(recipes: DataFrame) -> DataFrame:
     """``(id, terms)``: every recipe row's ingredient text as cleaned terms.
 
     One row per input row, repeats included; null lists give ``[]``.
     """
-    return recipes.select(F.col("id"), _list_terms(recipes).alias("terms"))
+    if _is_array_list(recipes):
+        return recipes.select(F.col("id"), _list_terms(recipes).alias("terms"))
+    split = _with_elements(recipes, "id")
+    return split.select("id", terms_from_elements(F.col("_t"), F.col("_e")).alias("terms"))
 
 
 def raw_frequency(recipes: DataFrame) -> DataFrame:
@@ -83,12 +99,12 @@ def raw_frequency(recipes: DataFrame) -> DataFrame:
         elements = F.col(find_list_column(recipes.columns)).cast("array<string>")
         return (explode_values(recipes, elements, "raw").groupBy("raw")
                 .agg(F.lit(True).alias("literal"), F.count(F.lit(1)).alias("n")))
-    text = _list_column(recipes)
-    elements = literal_elements(text)
+    text, elements = F.col("_t"), F.col("_e")
     entries = (F.when(text.isNull(), F.array().cast("array<struct<raw:string,literal:boolean>>"))
                .when(elements.isNotNull(), F.transform(elements, lambda e: F.struct(e.alias("raw"), F.lit(True).alias("literal"))))
                .otherwise(F.array(F.struct(text.alias("raw"), F.lit(False).alias("literal")))))
-    return (explode_values(recipes, entries, "e").groupBy(F.col("e.raw").alias("raw"), F.col("e.literal").alias("literal"))
+    return (explode_values(_with_elements(recipes), entries, "e")
+            .groupBy(F.col("e.raw").alias("raw"), F.col("e.literal").alias("literal"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 
