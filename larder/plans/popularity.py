@@ -20,21 +20,31 @@ from larder.operators import popularity as pop
 from larder.operators import prepare as prep
 from larder.operators.temporal import complete_events
 from larder.plans.common import cut, interactions, log, output_table, recipes
-from larder.sources.snapshots import fingerprint, materialize, read_snapshot, write_snapshot
+from larder.sources.snapshots import fingerprint, materialize, read_snapshot, source_key, stored, write_snapshot
 
 IQR_K = 1.5
 DASHBOARD_IQR_K = 10.0
 ZSCORE_K = 3.0
 
 
+# Version of the stored review-group table; change it whenever the rules
+# that derive it change, so older tables are not reused.
+GROUPS_VERSION = "1"
+
+
 def joined_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Review groups ``(recipe_id, rating, n)`` joined to recipe features.
 
-    Checkpointed: the outlier statistics, the filter, the aggregate, the
-    segment thresholds and the heavy-key test all read it, and it holds a
-    few rows per recipe whatever the number of reviews.
+    The outlier statistics, the filter, the aggregate, the segment
+    thresholds and the heavy-key test all read it, and it holds a few rows
+    per recipe whatever the number of reviews. It is written once under the
+    work folder, keyed by the two source tables' plans and files, and every
+    later popularity job over unchanged tables reads it back.
     """
-    return cut(prep.joined_groups(interactions(spark, folder), recipes(spark, folder)))
+    reviews, catalogue = interactions(spark, folder), recipes(spark, folder)
+    key = source_key([reviews, catalogue], f"joined_groups/{GROUPS_VERSION}")
+    return stored(lambda: cut(prep.joined_groups(reviews, catalogue)),
+                  output_table(spark, "popularity_tables", "joined_groups"), key, spark)
 
 
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:

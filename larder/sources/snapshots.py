@@ -69,18 +69,21 @@ def _traceable(df: DataFrame, sources) -> bool:
     return bool(sources) or "LogicalRDD" not in df._jdf.queryExecution().analyzed().toString()
 
 
-def source_key(source: DataFrame, tag: str) -> str | None:
-    """A key for tables derived from ``source`` by a fixed recipe named ``tag``.
+def source_key(sources: DataFrame | list[DataFrame], tag: str) -> str | None:
+    """A key for tables derived from ``sources`` by a fixed recipe named ``tag``.
 
-    It hashes ``source``'s canonical plan and the size and modification time
+    It hashes each source's canonical plan and the size and modification time
     of its files, so it is known before any derived plan is built. ``None``
-    when ``source`` does not come from files alone (in-memory rows or a
+    when a source does not come from files alone (in-memory rows or a
     checkpoint), whose content the key could not see.
     """
-    plan = source._jdf.queryExecution().analyzed().toString()
-    if not source.inputFiles() or "LocalRelation" in plan or "LogicalRDD" in plan:
-        return None
-    payload = json.dumps([_canonical_plan(source), _input_signature(source), tag], sort_keys=True)
+    parts = []
+    for source in (sources if isinstance(sources, list) else [sources]):
+        plan = source._jdf.queryExecution().analyzed().toString()
+        if not source.inputFiles() or "LocalRelation" in plan or "LogicalRDD" in plan:
+            return None
+        parts.append([_canonical_plan(source), _input_signature(source)])
+    payload = json.dumps([parts, tag], sort_keys=True)
     return hashlib.sha256(payload.encode("utf-8")).hexdigest()[:32]
 
 
