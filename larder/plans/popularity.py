@@ -170,11 +170,15 @@ def viral_recipes_after_outliers(spark: SparkSession, folder: str, k: float = IQ
 
 
 def segmented(spark: SparkSession, folder: str, k: float = IQR_K) -> DataFrame:
-    """The filtered, segmented per-recipe table, checkpointed for jobs that
-    read it several times (statistics, leaderboards, the report)."""
-    groups = joined_groups(spark, folder)
-    kept = prep.filter_outlier_groups(groups, prep.OutlierRule("iqr", k))
-    return cut(pop.popularity_segments(pop.recipe_aggregate(kept)))
+    """The filtered, segmented per-recipe table, for jobs that read it several
+    times (statistics, leaderboards, the report). Written once per source
+    tables and ``k``, like :func:`joined_groups`."""
+    def build():
+        kept = prep.filter_outlier_groups(joined_groups(spark, folder), prep.OutlierRule("iqr", k))
+        return cut(pop.popularity_segments(pop.recipe_aggregate(kept)))
+
+    key = source_key([interactions(spark, folder), recipes(spark, folder)], f"segmented/{k!r}/{GROUPS_VERSION}")
+    return stored(build, output_table(spark, "popularity_tables", "segmented"), key, spark)
 
 
 def segment_thresholds(spark: SparkSession, folder: str) -> DataFrame:
