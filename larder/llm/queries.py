@@ -6,19 +6,32 @@ one row per document.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.llm.byte_classifier import score_documents, train_on
 from larder.llm.exact_dedup import mark_duplicates
 from larder.llm.host_quality import apply_host_verdicts, measure
 from larder.llm.mixing import cyclic_weights, mix_sources
+from larder.llm.piece_codec import decode_tokens, encode_documents
+from larder.llm.pieces import Pieces, load_pieces
 from larder.llm.scratch import stored
+from larder.llm.token_counts import count_tokens
+
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def pieces(tokenizer_dir: str | None = None) -> Pieces:
+    """The piece model in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
+    return load_pieces(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Which document of each group of equal texts stays: the one with the largest identifier."""
     marked = mark_duplicates(documents(spark, folder), keep="largest", carry=["doc_id"])
@@ -38,3 +51,29 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
                         carry=["doc_id"])
     return mixed.select("doc.doc_id", "size", "source_size", "target",
                         (F.col("size") * F.size("shards")).alias("taken"), "shards")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of every document."""
+    return count_tokens(documents(spark, folder), pieces(), carry=["doc_id"]).select("doc.doc_id", "n_tokens")
+
+
+def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of every document, and the text that they decode to."""
+    model = pieces()
+    encoded = encode_documents(documents(spark, folder), model, carry=["doc_id"])
+    return decode_tokens(encoded, model).select(
+        "doc.doc_id", F.size("tokens").cast("long").alias("n_tokens"), "tokens", "text")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that a document is of good quality, learnt from two thirds of the labels.
+
+    The third of the identifiers whose CRC-32 leaves a remainder of 1 is held
+    out, to measure the classifier on documents that it has not seen.
+    """
+    docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    net = train_on(docs, labels.where(~held_out))
+    return score_documents(docs, net, carry=["doc_id"]).select("doc.*", "score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
