@@ -15,6 +15,7 @@ from larder.llm.byte_classifier import score_documents, train_on
 from larder.llm.exact_dedup import mark_duplicates
 from larder.llm.host_quality import apply_host_verdicts, measure
 from larder.llm.mixing import cyclic_weights, mix_sources
+from larder.llm.near_dedup import link_components
 from larder.llm.piece_codec import decode_tokens, encode_documents
 from larder.llm.pieces import Pieces, load_pieces
 from larder.llm.scratch import stored
@@ -77,3 +78,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     net = train_on(docs, labels.where(~held_out))
     return score_documents(docs, net, carry=["doc_id"]).select("doc.*", "score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to, named by its smallest identifier."""
+    return link_components(documents(spark, folder)).withColumnRenamed("id", "doc_id")
