@@ -44,9 +44,14 @@ BAND_RATIO = 1.5
 SEGMENTS_PER_SIZE = 0.43
 # Roles of an index entry, in the two lowest bits of a set's key.
 HOME, GUEST, LOOSE = 0, 1, 2
+NAMES = ("home_names", "guest_names", "loose_names")
 # Rounds of random partners go on while at least this share of the tests links.
 WORTHWHILE = 0.05
+# A set's sketch holds, for this many classes of elements, whether their number is odd. Two sets differ in at least as
+# many elements as their sketches in bits.
+SKETCH_WORDS = 16
 
+SKETCH = ", ".join(f"odd{k} long" for k in range(SKETCH_WORDS))
 _BANDS = np.ceil(SMALLEST * BAND_RATIO ** np.arange(100)).astype(np.float64)
 
 
@@ -59,12 +64,18 @@ def set_key(elements: np.ndarray) -> int:
 def _segments(elements: np.ndarray, band: int) -> tuple[np.ndarray, ...]:
     """Filled segments of a set: number, size and sum of hashes; then, for every
     element by segment, its segment's place among those, and its hash."""
-    n = int(np.ceil(SEGMENTS_PER_SIZE * _BANDS[band])) + 3
-    segment = (elements % np.uint64(n)).astype(np.int64)
+    segment = _deal(elements, band)
     order = np.argsort(segment, kind="stable")
-    hashed = mix(elements)[order]
-    numbers, first, sizes = np.unique(segment[order], return_index=True, return_counts=True)
-    return numbers, sizes, np.add.reduceat(hashed, first), np.repeat(np.arange(len(numbers)), sizes), hashed
+    hashed, segment = mix(elements)[order], segment[order]
+    first = np.flatnonzero(np.concatenate([[True], segment[1:] != segment[:-1]]))
+    sizes = np.diff(first, append=len(segment))
+    return segment[first], sizes, np.add.reduceat(hashed, first), np.repeat(np.arange(len(first)), sizes), hashed
+
+
+def _deal(elements: np.ndarray, band: int) -> np.ndarray:
+    """The segment of every element."""
+    n = int(np.ceil(SEGMENTS_PER_SIZE * _BANDS[band])) + 3
+    return (elements % np.uint64(n)).astype(np.uint16 if n < 1 << 16 else np.int64)
 
 
 def _name(sums: np.ndarray, numbers: np.ndarray, band: int, kind: int) -> np.ndarray:
@@ -72,25 +83,36 @@ def _name(sums: np.ndarray, numbers: np.ndarray, band: int, kind: int) -> np.nda
                + np.uint64(band * 4 + kind)).view(np.int64)
 
 
-def index_entries(elements: np.ndarray) -> Iterator[tuple[int, np.ndarray, int]]:
-    """Role, names of the subsets to index, and how many of them the set may skip."""
-    size = len(elements)
+def roles(size: int) -> list[tuple[int, int, int]]:
+    """Where a set of this size is indexed: role, band, and the most elements in which it differs from a partner there."""
     if size < SMALLEST:
-        return
+        return []
     band = int(np.searchsorted(_BANDS, size, side="right")) - 1
-    roles = [(HOME, band, (size + size * 5 // 4) // 9)]
+    found = [(HOME, band, (size + size * 5 // 4) // 9)]
     if band and -(-size * 4 // 5) < _BANDS[band]:
-        roles.append((GUEST, band - 1, int(size + _BANDS[band] - 1) // 9))
-    for role, band, most in roles:
+        found.append((GUEST, band - 1, int(size + _BANDS[band] - 1) // 9))
+    return found
+
+
+def spare_segments(elements: np.ndarray) -> dict[int, int]:
+    """By role, how many of its filled segments a set may skip."""
+    return {role: np.count_nonzero(np.bincount(_deal(elements, band))) - most - 1
+            for role, band, most in roles(len(elements))}
+
+
+def index_entries(elements: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Role, and names of the subsets to index."""
+    size = len(elements)
+    for role, band, most in roles(size):
         numbers, sizes, sums, owner, hashed = _segments(elements, band)
-        yield role, _name(sums, numbers, band, 0), len(numbers) - most - 1
+        yield role, _name(sums, numbers, band, 0)
         if len(numbers) <= most:
             shared = sizes[owner] > 1
             names = [_name(sums, numbers, band, 1),
                      _name(sums[owner[shared]] - hashed[shared], numbers[owner[shared]], band, 1)]
             if len(numbers) + (sizes > 1).sum() <= most:
                 names.append(_name(hashed, np.zeros(size), band, 2))
-            yield LOOSE, np.concatenate(names), -1
+            yield LOOSE, np.concatenate(names)
 
 
 def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -102,14 +124,15 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are compared by 64-bit hashes of their shingles.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    id_type = texts.schema["id"].dataType.simpleString()
-    sets = stored(texts.mapInPandas(_describe, f"id {id_type}, n_shingles long, key long, home int, guest int"), "sets")
+    id_type, lists = texts.schema["id"].dataType.simpleString(), ", ".join(f"{name} array<long>" for name in NAMES)
+    sets = stored(texts.mapInArrow(_describe, f"id {id_type}, n_shingles long, key long, home int, guest int, {lists}"),
+                  "sets")
     first = sets.where("key is not null").groupBy("key").agg(F.min("id").alias("first"))
 
-    cells = _cells(texts, sets)
+    cells = _cells(sets)
     wanted = cells.select("key").distinct().join(first, "key").withColumnRenamed("first", "id")
     members = stored(texts.join(wanted, "id").dropDuplicates(["key"])
-                     .mapInPandas(_elements, "key long, elements binary"), "elements")
+                     .mapInPandas(_elements, f"key long, elements binary, size long, {SKETCH}"), "elements")
     labels = _link(cells, members)
 
     groups = first.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
@@ -119,38 +142,38 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
 
 
-def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for text in batch["text"]:
-            elements = shingles(text)
-            spare = {role: free for role, _, free in index_entries(elements)}
-            rows.append((len(elements), set_key(elements) if len(elements) else None, spare.get(HOME), spare.get(GUEST)))
-        counts = pd.DataFrame(rows, columns=["n_shingles", "key", "home", "guest"], dtype=object)
-        yield pd.concat([batch[["id"]].reset_index(drop=True), counts], axis=1)
-
-
-def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index entries of the distinct sets of a task's documents."""
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size and key of every text's set, its spare segments, and its index
+    entries by role, the latter once for each set that a task meets."""
     seen = set()
     for batch in batches:
-        names, entries = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+        counts, entries = [], [[], [], []]
         for text in batch.column("text").to_pylist():
             elements = shingles(text)
-            key = set_key(elements)
+            key, spare = set_key(elements) if len(elements) else None, spare_segments(elements)
+            counts.append((len(elements), key, spare.get(HOME), spare.get(GUEST)))
+            names = {role: [] for role in (HOME, GUEST, LOOSE)}
             if key not in seen:
                 seen.add(key)
-                for role, found, _ in index_entries(elements):
-                    names.append(found)
-                    entries.append(np.full(len(found), key | role))
-        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(names)), pa.array(np.concatenate(entries))],
-                                         ["name", "entry"])
-
-
-def _cells(texts: DataFrame, sets: DataFrame) -> DataFrame:
+                for role, found in index_entries(elements):
+                    names[role].append(found)
+            for role, found in names.items():
+                entries[role].append(np.concatenate(found) if found else np.zeros(0, dtype=np.int64))
+        columns = [pa.array(column, kind) for column, kind in
+                   zip(zip(*counts, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)]
+        lists = [pa.ListArray.from_arrays(np.cumsum([0, *map(len, own)]).astype(np.int32), np.concatenate(own))
+                 for own in entries]
+        yield pa.RecordBatch.from_arrays([batch.column("id"), *columns, *lists],
+                                         ["id", "n_shingles", "key", "home", "guest", *NAMES])
+
+
+def _cells(sets: DataFrame) -> DataFrame:
     """Shared subsets of the sets that may have a partner: ``name``, ``key``, and
     ``probe``, whether the set looks for partners there."""
-    entries = texts.select("text").mapInArrow(_index, "name long, entry long")
+    by_role = F.explode(F.array(*[F.struct(F.lit(role).cast("long").alias("role"), F.col(name).alias("names"))
+                                  for role, name in enumerate(NAMES)])).alias("own")
+    entries = sets.select("key", by_role).select(F.explode("own.names").alias("name"),
+                                                 F.col("key").bitwiseOR(F.col("own.role")).alias("entry"))
     shared = stored(repeated_names(entries), "shared")
     spare = sets.where("home is not null").groupBy("key").agg(F.first("home").alias("home"),
                                                               F.first("guest").alias("guest"))
@@ -167,7 +190,15 @@ def _cells(texts: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"key": batch["key"], "elements": [shingles(t).tobytes() for t in batch["text"]]})
+        sets = [shingles(text) for text in batch["text"]]
+        columns = np.array([sketch(elements) for elements in sets]).reshape(-1, SKETCH_WORDS).T
+        yield pd.DataFrame({"key": batch["key"], "elements": [s.tobytes() for s in sets], "size": [len(s) for s in sets]}
+                           | {f"odd{k}": column for k, column in enumerate(columns)})
+
+
+def sketch(elements: np.ndarray) -> np.ndarray:
+    odd = np.bincount((elements >> np.uint64(40)).astype(np.int64) % (64 * SKETCH_WORDS), minlength=64 * SKETCH_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _link(cells: DataFrame, members: DataFrame) -> DataFrame:
@@ -181,7 +212,8 @@ def _link(cells: DataFrame, members: DataFrame) -> DataFrame:
         tested, linked = pairs.count(), links.count()
         labels = _merge(labels, links) if linked else labels
         worthwhile = linked > WORTHWHILE * tested
-    links = stored(_verified(_open_pairs(cells.join(labels, "key")), members), "links")
+    open_cells = cells.join(labels, "key").join(members.drop("elements"), "key")
+    links = stored(_verified(_open_pairs(open_cells), members), "links")
     return _merge(labels, links)
 
 
@@ -196,7 +228,8 @@ def _random_partners(cells: DataFrame, turn: int) -> DataFrame:
 
 
 def _open_pairs(cells: DataFrame) -> DataFrame:
-    """Every pair of sets that share a subset but not a label, once.
+    """Every pair of sets that share a subset but not a label, once, unless
+    their sketches alone show that they differ too much.
 
     Sets of the label that is most frequent at a subset are found from the
     other side, so a large joined group costs only as much as what is left.
@@ -205,9 +238,12 @@ def _open_pairs(cells: DataFrame) -> DataFrame:
                .groupBy("name").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count("*").alias("k"))
                .where("k > 1").drop("k"))
     mixed = cells.join(largest, "name")
-    seekers = mixed.where("probe and label != largest").select("name", F.col("key").alias("a"), F.col("label").alias("la"))
-    pairs = seekers.join(mixed.select("name", F.col("key").alias("b"), F.col("label").alias("lb")), "name")
-    return pairs.where("la != lb").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    a = mixed.where("probe and label != largest").alias("a")
+    b = mixed.alias("b")
+    apart = sum(F.bit_count(F.col(f"a.odd{k}").bitwiseXOR(F.col(f"b.odd{k}"))) for k in range(SKETCH_WORDS))
+    pairs = a.join(b, (F.col("a.name") == F.col("b.name")) & (F.col("a.label") != F.col("b.label"))
+                   & (9 * apart <= F.col("a.size") + F.col("b.size")))
+    return pairs.select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, members: DataFrame) -> DataFrame:

@@ -18,9 +18,13 @@ from larder.llm.mixing import cyclic_weights, mix_sources
 from larder.llm.near_dedup import link_components
 from larder.llm.piece_codec import decode_tokens, encode_documents
 from larder.llm.pieces import Pieces, load_pieces
+from larder.llm.pseudonyms import pseudonymize
+from larder.llm.repeated_text import mark_repeats, remove_repeats
 from larder.llm.scratch import stored
 from larder.llm.token_counts import count_tokens
 
+# Stands in for the secret that a real run takes from its own configuration.
+EXAMPLE_KEY = "example key"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -83,3 +87,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to, named by its smallest identifier."""
     return link_components(documents(spark, folder)).withColumnRenamed("id", "doc_id")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages of 200 bytes that occur elsewhere are removed."""
+    return remove_repeats(mark_repeats(documents(spark, folder))).select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def private_data(spark: SparkSession, folder: str, key: str = EXAMPLE_KEY) -> DataFrame:
+    """Every document with its card and phone numbers, dates and addresses under pseudonyms."""
+    return pseudonymize(documents(spark, folder), key, carry=["doc_id"]).select("doc.doc_id", "text", "n_replaced")
