@@ -63,7 +63,7 @@ class PieceEncoder:
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; none for null and empty texts."""
         split = [pre_tokens(text or "") for text in texts]
-        if new := list({w for words in split for w in words} - self.words.keys()):
+        if new := [w for w in {w for words in split for w in words} if w not in self.words]:
             self._learn(new)
         result = []
         for words in split:

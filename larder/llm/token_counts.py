@@ -65,8 +65,9 @@ class TokenTrie:
     def total(self, text: str | None) -> int:
         """Number of tokens of a text; 0 for null."""
         words = pre_tokens(text or "")
-        for word in set(words) - self.counts.keys():
-            self.count(word)
+        for word in set(words):
+            if word not in self.counts:
+                self.count(word)
         total = sum(map(self.counts.__getitem__, words))
         if len(self.forward) > MAX_NODES:
             self.clear()
