@@ -108,18 +108,30 @@ _ESCAPES = [("\\\\'", "'"), ('\\\\"', '"'), ("\\\\n", "\n"), ("\\\\t", "\t"), ("
             ("\\\\a", "\x07"), ("\\\\b", "\x08"), ("\\\\f", "\x0c"), ("\\\\v", "\x0b"), ("\\\\\n", "")]
 
 
+# Escapes that name a character by its number: hexadecimal or octal.
+_NUMBERED = r"\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|[0-7]{1,3})"
+
+
+def _numbered(code: Column) -> Column:
+    """The character of one numeric escape."""
+    number = F.when(code.rlike("^.[xuU]"), F.substr(code, F.lit(3))).otherwise(F.conv(F.substr(code, F.lit(2)), 8, 16))
+    return F.decode(F.unhex(F.lpad(number, 8, "0")), "UTF-32")
+
+
 def _unescape(body: Column) -> Column:
     """Resolve backslash escapes; elements without a backslash pass unchanged."""
     s = F.regexp_replace(body, r"\\\\", "\u0000")
     for pattern, value in _ESCAPES:
         s = F.regexp_replace(s, pattern, value.replace("\\", "\\\\").replace("$", "\\$"))
+    s = F.array_join(F.zip_with(F.split(s, _NUMBERED, -1), F.regexp_extract_all(s, F.lit(_NUMBERED), F.lit(0)),
+                                lambda text, code: F.concat(text, F.coalesce(_numbered(code), F.lit("")))), "")
     return F.when(body.contains("\\"), F.regexp_replace(s, "\u0000", "\\\\")).otherwise(body)
 
 
 def literal_elements(c: Column) -> Column:
     """Raw string elements of a flat list or tuple literal, else null.
 
-    Accepts Python syntax with either quote style, simple backslash escapes
+    Accepts Python syntax with either quote style, backslash escapes
     and a trailing comma; anything else (plain comma text, broken literals,
     a bare quoted string) gives null.
     """

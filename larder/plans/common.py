@@ -4,18 +4,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.session import checkpoint_dir, work_path
+from larder.session import work_path
 from larder.sources import tables as T
 
 log = logging.getLogger("larder")
 
-# Persisted intermediates spill to disk rather than being dropped and
-# recomputed under memory pressure.
-KEEP = StorageLevel.MEMORY_AND_DISK
-
 
 def recipes(spark: SparkSession, folder: str) -> DataFrame:
     return T.read_recipes(spark, folder)
@@ -38,22 +33,5 @@ def search_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def output_table(spark: SparkSession, job: str, table: str) -> str:
-    """Folder of a job's written table under the shared work folder."""
-    return work_path(spark, job) + "/" + table
-
-
-def cut(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder now and continue from the files.
-
-    Used for small intermediates that several later steps read (subqueries
-    included), so their upstream work runs once, and a lost executor never
-    forces it to be redone.
-    """
-    checkpoint_dir(df.sparkSession)
-    # Persisted first, so the checkpoint write reads the computed rows instead
-    # of running the whole plan a second time.
-    kept = df.persist(KEEP)
-    try:
-        return kept.checkpoint(eager=True)
-    finally:
-        kept.unpersist()
+    """A new folder for a table that a job writes, under the shared work folder."""
+    return work_path(spark, job, fresh=True) + "/" + table

@@ -19,37 +19,25 @@ from larder.operators import clustering as cl
 from larder.operators import cooccurrence as co
 from larder.operators import ingredients as ing
 from larder.operators.prepare import derive_item_count as _derive_item_count
-from larder.plans.common import cut, log, output_table, recipes, search_terms
-from larder.sources.snapshots import materialize, source_key, stored
-
-
-# Version of the stored vocabulary, top-item and matrix tables; change it
-# whenever the rules that derive them change, so older tables are not reused.
-TABLES_VERSION = "1"
+from larder.plans.common import log, output_table, recipes, search_terms
+from larder.sources.written import write_once, write_table
 
 
 class BasketAnalysis:
     """The ingredient chain over one recipe table, built lazily step by step.
 
     The vocabulary, the top items and the co-occurrence matrix are small
-    tables; when the recipe table comes from files they are stored under the
-    shared work folder, keyed by those files and the item count, so another
-    job over unchanged recipes reads them instead of parsing every list again.
+    tables that several steps read, so each is computed once per analysis.
     """
 
     def __init__(self, recipe_table: DataFrame, n_items: int = ing.DEFAULT_ITEMS):
         self.recipes = recipe_table
         self.n_items = n_items
 
-    def _stored(self, name: str, build) -> DataFrame:
-        spark = self.recipes.sparkSession
-        key = source_key(self.recipes, f"{name}/{self.n_items}/{TABLES_VERSION}")
-        return stored(build, output_table(spark, "ingredient_tables", name), key, spark)
-
     @cached_property
     def raw(self) -> DataFrame:
-        """Raw entry counts, checkpointed: one row per distinct raw text."""
-        return cut(ing.raw_frequency(self.recipes))
+        """Raw entry counts, written once: one row per distinct raw text."""
+        return write_once(ing.raw_frequency(self.recipes))
 
     @cached_property
     def baskets(self) -> DataFrame:
@@ -67,11 +55,11 @@ class BasketAnalysis:
     @cached_property
     def vocabulary(self) -> DataFrame:
         """At most the pool size, and read by every later step: written once."""
-        return self._stored("vocabulary", lambda: cut(ing.vocabulary(self.pool)))
+        return write_once(ing.vocabulary(self.pool))
 
     @cached_property
     def top(self) -> DataFrame:
-        return self._stored("top_items", lambda: cut(ing.top_items(self.vocabulary, self.n_items)))
+        return write_once(ing.top_items(self.vocabulary, self.n_items))
 
     @cached_property
     def canonical(self) -> DataFrame:
@@ -84,7 +72,7 @@ class BasketAnalysis:
     @cached_property
     def matrix(self) -> DataFrame:
         """One row per top item: written once."""
-        return self._stored("matrix", lambda: cut(co.cooccurrence_matrix(self.distinct_items, self.top)))
+        return write_once(co.cooccurrence_matrix(self.distinct_items, self.top))
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -161,6 +149,30 @@ def pair_strength(spark: SparkSession, folder: str) -> DataFrame:
     return co.pair_strength(analysis(spark, folder).pairs)
 
 
+def requested_pair_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """Strength figures for every pair that an analyst asked for, pairs that never co-occur included.
+
+    Requests that name one item twice, none, or an item outside the top items
+    can't be answered; they are written to a table of their own.
+    """
+    a = analysis(spark, folder)
+    requests = spark.read.schema("request_id bigint, item_a string, item_b string").parquet(
+        f"{folder}/pair_requests.parquet")
+    known = F.broadcast(a.top.select("item"))  # as many rows as there are top items
+    for side in ("item_a", "item_b"):
+        requests = requests.join(known.select(F.col("item").alias(side), F.lit(True).alias(f"{side}_known")), side, "left")
+    answerable = F.coalesce(F.col("item_a_known") & F.col("item_b_known") & (F.col("item_a") != F.col("item_b")),
+                            F.lit(False))
+    rejected = output_table(spark, "requested_pair_strength", "unanswerable")
+    write_table(requests.where(~answerable).select("request_id", "item_a", "item_b"), rejected)
+    log.info("requested_pair_strength: requests without an answer written to %s", rejected)
+    requests = requests.where(answerable).select("request_id", "item_a", "item_b")
+    figures = co.requested_pair_strength(a.pairs, requests).withColumnsRenamed({"item_a": "low", "item_b": "high"})
+    return (requests.join(figures, (F.least("item_a", "item_b") == F.col("low"))
+                          & (F.greatest("item_a", "item_b") == F.col("high")))
+            .select("request_id", "item_a", "item_b", "n", "pct_of_max", "ratio_to_mean", "tier"))
+
+
 def processing_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One row summarising the whole ingredient chain."""
     a = analysis(spark, folder)
@@ -192,10 +204,9 @@ def ingredient_cooccurrence(spark: SparkSession, folder: str, n_items: int = ing
     """
     a = analysis(spark, folder, n_items)
     job = "ingredient_cooccurrence"
-    src = [a.recipes]
-    a.vocabulary = materialize(a.vocabulary, output_table(spark, job, "vocabulary"), src)
-    a.top = materialize(a.top, output_table(spark, job, "top_items"), src)
-    return materialize(a.pairs, output_table(spark, job, "pairs"), src)
+    a.vocabulary = write_table(a.vocabulary, output_table(spark, job, "vocabulary"))
+    a.top = write_table(a.top, output_table(spark, job, "top_items"))
+    return write_table(a.pairs, output_table(spark, job, "pairs"))
 
 
 def cluster_items(spark: SparkSession, folder: str, k: int = cl.DEFAULT_CLUSTERS) -> DataFrame:
@@ -222,9 +233,9 @@ def ingredient_cluster_map(spark: SparkSession, folder: str, n_items: int = ing.
     job = "ingredient_cluster_map"
     labels = cl.cluster_items(a.matrix, k)
     mapped = cl.project_items_2d(a.matrix, labels).select("item_index", "item", "cluster", "x", "y")
-    result = materialize(mapped, output_table(spark, job, "item_map"), [a.recipes])
-    log.info("ingredient_cluster_map: wrote %s", output_table(spark, job, "item_map"))
-    return result
+    table = output_table(spark, job, "item_map")
+    log.info("ingredient_cluster_map: writes %s", table)
+    return write_table(mapped, table)
 
 
 def term_diversity(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ the outlier statistics, the filter and the aggregate all give the same
 result as on the joined review rows, while the join and every shuffle carry
 a few rows per recipe, and the most reviewed recipe costs one row per task
 instead of a tenth of the table. Jobs that must return review rows use the
-row-level join, whose heavy keys are split off and broadcast.
+row-level join, whose heavy keys are salted.
 """
 
 from __future__ import annotations
@@ -19,32 +19,22 @@ from larder.operators import categories as cat
 from larder.operators import popularity as pop
 from larder.operators import prepare as prep
 from larder.operators.temporal import complete_events
-from larder.plans.common import cut, interactions, log, output_table, recipes
-from larder.sources.snapshots import fingerprint, materialize, read_snapshot, source_key, stored, write_snapshot
+from larder.plans.common import interactions, log, output_table, recipes
+from larder.sources.written import write_once, write_table
 
 IQR_K = 1.5
 DASHBOARD_IQR_K = 10.0
 ZSCORE_K = 3.0
 
 
-# Version of the stored review-group table; change it whenever the rules
-# that derive it change, so older tables are not reused.
-GROUPS_VERSION = "1"
-
-
 def joined_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Review groups ``(recipe_id, rating, n)`` joined to recipe features.
 
     The outlier statistics, the filter, the aggregate, the segment
     thresholds and the heavy-key test all read it, and it holds a few rows
-    per recipe whatever the number of reviews. It is written once under the
-    work folder, keyed by the two source tables' plans and files, and every
-    later popularity job over unchanged tables reads it back.
+    per recipe whatever the number of reviews. Each job computes it once.
     """
-    reviews, catalogue = interactions(spark, folder), recipes(spark, folder)
-    key = source_key([reviews, catalogue], f"joined_groups/{GROUPS_VERSION}")
-    return stored(lambda: cut(prep.joined_groups(reviews, catalogue)),
-                  output_table(spark, "popularity_tables", "joined_groups"), key, spark)
+    return write_once(prep.joined_groups(interactions(spark, folder), recipes(spark, folder)))
 
 
 def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,21 +76,21 @@ def outlier_report(spark: SparkSession, folder: str, k: float = IQR_K) -> DataFr
 def prepare_interactions(spark: SparkSession, folder: str, k: float = IQR_K) -> DataFrame:
     """The enriched, outlier-filtered review fact, written as a table.
 
-    The table and a one-row filter report are written as snapshots under the
-    work folder (a rerun on the same inputs reuses them; changed inputs
-    replace them). Returns the rows read back from the written table.
+    The table and a one-row filter report are written under the work folder.
+    Returns the rows read back from the written table.
     """
     rule = prep.OutlierRule("iqr", k)
     groups = joined_groups(spark, folder)
     kept = prep.filter_outliers(_enriched(spark, folder, groups), groups, rule)
-    table = output_table(spark, "prepare_interactions", "enriched")
-    sources = [interactions(spark, folder), recipes(spark, folder)]
-    result = materialize(kept, table, sources)
-    report = prep.outlier_report(groups, rule)
-    written = write_snapshot(report, output_table(spark, "prepare_interactions", "filter_report"),
-                             fingerprint(report, sources))
-    log.info("prepare_interactions: filter report written to %s", written)
-    return result
+    _write_filter_report(spark, "prepare_interactions", groups, rule)
+    return write_table(kept, output_table(spark, "prepare_interactions", "enriched"))
+
+
+def _write_filter_report(spark: SparkSession, job: str, groups: DataFrame, rule: prep.OutlierRule) -> None:
+    """Write the rows before and after the outlier filter as a one-row table."""
+    table = output_table(spark, job, "filter_report")
+    write_table(prep.outlier_report(groups, rule), table)
+    log.info("%s: filter report written to %s", job, table)
 
 
 PREVIEW_ORDER = ["recipe_id", "user_id", "date", "rating", "review"]
@@ -135,14 +125,13 @@ def recipe_aggregate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def materialize_recipe_aggregate(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Write the unfiltered aggregate once and serve reads from the written table.
+    """Write the unfiltered aggregate as the table at ``path`` and read it back.
 
-    ``path`` defaults to a folder under the shared work folder. A rerun with
-    unchanged inputs reads the existing snapshot; changed inputs are
-    recomputed into a new one.
+    ``path`` defaults to a new folder under the shared work folder. A rerun
+    computes the rows again and replaces them.
     """
     path = path or output_table(spark, "materialize_recipe_aggregate", "recipe_aggregate")
-    return materialize(unfiltered_aggregate(spark, folder), path, [interactions(spark, folder), recipes(spark, folder)])
+    return write_table(unfiltered_aggregate(spark, folder), path)
 
 
 def popularity_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,26 +148,19 @@ def approx_segment_thresholds(spark: SparkSession, folder: str) -> DataFrame:
 def viral_recipes_after_outliers(spark: SparkSession, folder: str, k: float = IQR_K) -> DataFrame:
     """Per recipe popularity and segment after the quartile outlier filter.
 
-    Logs the rows before and after the filter (an aggregate over the review
-    groups, a few rows per recipe).
+    The rows before and after the filter are written as a report table.
     """
     groups = joined_groups(spark, folder)
     rule = prep.OutlierRule("iqr", k)
-    if log.isEnabledFor(20):
-        log.info("outlier filter: %s", prep.outlier_report(groups, rule).first().asDict())
+    _write_filter_report(spark, "viral_recipes_after_outliers", groups, rule)
     return pop.popularity_segments(pop.recipe_aggregate(prep.filter_outlier_groups(groups, rule)))
 
 
 def segmented(spark: SparkSession, folder: str, k: float = IQR_K) -> DataFrame:
     """The filtered, segmented per-recipe table, for jobs that read it several
-    times (statistics, leaderboards, the report). Written once per source
-    tables and ``k``, like :func:`joined_groups`."""
-    def build():
-        kept = prep.filter_outlier_groups(joined_groups(spark, folder), prep.OutlierRule("iqr", k))
-        return cut(pop.popularity_segments(pop.recipe_aggregate(kept)))
-
-    key = source_key([interactions(spark, folder), recipes(spark, folder)], f"segmented/{k!r}/{GROUPS_VERSION}")
-    return stored(build, output_table(spark, "popularity_tables", "segmented"), key, spark)
+    times (statistics, leaderboards, the report)."""
+    kept = prep.filter_outlier_groups(joined_groups(spark, folder), prep.OutlierRule("iqr", k))
+    return write_once(pop.popularity_segments(pop.recipe_aggregate(kept)))
 
 
 def segment_thresholds(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,8 +180,8 @@ def segment_box_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_viral(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
-    """The ``n`` most reviewed Viral recipes with names (checkpointed: at most ``n`` rows)."""
-    return cut(pop.top_viral(segmented(spark, folder), recipes(spark, folder), n))
+    """The ``n`` most reviewed Viral recipes with names."""
+    return write_once(pop.top_viral(segmented(spark, folder), recipes(spark, folder), n))
 
 
 def leaderboard_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,15 +269,9 @@ def popularity_report(spark: SparkSession, folder: str, k: float = IQR_K) -> Dat
 def recipe_popularity_report(spark: SparkSession, folder: str) -> DataFrame:
     """The popularity report, written as a table and read back."""
     table = output_table(spark, "recipe_popularity_report", "report")
-    return materialize(popularity_report(spark, folder), table, [interactions(spark, folder), recipes(spark, folder)])
+    return write_table(popularity_report(spark, folder), table)
 
 
 def category_insights(spark: SparkSession, folder: str) -> DataFrame:
     """Recipes and mean rating per label of every category and segment column."""
     return cat.category_insights(popularity_report(spark, folder))
-
-
-def read_popularity_report(spark: SparkSession, path: str) -> DataFrame:
-    """The last committed popularity report at ``path``."""
-    return read_snapshot(spark, path)
-

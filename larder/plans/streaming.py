@@ -16,48 +16,45 @@ from larder.plans.common import log
 from larder.session import work_path
 from larder.streaming import reviews as rv
 
-# The review table's files inside a folder of tables.
-REVIEW_FILES = "interactions.parquet"
+# The review table in a folder of tables: one file, or a folder of part files.
+# It is named as a pattern, because a stream takes a single file only that way.
+REVIEWS = "{interactions.parquet}"
 
 
-def _run(starter, spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None,
-         file_pattern: str | None = None) -> str:
+def _run(starter, spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> str:
     query = starter(spark, source, work + "/output", work + "/checkpoint", available_now=True,
-                    max_files_per_trigger=max_files_per_trigger, file_pattern=file_pattern)
+                    max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return work + "/output"
 
 
-def run_recipe_counts(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None,
-                         file_pattern: str | None = None) -> DataFrame:
-    return rv.read_recipe_counts(spark, _run(rv.start_recipe_counts, spark, source, work, max_files_per_trigger, file_pattern))
+def run_recipe_counts(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return rv.read_recipe_counts(spark, _run(rv.start_recipe_counts, spark, source, work, max_files_per_trigger))
 
 
-def run_daily_reviews(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None,
-                      file_pattern: str | None = None) -> DataFrame:
-    out = _run(rv.start_daily_reviews, spark, source, work, max_files_per_trigger, file_pattern)
+def run_daily_reviews(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    out = _run(rv.start_daily_reviews, spark, source, work, max_files_per_trigger)
     if log.isEnabledFor(20):
         log.info("streaming_daily_reviews: %s", rv.read_invalid_date_count(spark, out).first().asDict())
     return rv.read_daily_reviews(spark, out)
 
 
-def run_unique_reviews(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None,
-                          file_pattern: str | None = None) -> DataFrame:
-    return rv.read_unique_reviews(spark, _run(rv.start_unique_reviews, spark, source, work, max_files_per_trigger, file_pattern))
+def run_unique_reviews(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return rv.read_unique_reviews(spark, _run(rv.start_unique_reviews, spark, source, work, max_files_per_trigger))
 
 
 def streaming_recipe_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running review count and mean rating per recipe, from the review stream."""
-    return run_recipe_counts(spark, folder, work_path(spark, "streaming_recipe_counts", fresh=True), file_pattern=REVIEW_FILES)
+    return run_recipe_counts(spark, folder + "/" + REVIEWS, work_path(spark, "streaming_recipe_counts", fresh=True))
 
 
 def streaming_daily_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews and mean rating per valid calendar day, from the review stream."""
-    return run_daily_reviews(spark, folder, work_path(spark, "streaming_daily_reviews", fresh=True), file_pattern=REVIEW_FILES)
+    return run_daily_reviews(spark, folder + "/" + REVIEWS, work_path(spark, "streaming_daily_reviews", fresh=True))
 
 
 def streaming_unique_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct review once, from the review stream."""
-    return run_unique_reviews(spark, folder, work_path(spark, "streaming_unique_reviews", fresh=True), file_pattern=REVIEW_FILES)
+    return run_unique_reviews(spark, folder + "/" + REVIEWS, work_path(spark, "streaming_unique_reviews", fresh=True))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import uploads as up
 from larder.plans.common import log, output_table, recipe_upload, recipes
-from larder.sources.snapshots import fingerprint, materialize, write_snapshot
+from larder.sources.written import write_table
 
 
 def clean_recipe_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,21 +19,21 @@ def upload_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid upload rows with the first failing check, written to a quarantine table."""
     uploads = recipe_upload(spark, folder)
     rejects = up.upload_rejects(up.validated_uploads(uploads))
-    return materialize(rejects, output_table(spark, "upload_rejects", "quarantine"), [uploads])
+    return write_table(rejects, output_table(spark, "upload_rejects", "quarantine"))
 
 
 def upsert_recipe_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The recipe catalogue merged with the latest valid upload per recipe, written as a table.
 
-    Idempotent: the same inputs give the same snapshot, which a rerun reuses.
+    Idempotent: the same inputs give the same table.
     How many recipes were updated, inserted and left unchanged is written as
     a small report table beside it (counted from the written table).
     """
     uploads, catalogue = recipe_upload(spark, folder), recipes(spark, folder)
     merged = up.upsert_recipes(catalogue, up.clean_uploads(up.validated_uploads(uploads)))
-    result = materialize(merged, output_table(spark, "upsert_recipe_uploads", "recipes"), [uploads, catalogue])
+    result = write_table(merged, output_table(spark, "upsert_recipe_uploads", "recipes"))
     report = result.groupBy("source").agg(F.count(F.lit(1)).alias("recipes"))
-    written = write_snapshot(report, output_table(spark, "upsert_recipe_uploads", "report"),
-                             fingerprint(report, [uploads, catalogue]))
-    log.info("upsert_recipe_uploads: counts by source written to %s", written)
+    table = output_table(spark, "upsert_recipe_uploads", "report")
+    write_table(report, table)
+    log.info("upsert_recipe_uploads: counts by source written to %s", table)
     return result

@@ -3,7 +3,7 @@
 Fields may hold commas, doubled quotes and line breaks inside quotes, so the
 reader runs in ``multiLine`` mode. Such a file cannot be split between tasks:
 read a large export once and keep it as Parquet (see
-:mod:`larder.sources.snapshots`). Missing-value tokens are applied after the
+:mod:`larder.sources.written`). Missing-value tokens are applied after the
 read, because Spark's reader takes only one ``nullValue``.
 """
 

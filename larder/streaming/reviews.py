@@ -35,18 +35,11 @@ from larder.sources.tables import INTERACTIONS_SCHEMA
 MARKER = "_BATCH_COMMITTED"
 
 
-def review_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
-                  file_pattern: str | None = None) -> DataFrame:
-    """The review files in folder ``source`` as a stream, with the fixed review schema.
-
-    ``file_pattern`` (a glob on file names) picks the review files when the
-    folder holds other files too.
-    """
+def review_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The review file or files at ``source`` as a stream, with the fixed review schema."""
     reader = spark.readStream.schema(INTERACTIONS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     return reader.parquet(source)
 
 
@@ -115,9 +108,8 @@ def recipe_counts_updates(reviews: DataFrame) -> DataFrame:
 
 
 def start_recipe_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
-                        available_now: bool = True, max_files_per_trigger: int | None = None,
-                        file_pattern: str | None = None) -> StreamingQuery:
-    stream = review_stream(spark, source, max_files_per_trigger, file_pattern)
+                        available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    stream = review_stream(spark, source, max_files_per_trigger)
     return _start(recipe_counts_updates(stream), output, checkpoint, "update", available_now)
 
 
@@ -145,9 +137,8 @@ def daily_updates(reviews: DataFrame) -> DataFrame:
 
 
 def start_daily_reviews(spark: SparkSession, source: str, output: str, checkpoint: str,
-                        available_now: bool = True, max_files_per_trigger: int | None = None,
-                        file_pattern: str | None = None) -> StreamingQuery:
-    stream = review_stream(spark, source, max_files_per_trigger, file_pattern)
+                        available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    stream = review_stream(spark, source, max_files_per_trigger)
     return _start(daily_updates(stream), output, checkpoint, "update", available_now)
 
 
@@ -190,9 +181,8 @@ def unique_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def start_unique_reviews(spark: SparkSession, source: str, output: str, checkpoint: str,
-                         available_now: bool = True, max_files_per_trigger: int | None = None,
-                        file_pattern: str | None = None) -> StreamingQuery:
-    stream = review_stream(spark, source, max_files_per_trigger, file_pattern)
+                         available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    stream = review_stream(spark, source, max_files_per_trigger)
     return _start(unique_reviews(stream), output, checkpoint, "append", available_now)
 
 

@@ -1,4 +1,4 @@
-"""Readers and written tables: suffixes, reloads, quoted CSV and snapshots."""
+"""Readers and written tables: suffixes, reloads, and quoted CSV."""
 
 from __future__ import annotations
 
@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from larder.sources.csv_io import read_quoted_csv, write_quoted_csv
-from larder.sources.snapshots import find_snapshot, materialize
 from larder.sources.tables import RECIPE_UPLOAD_SCHEMA, read_table
+from larder.sources.written import write_table
 from tests.conftest import rows
 
 
@@ -54,22 +54,24 @@ def test_quoted_csv_round_trip(spark, scratch_dir):
     assert empty.count() == 0 and empty.columns == RECIPE_UPLOAD_SCHEMA.fieldNames()
 
 
-def test_materialize_reuses_and_recomputes(spark, scratch_dir):
-    src = os.path.join(scratch_dir, "src.parquet")
-    spark.range(5).write.parquet(src)
-    table = os.path.join(scratch_dir, "table")
-    query = lambda: spark.read.parquet(src).groupBy((F.col("id") % 2).alias("k")).count()
-    first = materialize(query(), table)
-    folder = find_snapshot(spark, table)
-    second = materialize(query(), table)
-    assert find_snapshot(spark, table) == folder
-    assert rows(first.collect()) == rows(second.collect()) == [(0, 3), (1, 2)]
-    spark.range(5, 8).write.mode("append").parquet(src)
-    third = materialize(query(), table)
-    assert find_snapshot(spark, table) != folder
-    assert rows(third.collect()) == [(0, 4), (1, 4)]
+def test_written_table_follows_its_input(spark, scratch_dir):
+    source, table = os.path.join(scratch_dir, "new reviews", "src.parquet"), os.path.join(scratch_dir, "table")
+    spark.range(5).write.parquet(source)
+    query = lambda: spark.read.parquet(source).groupBy((F.col("id") % 2).alias("k")).count()
+    assert rows(write_table(query(), table).collect()) == [(0, 3), (1, 2)]
+    spark.range(5, 8).write.mode("append").parquet(source)
+    assert rows(write_table(query(), table).collect()) == [(0, 4), (1, 4)]
+    assert spark.read.parquet(table).count() == 2
     with pytest.raises(ValueError):
-        materialize(query(), "")
+        write_table(query(), "")
+
+
+def test_a_table_of_another_run_is_never_replaced(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "table")
+    spark.range(3).write.parquet(table)
+    with pytest.raises(Exception, match="already exists|PATH_ALREADY_EXISTS"):
+        write_table(spark.range(5), table)
+    assert spark.read.parquet(table).count() == 3
 
 
 def test_missing_tokens_never_turn_numbers_into_text(spark, scratch_dir):
@@ -87,16 +89,3 @@ def test_written_tables_outlive_the_session_folder(spark):
     first = work_path(spark, "some_job")
     assert first == work_path(spark, "some_job")
     assert first.startswith(spark.sparkContext.getConf().get("spark.checkpoint.dir").rstrip("/"))
-
-
-def test_source_key_follows_the_files(spark, scratch_dir):
-    from larder.sources.snapshots import source_key
-    path = os.path.join(scratch_dir, "recipes.parquet")
-    spark.range(3).write.parquet(path)
-    first = source_key(spark.read.parquet(path), "t")
-    assert first == source_key(spark.read.parquet(path), "t")
-    assert first != source_key(spark.read.parquet(path), "other")
-    assert first != source_key(spark.read.parquet(path).filter("id > 0"), "t")
-    spark.range(2).write.mode("append").parquet(path)
-    assert first != source_key(spark.read.parquet(path), "t")
-    assert source_key(spark.createDataFrame([(1,)], "id int"), "t") is None

@@ -56,3 +56,12 @@ def test_daily_reviews_resume(spark, scratch_dir):
 def test_unique_reviews_resume(spark, scratch_dir):
     reviews, resumed, again = _run_twice(spark, scratch_dir, st.run_unique_reviews)
     assert rows(resumed.collect()) == rows(reviews.distinct().collect()) == rows(again.collect())
+
+
+def test_one_file_and_a_folder_of_part_files_give_the_same(spark, scratch_dir):
+    odd = str(data_dir() / "odd")
+    spark.read.schema(INTERACTIONS_SCHEMA).parquet(odd + "/interactions.parquet").repartition(3).write.parquet(
+        os.path.join(scratch_dir, "interactions.parquet"))
+    for job in (st.streaming_recipe_counts, st.streaming_daily_reviews, st.streaming_unique_reviews):
+        whole = rows(job(spark, odd).collect())
+        assert whole and whole == rows(job(spark, scratch_dir).collect())

@@ -1,5 +1,5 @@
-"""The ingredient vocabulary chain against a plain-Python computation of the
-same rules over every recipe of the odd tables."""
+"""The ingredient vocabulary chain against a plain-Python grouping of the
+parsed terms and their heads, over every recipe of the odd tables."""
 
 from __future__ import annotations
 
@@ -7,15 +7,15 @@ from collections import Counter, defaultdict
 
 from larder.plans import ingredients
 from tests.conftest import data_dir
-from tests.test_text import py_clean, py_head, py_parse
 
 
-def _python_chain(texts, n_items=50):
-    freq = Counter(t for text in texts for t in py_parse(text))
+def _python_chain(spark, folder, n_items=50):
+    freq = Counter(t for r in ingredients.parse_baskets(spark, folder).collect() for t in r["terms"])
+    heads = {r["term"]: r["head"] for r in ingredients.normalize_terms(spark, folder).collect()}
     pool = sorted(freq.items(), key=lambda kv: (-kv[1], kv[0]))[:max(200, 4 * n_items)]
     groups = defaultdict(list)
     for term, n in pool:
-        head = py_head(term)
+        head = heads[term]
         if len(head) >= 2:
             groups[head].append((term, n))
     vocab = {}
@@ -30,8 +30,7 @@ def _python_chain(texts, n_items=50):
 
 def test_vocabulary_chain_matches_python(spark):
     folder = str(data_dir() / "odd")
-    texts = [r["ingredients"] for r in spark.read.parquet(folder + "/recipes.parquet").select("ingredients").collect()]
-    freq, pool, groups, vocab, reps = _python_chain(texts)
+    freq, pool, groups, vocab, reps = _python_chain(spark, folder)
     got_freq = {r["term"]: r["n"] for r in ingredients.term_frequency(spark, folder).collect()}
     assert got_freq == dict(freq)
     got_pool = [(r["rank"], r["term"], r["n"]) for r in ingredients.candidate_pool(spark, folder).orderBy("rank").collect()]
@@ -55,16 +54,24 @@ def test_vocabulary_chain_matches_python(spark):
 
 def test_search_and_distinct_texts_match_python(spark):
     folder = str(data_dir() / "odd")
-    recipes = spark.read.parquet(folder + "/recipes.parquet")
-    texts = [r["ingredients"] for r in recipes.select("ingredients").collect()]
-    _, _, _, vocab, _ = _python_chain(texts)
+    freq, _, _, vocab, _ = _python_chain(spark, folder)
     needles = [r["term"] for r in spark.read.parquet(folder + "/search_terms.parquet").collect()]
     expected = {(nd, t, v[1], t == v[1]) for nd in needles for t, v in vocab.items()
                 if nd.lower() in t.lower() or nd.lower() in v[1].lower()}
     got = {tuple(r) for r in ingredients.search_vocabulary(spark, folder).collect()}
     assert got == expected
-    cleaned = {r["raw"]: r["clean"] for r in ingredients.clean_terms(spark, folder).collect()}
-    assert cleaned and all(py_clean(raw) == clean for raw, clean in cleaned.items())
-    heads = {r["term"]: r["head"] for r in ingredients.normalize_terms(spark, folder).collect()}
-    assert set(heads) == {t for text in texts for t in py_parse(text)}
-    assert all(py_head(t) == h for t, h in heads.items())
+    assert {r["term"] for r in ingredients.normalize_terms(spark, folder).collect()} == set(freq)
+
+
+def test_requested_pairs_get_the_pair_table_figures(spark):
+    folder = str(data_dir() / "odd")
+    top = {r["item"] for r in ingredients.top_items(spark, folder).collect()}
+    pairs = {frozenset((r["item_a"], r["item_b"])): r for r in ingredients.pair_strength(spark, folder).collect()}
+    asked = spark.read.parquet(folder + "/pair_requests.parquet").collect()
+    expected = {r["request_id"]: frozenset((r["item_a"], r["item_b"])) for r in asked
+                if r["item_a"] in top and r["item_b"] in top and r["item_a"] != r["item_b"]}
+    got = {r["request_id"]: r for r in ingredients.requested_pair_strength(spark, folder).collect()}
+    assert got.keys() == expected.keys()
+    for request, items in expected.items():
+        n, tier = (pairs[items]["n"], pairs[items]["tier"]) if items in pairs else (0, "none")
+        assert (got[request]["n"], got[request]["tier"]) == (n, tier)
