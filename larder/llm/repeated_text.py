@@ -12,7 +12,9 @@ bucket's suffixes begin with, so all tasks give equal names. And the first sort
 takes only anchors: of all starts in a stretch, the one whose first ``GRAM``
 bytes have the smallest name. Equal stretches have equal anchors, so a stretch
 whose anchor's bucket holds nothing else occurs once, and most of the text is
-settled by one entry per fifty bytes or more.
+settled by one entry per fifty bytes. Where all stretches of an anchor are also
+equal to another anchor's, as inside a copied passage, they are settled at once;
+only the others are looked up one by one.
 """
 
 from __future__ import annotations
@@ -29,11 +31,11 @@ from larder.llm.repeats import repeated_names
 from larder.llm.scratch import stored
 
 LENGTH = 200
-GRAM = 50
+GRAM = 100
 
 
 def bucket_names(text: bytes) -> list[np.ndarray]:
-    """Names of the buckets of all suffixes, for the depths 50, 100 and 200."""
+    """Names of the buckets of all suffixes, for the depths 100 and 200."""
     data = np.frombuffer(text, dtype=np.uint8)
     start = np.arange(len(data) - GRAM + 1)
     names, depth = [stretches(prefix_sums(data), start, start + GRAM)], GRAM
@@ -72,17 +74,26 @@ def mark_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     texts = texts.withColumn("key", F.xxhash64("text"))
     copied = texts.where(F.octet_length("text") >= LENGTH).groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
 
-    entries = texts.select("key", "text").mapInArrow(_anchor_entries, "name long, key long, at long")
-    open_anchors = stored(repeated_names(entries), "anchors").groupBy("key").agg(F.collect_set("at").alias("anchors"))
-    suspects = texts.dropDuplicates(["key"]).select("key", "text").join(open_anchors, "key")
+    entries = texts.select("key", "text").mapInArrow(_anchor_entries, "name long, run long, key long, at long")
+    anchored = stored(repeated_names(entries), "anchors")
+    runs = anchored.groupBy("name", "run").agg(F.count("*").alias("n"), F.min(F.struct("key", "at")).alias("leader"))
+    mixed = runs.groupBy("name").agg(F.count("*").alias("k")).where("k > 1").select("name", F.lit(True).alias("mixed"))
+    anchored = stored(anchored.join(runs.join(mixed, "name", "left"), ["name", "run"]).select(
+        "key", F.shiftright("at", 16).alias("first"), F.col("at").bitwiseAND((1 << 16) - 1).alias("span"),
+        (F.col("n") > 1).alias("settled"),
+        (F.col("mixed") & ((F.col("n") == 1) | (F.col("leader") == F.struct("key", "at")))).alias("open")), "runs")
+
+    suspects = texts.select("key", "text").join(
+        anchored.where("open").groupBy("key").agg(F.collect_set("first").alias("anchors")), "key")
     stretch = suspects.mapInArrow(_stretch_entries, "name long, key long, at long")
-    # ``at`` holds the stretch's anchor above its start; all repeats at one anchor cover one range.
+    # ``at`` holds the anchor's first stretch above the start; all repeats at one anchor cover one range.
     ranges = (stored(repeated_names(stretch), "stretches")
               .groupBy("key", F.shiftright("at", 32).alias("anchor"))
               .agg(F.min("at").alias("low"), F.max("at").alias("high")))
     low, high = (F.col(c).bitwiseAND((1 << 32) - 1) for c in ("low", "high"))
-    ranges = ranges.groupBy("key").agg(F.collect_list(F.struct(low.alias("start"), (high + LENGTH).alias("end")))
-                                       .alias("ranges"))
+    ranges = ranges.select("key", low.alias("start"), (high + LENGTH).alias("end")).union(
+        anchored.where("settled").select("key", "first", F.col("first") + F.col("span") + LENGTH))
+    ranges = ranges.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
     whole = F.when(F.col("n").isNotNull(), F.array(F.struct(
         F.lit(0).cast("long").alias("start"), F.octet_length("text").cast("long").alias("end"))))
     return texts.join(copied, "key", "left").join(ranges, "key", "left").select(
@@ -97,28 +108,36 @@ def _anchor_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             text = text.encode()
             if len(text) >= LENGTH and key not in seen:
                 seen.add(key)
-                names = bucket_names(text)[0]
-                at, _, _ = anchors(names)
-                found.append((names[at].view(np.int64), np.full(len(at), key), at))
-        yield _entries(found)
+                grams, whole = bucket_names(text)
+                at, first, last = anchors(grams)
+                # The first and the last stretch overlap, so together they name all that lies between.
+                run = mix(whole[first] * np.uint64(0xC2B2AE3D27D4EB4F) + whole[last]) + (last - first).astype(np.uint64)
+                found.append((grams[at].view(np.int64), run.view(np.int64), np.full(len(at), key),
+                              (first << 16) | (last - first)))
+        yield _entries(found, ["name", "run", "key", "at"])
 
 
 def _stretch_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All stretches whose anchor is not alone in its bucket."""
+    """All stretches of the wanted anchors. Copies of a text come together and count once."""
+    done = None
     for batch in batches:
         for key, text, wanted in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            if key == done:
+                continue
+            done = key
             names = bucket_names(text.encode())
-            at, first, last = anchors(names[0])
-            shared = np.isin(at, wanted)
+            _, first, last = anchors(names[0])
+            shared = np.isin(first, wanted)
             counts = (last - first + 1)[shared]
             start = np.repeat(first[shared] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
             yield _entries([(names[-1][start].view(np.int64), np.full(len(start), key),
-                             (np.repeat(at[shared], counts) << 32) | start)])
+                             (np.repeat(first[shared], counts) << 32) | start)], ["name", "key", "at"])
 
 
-def _entries(found: list[tuple]) -> pa.RecordBatch:
-    columns = [np.concatenate(column).astype(np.int64) for column in zip(*found, strict=True)] or [np.zeros(0, np.int64)] * 3
-    return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["name", "key", "at"])
+def _entries(found: list[tuple], names: list[str]) -> pa.RecordBatch:
+    columns = [np.concatenate(column).astype(np.int64) for column in zip(*found, strict=True)]
+    return pa.RecordBatch.from_arrays([pa.array(column) for column in columns or [np.zeros(0, np.int64)] * len(names)],
+                                      names)
 
 
 def remove_repeats(marked: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from larder.llm.pieces import Pieces, pre_tokens
 
 # A task starts a new trie when its own has this many nodes, to bound its memory.
-MAX_NODES = 2_000_000
+MAX_NODES = 1_000_000
 # Forward scores hold the sum of scores above these bits, and the number of tokens, negated, in them.
 COUNT_BITS = 40
 
