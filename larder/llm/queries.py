@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from larder.llm.byte_classifier import score_documents, train_on
 from larder.llm.exact_dedup import mark_duplicates
 from larder.llm.host_quality import apply_host_verdicts, measure
+from larder.llm.line_dedup import drop_repeated_lines
 from larder.llm.mixing import cyclic_weights, mix_sources
 from larder.llm.near_dedup import link_components
 from larder.llm.piece_codec import decode_tokens, encode_documents
@@ -98,3 +99,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def private_data(spark: SparkSession, folder: str, key: str = EXAMPLE_KEY) -> DataFrame:
     """Every document with its card and phone numbers, dates and addresses under pseudonyms."""
     return pseudonymize(documents(spark, folder), key, carry=["doc_id"]).select("doc.doc_id", "text", "n_replaced")
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the lines that match an earlier one."""
+    return drop_repeated_lines(documents(spark, folder), carry=["doc_id"]).select(
+        "doc.doc_id", "n_lines", "n_removed", "text")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from larder.llm.byte_classifier import score_documents, train, train_on
 from larder.llm.exact_dedup import drop_duplicates, mark_duplicates
 from larder.llm.host_quality import apply_host_verdicts, judge_hosts, keep_good, measure
+from larder.llm.line_dedup import drop_repeated_lines
 from larder.llm.mixing import cyclic_weights, mix_sources, shard_quota, targets, write_order
 from larder.llm.near_dedup import drop_near_duplicates, index_entries, link_components
 from larder.llm.piece_codec import decode_tokens, encode_documents
@@ -168,6 +169,36 @@ def test_repeated_passages(docs):
         assert got[i]["n_spans"] == sum(k - 1 not in gone for k in gone)
 
 
+def line_texts():
+    """Texts of several lines, with exact and near copies, and many near copies of one line."""
+    rng = random.Random(5)
+    lines = [" ".join(rng.choices(WORDS, k=rng.choice([1, 3, 5, 9, 30, 60]))) for _ in range(80)]
+    common = rng.choices(WORDS, k=50)
+    for _ in range(60):
+        changed = rng.choice([common, *map(str.split, lines)]).copy()
+        changed[rng.choice([0, -1, len(changed) // 2])] = rng.choice(WORDS)
+        lines += [" ".join(changed), " ".join([*common[:rng.randrange(40, 50)], rng.choice(WORDS)])]
+    made = ["\n".join(rng.choices([*lines, "", " \t"], k=rng.randrange(1, 12))) for _ in range(80)]
+    return [*made, made[3].upper(), None, "", "\n\n", lines[5] + "\r\n" + lines[5]]
+
+
+def test_lines_that_match_an_earlier_one_go(spark):
+    earlier, expected = [], {}
+    for i, text in enumerate(line_texts()):
+        left = []
+        for line in (text or "").split("\n"):
+            found = shingle_set(line)
+            if not any(found and 100 * len(found & s) >= 80 * len(found | s) for s in earlier):
+                left.append(line)
+            earlier.append(found)
+        expected[i] = None if text is None else "\n".join(left)
+    rows = [(i, text, None, "theirs", i) for i, text in enumerate(line_texts())]
+    got = drop_repeated_lines(spark.createDataFrame([*rows, rows[0]], SCHEMA).repartition(3)).collect()
+    assert {r["doc"]["doc_id"]: r["text"] for r in got} == expected and len(got) == len(rows) + 1
+    sizes = {i: len(text.split("\n")) if text is not None else 0 for i, text in enumerate(line_texts())}
+    assert {r["doc"]["doc_id"]: r["n_lines"] for r in got} == sizes
+
+
 def test_tokens_round_trip(docs, pieces):
     counts = {r["doc_id"]: r["n_tokens"] for r in count_tokens(docs, pieces).select("doc.doc_id", "n_tokens").collect()}
     rows = decode_tokens(encode_documents(docs, pieces), pieces).select("doc.doc_id", "tokens", "text").collect()
@@ -211,5 +242,5 @@ def test_empty_tables(spark, pieces):
     none = spark.createDataFrame([], SCHEMA)
     results = [mark_duplicates(none), link_components(none), remove_repeats(mark_repeats(none)), count_tokens(none, pieces),
                encode_documents(none, pieces), pseudonymize(none, "a key"),
-               mix_sources(none, lambda sources: cyclic_weights(sources, (1,)))]
+               drop_repeated_lines(none), mix_sources(none, lambda sources: cyclic_weights(sources, (1,)))]
     assert [df.count() for df in results] == [0] * len(results)
