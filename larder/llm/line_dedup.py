@@ -53,8 +53,8 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = stored(_with_lines(rows, firsts.select("first.*"), "firsts"), "first_lines")
 
     later = _later_matches(rows.select("id", "version", F.inline(F.transform("firsts", lambda at: F.struct(
-        at.alias("at"), lower_ascii(F.get("lines", at)).alias("line"))))))
-    rows = _with_lines(rows, later, "later")
+        at.alias("at"), F.get("lines", at).alias("line"))))))
+    rows = _with_lines(rows, stored(later, "later_lines"), "later")
     blank = F.filter(F.transform("lines", lambda text, at: F.when(~text.rlike(WORD), at)), lambda at: at.isNotNull())
     kept = rows.withColumn("kept", F.sort_array(F.concat(F.array_except("firsts", "later"), blank)))
     count = lambda name: F.coalesce(F.array_size(name), F.lit(0)).cast("long")
@@ -74,13 +74,16 @@ def _with_lines(rows: DataFrame, lines: DataFrame, name: str) -> DataFrame:
 def _later_matches(lines: DataFrame) -> DataFrame:
     """``id``, ``version`` and ``at`` of the lines that match an earlier one.
 
-    Equal lines among ``lines`` come from repeated rows, and count as one.
+    A line that is among ``lines`` more than once comes from repeated rows, and
+    counts as one.
     """
-    lines = lines.withColumn("key", F.xxhash64("line"))
+    lines = lines.withColumn("key", F.xxhash64("id", "version", "at"))
     by_hash = _tokens(lines).select("key", F.explode(_first_tokens("tokens")).alias("token"))
     group = Window.partitionBy("token")
     meeting = by_hash.withColumn("shared", F.min("key").over(group) != F.max("key").over(group)).where("shared")
-    sets = stored(_tokens(lines.join(meeting.select("key").distinct(), "key")).select(
+    # Written first, so that Spark knows how few they are before it moves any text.
+    meeting = stored(meeting.select("key").distinct(), "meeting_lines")
+    sets = stored(_tokens(lines.join(meeting, "key")).select(
         "key", F.struct("id", "version", "at").alias("place"), "tokens").dropDuplicates(["key"]), "line_sets")
 
     members = sets.select("key", F.explode("tokens").alias("token"))
@@ -126,7 +129,7 @@ def _first_tokens(name: str) -> Column:
 
 def _tokens(lines: DataFrame) -> DataFrame:
     """``lines`` with ``tokens``, the hashes of a line's distinct shingles in order, in place of the text."""
-    split = lines.withColumn("words", words(F.col("line"))).drop("line")
+    split = lines.withColumn("words", words(lower_ascii(F.col("line")))).drop("line")
     shingles = F.transform(F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS), lambda i: F.xxhash64(
         *[F.get("words", i + k) for k in range(SHINGLE_WORDS)]))
     return split.withColumn("tokens", F.sort_array(F.array_distinct(
