@@ -52,7 +52,8 @@ def cluster_items(matrix: DataFrame, k: int = DEFAULT_CLUSTERS, seed: int = DEFA
     Lloyd iterations run to convergence (tolerance 0) from k-means|| seeds,
     so the labels are a fixed point: every item is nearest its own cluster's
     mean. When a run leaves a cluster empty although there are at least k
-    distinct vectors, the next seed is tried. Clusters are numbered by their
+    distinct vectors, the next seed is tried, and the job fails when none of
+    ``SEED_ATTEMPTS`` gives them all. Clusters are numbered by their
     smallest item index. Requires ``2 <= k <= items``.
     """
     vectors = _vectors(matrix).persist()
@@ -63,13 +64,14 @@ def cluster_items(matrix: DataFrame, k: int = DEFAULT_CLUSTERS, seed: int = DEFA
         if not 2 <= k <= items:
             raise ValueError(f"k must be between 2 and the number of items ({items}), got {k}")
         wanted = min(k, distinct)
-        labels = None
         for attempt in range(SEED_ATTEMPTS):
             model = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=0.0,
                            featuresCol="features", predictionCol="raw_cluster").fit(vectors)
             labels = model.transform(vectors).select("item_index", "item", "raw_cluster")
             if labels.select(F.count_distinct("raw_cluster")).first()[0] >= wanted:
                 break
+        else:
+            raise RuntimeError(f"no seed from {seed} to {seed + SEED_ATTEMPTS - 1} gave {wanted} clusters")
         return number_by_first_item(labels).select("item_index", "item", "cluster")
     finally:
         vectors.unpersist()

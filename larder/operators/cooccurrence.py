@@ -42,9 +42,12 @@ def cooccurrence_rows(baskets: DataFrame, top: DataFrame) -> DataFrame:
     # be pushed below the projection that builds them (it would evaluate the
     # parse and the lookups twice).
     held = explode_values(sized.select(idx.alias("idx"), "_n"), F.col("idx"), "item_index", "idx", "_n")
-    cells = explode_values(held, F.col("idx"), "j", "item_index", "_n").filter(F.col("j") != F.col("item_index"))
-    sums = cells.groupBy("item_index", "j", "_n").agg(F.count(F.lit(1)).alias("n"))
-    rows = sums.groupBy("item_index", "_n").agg(F.map_from_entries(F.collect_list(F.struct("j", "n"))).alias("m"))
+    # Each pair is counted once, under its first item, and mirrored afterwards.
+    later = F.filter("idx", lambda j: j > F.col("item_index"))
+    pairs = explode_values(held, later, "j", "item_index", "_n").groupBy("item_index", "j", "_n").agg(
+        F.count(F.lit(1)).alias("n"))
+    both = F.array(F.struct("item_index", "j"), F.struct(F.col("j").alias("item_index"), F.col("item_index").alias("j")))
+    rows = pairs.select("_n", "n", F.inline(both)).groupBy("item_index", "_n").agg(F.map_from_entries(F.collect_list(F.struct("j", "n"))).alias("m"))
     counts = F.transform(F.sequence(F.lit(0), F.col("_n") - 1),
                          lambda j: F.coalesce(F.try_element_at(F.col("m"), j), F.lit(0)).cast("bigint"))
     return rows.select(F.col("item_index").cast("int").alias("item_index"), counts.alias("counts"))

@@ -25,10 +25,6 @@ from larder.operators.prepare import find_list_column
 
 DEFAULT_ITEMS = 50
 MIN_POOL = 200
-# Largest supported number of top items; the pool, the vocabulary map, the
-# dense co-occurrence rows and the matrix handed to the neighbour ranking (at
-# most 1000 x 1000 counts, 8 MB) all grow with it, never with the data.
-MAX_ITEMS = 1000
 
 
 def pool_size(n_items: int = DEFAULT_ITEMS) -> int:
@@ -37,8 +33,8 @@ def pool_size(n_items: int = DEFAULT_ITEMS) -> int:
 
 
 def _check_items(n_items: int) -> None:
-    if not 1 <= n_items <= MAX_ITEMS:
-        raise ValueError(f"n_items must be between 1 and {MAX_ITEMS}, got {n_items}")
+    if n_items < 1:
+        raise ValueError(f"n_items must be at least 1, got {n_items}")
 
 
 def _list_column(recipes: DataFrame) -> Column:

@@ -16,29 +16,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys with fewer rows than this are never treated as heavy; a normal
-# shuffle partition absorbs them without trouble.
-HEAVY_KEY_MIN_ROWS = 2_000_000
-
 
 def target_tasks(df: DataFrame) -> int:
     """Shuffle partitions configured for the session of ``df``."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def heavy_keys(fact: DataFrame, key: str, min_rows: int = HEAVY_KEY_MIN_ROWS,
-               tasks: int | None = None, counts: DataFrame | None = None) -> DataFrame:
-    """``(key, _salts)`` for keys of ``fact`` holding more than ``limit = max(min_rows, total / tasks)`` rows.
+def heavy_keys(counts: DataFrame, key: str, tasks: int | None = None) -> DataFrame:
+    """``(key, _salts)`` for keys holding more than ``limit = total / tasks`` rows.
 
-    ``_salts = ceil(n / limit)``, so each salt of a heavy key carries about one
-    task's share. ``counts`` may pass a ready ``(key, n)`` table to avoid a
-    second count. The result has at most ``tasks`` rows.
+    ``counts`` is ``(key, n)``. ``_salts = ceil(n / limit)``, so each salt of a
+    heavy key carries about one task's share. Only a key's share of the rows
+    counts, whatever their number. The result has fewer than ``tasks`` rows.
     """
-    tasks = tasks or target_tasks(fact)
-    if counts is None:
-        counts = fact.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.select(F.sum("n")).scalar()
-    limit = F.greatest(F.lit(min_rows).cast("double"), total / F.lit(float(tasks)))
+    limit = counts.select(F.sum("n")).scalar() / F.lit(float(tasks or target_tasks(counts)))
     return (counts.filter(F.col("n") > limit)
             .select(key, F.ceil(F.col("n") / limit).cast("int").alias("_salts")))
 
@@ -52,30 +43,17 @@ def skew_split_left_join(fact: DataFrame, dim: DataFrame, key: str, heavy: DataF
     same way); that key's dimension rows are repeated once per salt; all
     other rows use salt 0. The join on ``(key, salt)`` then shuffles the
     heavy key's rows over several tasks, and the result has exactly the
-    rows of the plain left join. The fact table is scanned once.
+    rows of the plain left join. Rows without a key match nothing, so they
+    are spread over all tasks. The fact table is scanned once.
     """
     hot = F.broadcast(heavy.select(key, "_salts"))
     salts = F.coalesce(F.col("_salts"), F.lit(1))
-    row_hash = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), salts).cast("int")
+    spread = F.when(F.col(key).isNull(), F.lit(target_tasks(fact))).otherwise(salts)
+    row_salt = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), spread).cast("int")
     salted_fact = (fact.join(hot, key, "left")
-                   .withColumn("_salt", F.when(F.col("_salts") > 1, row_hash).otherwise(F.lit(0)))
+                   .withColumn("_salt", F.when(spread > 1, row_salt).otherwise(F.lit(0)))
                    .drop("_salts"))
     salted_dim = (dim.join(hot, key, "left")
                   .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
                   .drop("_salts"))
     return salted_fact.join(salted_dim, [key, "_salt"], "left").drop("_salt")
-
-
-def bounded_keys(df: DataFrame, key: str, max_rows: int = 100_000) -> tuple[DataFrame, bool]:
-    """Distinct keys of a small side table and whether they may be broadcast.
-
-    Counts the distinct keys (one cheap job on a small table); a list of up
-    to ``max_rows`` keys is broadcast, a longer one is joined by shuffle.
-    """
-    keys = df.select(key).filter(F.col(key).isNotNull()).distinct()
-    return keys, keys.count() <= max_rows
-
-
-def semi_join_keys(fact: DataFrame, keys: DataFrame, key: str, small: bool) -> DataFrame:
-    """Rows of ``fact`` whose key is in ``keys``; a broadcast when ``small``."""
-    return fact.join(F.broadcast(keys) if small else keys, key, "left_semi")

@@ -104,7 +104,8 @@ def segment_box_stats(seg: DataFrame, value: str = "avg_rating", whisker: float
 
     Quartiles per segment come from one grouped exact ``percentile``; the
     whiskers and outlier counts from a second grouped pass over the values
-    joined to their segment's quartiles (a join on the 4-row quartile table).
+    joined to their segment's quartiles. That table has one row per segment,
+    four in all, and is broadcast.
     """
     vals = seg.select("popularity_segment", F.col(value).alias("v")).filter(F.col("v").isNotNull())
     qs = vals.groupBy("popularity_segment").agg(exact_quantiles("v", [0.25, 0.5, 0.75]).alias("q"), F.count("v").alias("n"))
@@ -113,14 +114,12 @@ def segment_box_stats(seg: DataFrame, value: str = "avg_rating", whisker: float
     lo = F.col("q1") - F.lit(whisker) * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + F.lit(whisker) * (F.col("q3") - F.col("q1"))
     joined = vals.join(F.broadcast(qs), "popularity_segment")
-    figures = joined.groupBy("popularity_segment").agg(
+    box = ["n", "q1", "median", "q3"]
+    figures = joined.groupBy("popularity_segment", *box).agg(
         F.min(F.when(F.col("v") >= lo, F.col("v"))).alias("whisker_low"),
-        F.max(F.when(F.col("v") <= hi, F.col("v"))).alias("whisker_high"))
-    out = qs.join(figures, "popularity_segment")
-    outliers = joined.join(figures, "popularity_segment").groupBy("popularity_segment").agg(
-        F.count_if((F.col("v") < F.col("whisker_low")) | (F.col("v") > F.col("whisker_high"))).alias("outliers"))
-    return out.join(outliers, "popularity_segment").select(
-        "popularity_segment", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
+        F.max(F.when(F.col("v") <= hi, F.col("v"))).alias("whisker_high"),
+        F.count_if((F.col("v") < lo) | (F.col("v") > hi)).alias("outliers"))
+    return figures.select("popularity_segment", *box, "whisker_low", "whisker_high", "outliers")
 
 
 def count_distribution(agg: DataFrame, max_count: int = 30) -> DataFrame:
@@ -142,7 +141,7 @@ def histogram(df: DataFrame, x: str, y: str | None = None, n_bins: int = 20) ->
     rng = rows.select(F.struct(F.min(x).cast("double").alias("lo"), F.max(x).cast("double").alias("hi"))).scalar()
     rows = with_scalars(rows.select(F.col(x).cast("double").alias("_x")), _lo=rng["lo"],
                         _w=(rng["hi"] - rng["lo"]) / F.lit(float(n_bins)))
-    edges = F.transform(F.sequence(F.lit(1), F.lit(n_bins - 1)), lambda i: F.col("_lo") + i * F.col("_w"))
+    edges = F.transform(F.array(*[F.lit(i) for i in range(1, n_bins)]), lambda i: F.col("_lo") + i * F.col("_w"))
     b = F.size(F.filter(edges, lambda e: e < F.col("_x"))).cast("int")
     return (rows.groupBy(b.alias("bin"), "_lo", "_w").agg(F.count(F.lit(1)).alias("rows"))
             .select("bin", (F.col("_lo") + (F.col("bin") + F.lit(0.5)) * F.col("_w")).alias("center"), "rows"))
@@ -155,17 +154,15 @@ def top_recipes(agg: DataFrame, n: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *AGGREGATE_COLUMNS)
 
 
-def recipe_names(recipes: DataFrame, ids: DataFrame | None = None, broadcastable: bool = True) -> DataFrame:
+def recipe_names(recipes: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """``(recipe_id, name)`` with one row per id (copies of a recipe are equal).
 
     With ``ids`` the recipes are first semi-joined to that key list, so only
-    those rows are shuffled; the list is broadcast when ``broadcastable``
-    says its size was checked (a top-k, or a list counted beforehand).
+    those rows are grouped.
     """
     r = recipes.select(F.col("id").alias("recipe_id"), "name").filter(F.col("recipe_id").isNotNull())
     if ids is not None:
-        keys = ids.select("recipe_id")
-        r = r.join(F.broadcast(keys) if broadcastable else keys, "recipe_id", "left_semi")
+        r = r.join(ids.select("recipe_id"), "recipe_id", "left_semi")
     return r.groupBy("recipe_id").agg(F.max("name").alias("name"))
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.stats import exact_quantiles
 from larder.functions.text import count_list_items
-from larder.operators.joins import HEAVY_KEY_MIN_ROWS, heavy_keys, skew_split_left_join
+from larder.operators.joins import heavy_keys, skew_split_left_join
 
 FEATURES = ["minutes", "n_steps", "n_ingredients"]
 OUTLIER_FEATURES = FEATURES + ["rating"]
@@ -101,13 +101,12 @@ def joined_groups(interactions: DataFrame, recipes: DataFrame) -> DataFrame:
     return review_groups(interactions).join(recipe_features(recipes, with_name=False), "recipe_id", "left")
 
 
-def enrich_interactions(interactions: DataFrame, recipes: DataFrame,
-                        heavy_min_rows: int = HEAVY_KEY_MIN_ROWS, counts: DataFrame | None = None) -> DataFrame:
+def enrich_interactions(interactions: DataFrame, recipes: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Every review joined to its recipe's name and features (row level).
 
     Left join on ``recipe_id = id``, once per matching recipe row; reviews
     without a match keep null recipe columns. ``rating`` becomes a double.
-    Heavy recipes are joined through a bounded broadcast
+    Heavy recipes are spread over several tasks
     (:func:`larder.operators.joins.skew_split_left_join`). ``counts`` may pass
     ready ``(recipe_id, n)`` review counts for the heavy-key test.
     """
@@ -119,7 +118,7 @@ def enrich_interactions(interactions: DataFrame, recipes: DataFrame,
     if counts is None:
         counts = review_groups(interactions).filter(F.col("recipe_id").isNotNull()) \
             .groupBy("recipe_id").agg(F.sum("n").alias("n"))
-    heavy = heavy_keys(fact, "recipe_id", min_rows=heavy_min_rows, counts=counts)
+    heavy = heavy_keys(counts, "recipe_id")
     joined = skew_split_left_join(fact, dim, "recipe_id", heavy)
     return joined.select("user_id", "recipe_id", "date", "rating", "review", "name", *FEATURES)
 

@@ -6,7 +6,7 @@ per-task partial results), whatever the number of columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -75,8 +75,7 @@ def critical_null_audit(interactions: DataFrame, recipes: DataFrame) -> DataFram
         parts.append(counts.select(F.lit(name).alias("table_name"), F.explode(F.array(*entries)).alias("e"))
                      .select("table_name", "e.column_name", "e.nulls", "e.absent"))
     rows = parts[0].unionByName(parts[1])
-    total = rows.select(F.sum("nulls")).scalar()
-    return rows.withColumn("passed", total == 0)
+    return rows.withColumn("passed", F.sum("nulls").over(Window.partitionBy()) == 0)
 
 
 def null_report(tables: dict[str, DataFrame]) -> DataFrame:

@@ -2,9 +2,8 @@
 
 Popularity is long-tailed: one recipe can hold a tenth of all reviews. Every
 window here therefore runs on reviews already reduced to one row per
-``(recipe_id, days)`` by a partially combined aggregate, so the largest window
-partition holds one row per day of the recipe's life (a few thousand at
-most), never one row per review.
+``(recipe_id, ts)`` or ``(recipe_id, days)`` by a partially combined aggregate,
+never on one row per review.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.dates import parse_review_date
-from larder.operators.joins import HEAVY_KEY_MIN_ROWS, heavy_keys, skew_split_left_join
+from larder.operators.joins import heavy_keys, skew_split_left_join
 
 
 def complete_events(interactions: DataFrame, date_column: str = "date") -> DataFrame:
@@ -47,70 +46,84 @@ def lifetime_stats(events: DataFrame) -> DataFrame:
                         (F.col("interactions") / F.greatest(days, F.lit(1))).alias("per_day"))
 
 
-def days_since_start(events: DataFrame, heavy_min_rows: int = HEAVY_KEY_MIN_ROWS) -> DataFrame:
+def first_reviews(events: DataFrame) -> DataFrame:
+    """``(recipe_id, first_ts, n)``: each recipe's first review and number of reviews."""
+    return events.filter(F.col("recipe_id").isNotNull()).groupBy("recipe_id").agg(
+        F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("n"))
+
+
+def days_since_start(events: DataFrame, starts: DataFrame) -> DataFrame:
     """Every complete review with ``days`` since its recipe's first review.
 
-    The first review per recipe is a partially combined ``min``; it is joined
-    back with heavy recipes broadcast, so the most reviewed recipe does not
-    pile onto one task of a sort-merge join.
+    ``starts`` are the :func:`first_reviews`. They are joined back with the rows
+    of heavy recipes spread over several tasks.
     """
     ev = events.filter(F.col("recipe_id").isNotNull()).select("recipe_id", "ts", "rating")
-    starts = ev.groupBy("recipe_id").agg(F.min("ts").alias("first_ts"), F.count(F.lit(1)).alias("n"))
-    heavy = heavy_keys(ev, "recipe_id", min_rows=heavy_min_rows, counts=starts.select("recipe_id", "n"))
+    heavy = heavy_keys(starts.select("recipe_id", "n"), "recipe_id")
     joined = skew_split_left_join(ev, starts.select("recipe_id", "first_ts"), "recipe_id", heavy)
     return joined.select("recipe_id", "ts", "rating", whole_days(F.col("first_ts"), F.col("ts")).alias("days"))
 
 
-def daily_totals(days: DataFrame) -> DataFrame:
-    """Reviews reduced to ``(recipe_id, days, n, rating_sum)``."""
-    return days.groupBy("recipe_id", "days").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum"))
+def daily_totals(events: DataFrame) -> DataFrame:
+    """Complete reviews reduced to ``(recipe_id, days, n, rating_sum)``.
+
+    ``days`` count from the recipe's first review, which is found among the
+    reviews already grouped by time: one scan, and no join.
+    """
+    grouped = (events.filter(F.col("recipe_id").isNotNull()).groupBy("recipe_id", "ts")
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("rating_sum")))
+    first = F.min("ts").over(Window.partitionBy("recipe_id"))
+    return (grouped.select("recipe_id", whole_days(first, F.col("ts")).alias("days"), "n", "rating_sum")
+            .groupBy("recipe_id", "days").agg(F.sum("n").alias("n"), F.sum("rating_sum").alias("rating_sum")))
 
 
-def cumulative_trajectory(days: DataFrame) -> DataFrame:
+def cumulative_trajectory(daily: DataFrame) -> DataFrame:
     """Running review count and mean rating per recipe and observed day.
 
     Every review of day ``d`` counts towards day ``d``. The running sums run
-    over the per-day totals, so the window sees one row per recipe and day.
+    over the :func:`daily_totals`, so the window sees one row per recipe and day.
     """
+    return _running(daily).drop("n")
+
+
+def _running(daily: DataFrame) -> DataFrame:
     w = Window.partitionBy("recipe_id").orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    daily = daily_totals(days)
     n = F.sum("n").over(w)
     return daily.select("recipe_id", "days", n.alias("cumulative_interactions"),
-                        (F.sum("rating_sum").over(w) / n).alias("cumulative_avg_rating"))
+                        (F.sum("rating_sum").over(w) / n).alias("cumulative_avg_rating"), "n")
 
 
-def sample_trajectory(days: DataFrame, interval_days: int = 7) -> DataFrame:
+def sample_trajectory(daily: DataFrame, interval_days: int = 7) -> DataFrame:
     """One trajectory point per recipe and ``interval_days`` period.
 
     ``period = days div interval``; the point is the observed day nearest the
     middle of the period's smallest and largest observed day (the earlier day
     on a tie), carrying the cumulative figures of that day, which count every
-    review, sampled or not. Empty periods are absent.
+    review, sampled or not. Empty periods are absent. An interval of 1 samples
+    nothing: every review is a point, with the figures of its day.
     """
     if interval_days < 1:
         raise ValueError("interval_days must be at least 1")
-    cum = cumulative_trajectory(days).withColumn("period", F.floor(F.col("days") / F.lit(interval_days)))
+    points = _running(daily).withColumn("period", F.floor(F.col("days") / F.lit(interval_days)).cast("bigint"))
+    columns = ["recipe_id", "period", "days", "cumulative_interactions", "cumulative_avg_rating"]
+    if interval_days == 1:
+        return points.select(*columns, F.explode(F.sequence(F.lit(1), F.col("n"))).alias("_copy")).drop("_copy")
     span = Window.partitionBy("recipe_id", "period")
     middle = (F.min("days").over(span) + F.max("days").over(span)) / F.lit(2.0)
-    ranked = cum.withColumn("_dist", F.abs(F.col("days") - middle))
-    pick = Window.partitionBy("recipe_id", "period").orderBy("_dist", "days")
-    return (ranked.withColumn("_r", F.row_number().over(pick)).filter(F.col("_r") == 1)
-            .select("recipe_id", F.col("period").cast("bigint").alias("period"), "days",
-                    "cumulative_interactions", "cumulative_avg_rating"))
+    pick = span.orderBy("_dist", "days")
+    return (points.withColumn("_dist", F.abs(F.col("days") - middle))
+            .withColumn("_r", F.row_number().over(pick)).filter(F.col("_r") == 1).select(*columns))
 
 
-def events_for_recipes(events: DataFrame, ids: DataFrame, broadcastable: bool = True) -> DataFrame:
+def events_for_recipes(events: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows of ``events`` whose ``recipe_id`` is among ``ids`` (a key list).
 
-    Duplicated ids never duplicate rows (a semi-join). ``broadcastable`` says
-    the list was checked to be small enough to broadcast.
+    Duplicated ids never duplicate rows (a semi-join).
     """
-    keys = ids.select("recipe_id").filter(F.col("recipe_id").isNotNull())
-    kept = events.join(F.broadcast(keys) if broadcastable else keys, "recipe_id", "left_semi")
-    return kept.select(*events.columns)
+    return events.join(ids.select("recipe_id"), "recipe_id", "left_semi").select(*events.columns)
 
 
-def busiest_recipe(events: DataFrame) -> DataFrame:
-    """One row ``(recipe_id)``: the recipe with the most rows, smaller id on ties."""
-    counts = events.filter(F.col("recipe_id").isNotNull()).groupBy("recipe_id").agg(F.count(F.lit(1)).alias("n"))
+def busiest_recipe(daily: DataFrame) -> DataFrame:
+    """One row ``(recipe_id)``: the recipe with the most reviews, smaller id on ties."""
+    counts = daily.groupBy("recipe_id").agg(F.sum("n").alias("n"))
     return counts.orderBy(F.desc("n"), "recipe_id").limit(1).select("recipe_id")

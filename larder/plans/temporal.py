@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import temporal as tm
-from larder.operators.joins import bounded_keys
 from larder.operators.popularity import recipe_names
 from larder.plans.common import interactions, recipes, watchlist
+from larder.sources.written import write_once
 
 WEEK = 7
 
@@ -23,44 +23,43 @@ def lifetime_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def days_since_start(spark: SparkSession, folder: str) -> DataFrame:
-    return tm.days_since_start(complete_events(spark, folder))
+    """Every complete review with the days since its recipe's first one."""
+    events = complete_events(spark, folder)
+    return tm.days_since_start(events, write_once(tm.first_reviews(events)))
 
 
 def cumulative_trajectory(spark: SparkSession, folder: str) -> DataFrame:
-    return tm.cumulative_trajectory(days_since_start(spark, folder))
+    return tm.cumulative_trajectory(tm.daily_totals(complete_events(spark, folder)))
 
 
 def sample_trajectory(spark: SparkSession, folder: str, interval_days: int = WEEK) -> DataFrame:
-    return tm.sample_trajectory(days_since_start(spark, folder), interval_days)
+    return tm.sample_trajectory(tm.daily_totals(complete_events(spark, folder)), interval_days)
 
 
-def _watched(spark: SparkSession, folder: str) -> tuple[DataFrame, bool]:
-    """Distinct watchlist ids and whether they are few enough to broadcast."""
-    return bounded_keys(watchlist(spark, folder), "recipe_id")
+def _watched(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct watchlist ids."""
+    return watchlist(spark, folder).select("recipe_id").filter(F.col("recipe_id").isNotNull()).distinct()
 
 
 def watchlist_events(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw review of a watched recipe, as stored."""
-    ids, small = _watched(spark, folder)
-    return tm.events_for_recipes(interactions(spark, folder), ids, small)
+    return tm.events_for_recipes(interactions(spark, folder), _watched(spark, folder))
 
 
 def watchlist_trajectory(spark: SparkSession, folder: str, interval_days: int = WEEK) -> DataFrame:
     """Weekly sampled trajectories of the watched recipes, from their own reviews only."""
-    ids, small = _watched(spark, folder)
-    events = tm.events_for_recipes(complete_events(spark, folder), ids, small)
-    return tm.sample_trajectory(tm.days_since_start(events), interval_days)
+    events = tm.events_for_recipes(complete_events(spark, folder), _watched(spark, folder))
+    return tm.sample_trajectory(tm.daily_totals(events), interval_days)
 
 
 def selected_recipe_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per distinct watched id: raw review count (0 if none), mean rating and name."""
-    ids, small = _watched(spark, folder)
-    reviews = tm.events_for_recipes(interactions(spark, folder), ids, small)
+    ids = _watched(spark, folder)
+    reviews = tm.events_for_recipes(interactions(spark, folder), ids)
     stats = reviews.groupBy("recipe_id").agg(F.count(F.lit(1)).alias("raw_count"),
                                             F.avg(F.col("rating").cast("double")).alias("mean_rating"))
-    names = recipe_names(recipes(spark, folder), ids, small)
-    side = F.broadcast if small else (lambda d: d)
-    return (ids.join(side(stats), "recipe_id", "left").join(side(names), "recipe_id", "left")
+    names = recipe_names(recipes(spark, folder), ids)
+    return (ids.join(stats, "recipe_id", "left").join(names, "recipe_id", "left")
             .select("recipe_id", F.coalesce("raw_count", F.lit(0)).cast("bigint").alias("raw_count"),
                     "mean_rating", "name"))
 
@@ -68,13 +67,7 @@ def selected_recipe_stats(spark: SparkSession, folder: str) -> DataFrame:
 def hot_recipe_trajectory(spark: SparkSession, folder: str) -> DataFrame:
     """Daily cumulative trajectory of the recipe with the most complete reviews.
 
-    That recipe may hold a large share of all reviews, so its first review
-    time is a scalar subquery rather than a join, and its reviews are reduced
-    per day (partially, in every task) before the running window.
+    The reviews are read once; the recipe is picked from their daily totals.
     """
-    events = complete_events(spark, folder)
-    hot = tm.busiest_recipe(events)
-    mine = tm.events_for_recipes(events, hot, True)
-    first = mine.select(F.min("ts")).scalar()
-    days = mine.select("recipe_id", "ts", "rating", tm.whole_days(first, F.col("ts")).alias("days"))
-    return tm.cumulative_trajectory(days)
+    daily = write_once(tm.daily_totals(complete_events(spark, folder)))
+    return tm.cumulative_trajectory(tm.events_for_recipes(daily, tm.busiest_recipe(daily)))

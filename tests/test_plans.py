@@ -48,4 +48,11 @@ def test_no_python_evaluation(spark, folder, job):
 def test_trajectory_windows_are_partitioned(spark, folder):
     text = plan_text(temporal.cumulative_trajectory(spark, folder))
     windows = [line for line in text.splitlines() if "Window [" in line]
-    assert windows and all(re.search(r"\], \[recipe_id#\d+L?\], \[", line) for line in windows)
+    assert windows and all(re.search(r"\], \[recipe_id#\d+L?\](, \[|$)", line) for line in windows)
+
+
+@pytest.mark.parametrize("job", [temporal.cumulative_trajectory, temporal.sample_trajectory])
+def test_trajectories_read_the_reviews_once_without_a_join(spark, folder, job):
+    text = job(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in text
+    assert text.count("Relation [") == 1

@@ -115,10 +115,32 @@ def test_feature_validation(tables):
 def test_heavy_keys_are_split_off_exactly(spark):
     fact = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 0), (None, 1)], "k bigint, v bigint")
     dim = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k bigint, name string")
-    heavy = heavy_keys(fact, "k", min_rows=10, tasks=4)
+    heavy = heavy_keys(fact.where("k is not null").groupBy("k").agg(F.count("*").alias("n")), "k", tasks=4)
     # 51 keyed rows over 4 tasks: a share is 12.75 rows, so key 1 (50 rows) gets 4 salts.
     assert [(r["k"], r["_salts"]) for r in heavy.collect()] == [(1, 4)]
     split = skew_split_left_join(fact, dim, "k", heavy)
     plain = fact.join(dim, "k", "left")
     assert sorted(map(tuple, split.select("k", "v", "name").collect()), key=repr) == \
         sorted(map(tuple, plain.select("k", "v", "name").collect()), key=repr)
+
+
+def test_one_bin_holds_every_value(spark):
+    got = pop.histogram(spark.createDataFrame([(1.0,), (3.0,), (5.0,), (None,)], "x double"), "x", n_bins=1)
+    assert [tuple(r) for r in got.collect()] == [(0, 3.0, 3)]
+
+
+def test_box_counts_values_beyond_the_whiskers(spark):
+    rows = [("Low", v) for v in (1.0, 2.0, 3.0, 4.0, 50.0)] + [("High", None), ("High", 4.0)]
+    got = pop.segment_box_stats(spark.createDataFrame(rows, "popularity_segment string, avg_rating double"))
+    assert sorted(map(tuple, got.collect())) == [
+        ("High", 1, 4.0, 4.0, 4.0, 4.0, 4.0, 0), ("Low", 5, 2.0, 3.0, 4.0, 1.0, 4.0, 1)]
+
+
+def test_leaderboard_counts_complete_reviews_or_keeps_its_own(spark):
+    top = spark.createDataFrame([(1, 1, 9, 4.0, "soup"), (2, 2, 8, 3.0, "pie"), (3, 3, 7, 2.0, None)],
+                                "rank int, recipe_id bigint, interaction_count bigint, avg_rating double, name string")
+    events = spark.createDataFrame([(3, 5.0), (3, 4.0), (2, 1.0), (9, 1.0)], "recipe_id bigint, rating double")
+    assert [tuple(r) for r in pop.viral_leaderboard(top, events).orderBy("rank").collect()] == [
+        (1, 3, 2, 4.5, None), (2, 2, 1, 1.0, "pie")]
+    assert [tuple(r) for r in pop.viral_leaderboard(top, events.limit(0)).orderBy("rank").collect()] == [
+        (1, 1, 9, 4.0, "soup"), (2, 2, 8, 3.0, "pie"), (3, 3, 7, 2.0, None)]
