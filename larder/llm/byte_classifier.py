@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 WIDTH = 5
 FILTERS = 16
 CHUNK_BYTES = 1 << 16
-# Labelled documents that training takes at most, and bytes of text that it takes of them in all.
+# Labelled documents that training takes at most, each with its whole text.
 TRAINING_DOCS = 3000
 EPOCHS = 12
 BATCH = 32
