@@ -15,12 +15,23 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
+
+def _grouped(*sizes: int) -> str:
+    """Groups of digits of these sizes, all separated by a space or all by a hyphen."""
+    return "|".join(separator.join(f"[0-9]{{{size}}}" for size in sizes) for separator in " -")
+
+
+# Wherever a number starts, the card that may start there. Of the longest layout, the first sixteen digits may be a card
+# that a security code follows, so it counts only where they are none.
+CARD, LONG_CARD = (rf"(?<![0-9])(?=({layouts})(?![0-9]))" for layouts in (
+    "|".join(["[0-9]{13,19}", _grouped(4, 4, 4, 4), _grouped(4, 6, 5), _grouped(4, 6, 4), _grouped(4, 3, 3, 3),
+              _grouped(6, 13)]), _grouped(4, 4, 4, 4, 3)))
+
 PHONE = r"\+[0-9]{1,3} \([0-9]{3}\) [0-9]{3}-[0-9]{4}(?![0-9])"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
-ANY = "|".join((DATE, PHONE, ADDRESS, CARD, EMAIL))
+ANY = "|".join((DATE, PHONE, ADDRESS, EMAIL))
 
 # The days from 1900-01-01 to 2099-12-31, as a product.
 FIRST_DAY, DAY_SIDES = "1900-01-01", (17, 4297)
@@ -31,11 +42,16 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", carry: list[
     default all), ``text`` with pseudonyms, and ``n_replaced``. A null text stays null."""
     found = docs.select(F.struct(*[F.col(c) for c in (carry or docs.columns)]).alias("doc"),
                         F.col(text_col).alias("text"))
-    found = found.withColumn("values", F.when(F.col("text").rlike("[0-9@]"), F.regexp_extract_all("text", F.lit(ANY), F.lit(0))))
+    found = found.withColumn("cards", F.when(F.col("text").rlike("[0-9]{4}"), _cards("text")))
+    # Only valid cards are looked for, so no number beside one can join it or hide it.
+    found = found.withColumn("wanted", F.when(F.size("cards") > 0, F.concat(
+        F.lit("(?<![0-9])(?:"), F.array_join("cards", "|"), F.lit(f")(?![0-9])|{ANY}"))).otherwise(F.lit(ANY)))
+    found = found.withColumn("values", F.when(F.col("text").rlike("[0-9@]"),
+                                              F.regexp_extract_all("text", F.col("wanted"), F.lit(0))))
     found = found.withColumn("pseudonyms", F.when(F.size("values") > 0, F.transform(
         "values", lambda value: pseudonym(value, key))))
     # The stretches between the values, each followed by its value's pseudonym.
-    merged = F.array_join(F.zip_with(F.split("text", ANY, -1), "pseudonyms",
+    merged = F.array_join(F.zip_with(F.split("text", F.col("wanted"), -1), "pseudonyms",
                                      lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
     changed = F.size(F.filter(F.arrays_zip("values", "pseudonyms"), lambda v: v["values"] != v["pseudonyms"]))
     return found.select("doc", F.when(F.col("pseudonyms").isNull(), F.col("text")).otherwise(merged).alias("text"),
@@ -44,7 +60,7 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", carry: list[
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value, or the value itself if it fails its check."""
-    digits = F.regexp_replace(value, "[^0-9]", "")
+    digits = _bare(value)
     day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
     return (F.when(value.contains("@"), _email(value, key))
             .when(value.startswith("+"), _refill(value, F.concat(
@@ -56,6 +72,16 @@ def pseudonym(value: Column, key: str) -> Column:
             .otherwise(value))
 
 
+def _bare(value: Column) -> Column:
+    return F.regexp_replace(value, "[^0-9]", "")
+
+
+def _cards(name: str) -> Column:
+    """The different card numbers of a text, as they are written there."""
+    found = F.concat(*[F.regexp_extract_all(name, F.lit(layout), F.lit(1)) for layout in (CARD, LONG_CARD)])
+    return F.filter(F.array_distinct(found), lambda value: _luhn(_bare(value)))
+
+
 def _feistel(left: Column, right: Column, left_size: Column, right_size: Column, key: str) -> Column:
     """Permute the pairs (left, right) with sides below the given sizes.
 

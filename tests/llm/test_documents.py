@@ -221,6 +221,23 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert got[5:] == ["", None]
 
 
+def pseudonymized(spark, rows):
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    return [r["text"] for r in pseudonymize(docs, "a key").orderBy("doc.doc_id").collect()]
+
+
+def test_numbers_beside_a_card_stay_apart(spark):
+    card, spaced = "4111111111111111", "4111 1111 1111 1111"  # the usual example number, no real card
+    around = ["{}", "{} 12/27", "{} 123", "2 {}", "12/2027 {} 123", "{}-1", "7 {} {}", "{} 663 555"]
+    got = pseudonymized(spark, [text.replace("{}", form) for form in (card, spaced) for text in around])
+    for form, first in ((card, 0), (spaced, len(around))):
+        assert re.sub("[0-9]", "9", got[first]) == re.sub("[0-9]", "9", form) and got[first] != form
+        assert got[first:first + len(around)] == [text.replace("{}", got[first]) for text in around]
+    amex, long = pseudonymized(spark, ["3782 822463 10005 1234", "6212 3456 7890 1234 569"])  # made up or usual examples
+    assert re.fullmatch("[0-9]{4} [0-9]{6} [0-9]{5} 1234", amex) and "822463" not in amex
+    assert re.fullmatch("([0-9]{4} ){4}[0-9]{3}", long) and "3456" not in long
+
+
 def test_pseudonyms_are_a_permutation(spark):
     days = spark.range(3000).select(F.col("id").alias("doc_id"), F.date_format(
         F.date_add(F.lit("1950-01-01").cast("date"), F.col("id").cast("int")), "yyyy-MM-dd").alias("text"))
