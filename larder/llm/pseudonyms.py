@@ -4,8 +4,10 @@ A Feistel network with a secret key permutes all values of a format: card
 numbers stay valid card numbers, dates stay dates. Equal values get equal
 pseudonyms in every document, so records remain linked, and different values
 never fall together. Only values that pass a check are replaced: a card number
-by its check digit, a date by the calendar, an address by its range. Other
-numbers stay as they are.
+by its check digit, a date by the calendar, an address by its range, a phone
+number by its layout and country code. Other numbers stay as they are, also those
+that could be anything: ten digits in a row without a plus sign, and dates with
+two-digit years.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 
 
+
 def _grouped(*sizes: int) -> str:
     """Groups of digits of these sizes, all separated by a space or all by a hyphen."""
     return "|".join(separator.join(f"[0-9]{{{size}}}" for size in sizes) for separator in " -")
@@ -27,14 +30,32 @@ CARD, LONG_CARD = (rf"(?<![0-9])(?=({layouts})(?![0-9]))" for layouts in (
     "|".join(["[0-9]{13,19}", _grouped(4, 4, 4, 4), _grouped(4, 6, 5), _grouped(4, 6, 4), _grouped(4, 3, 3, 3),
               _grouped(6, 13)]), _grouped(4, 4, 4, 4, 3)))
 
-PHONE = r"\+[0-9]{1,3} \([0-9]{3}\) [0-9]{3}-[0-9]{4}(?![0-9])"
+COUNTRY = "(?>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})"
+NINE_DIGITS = "(?:27|3[134]|4[18]|61)"  # countries whose numbers all have nine digits
+TRUNK = r"(?:[ .-]?\(0\))?"
+NEXT = r"(?:[ .-]?\(?|\)[ .-]?)[0-9]"
+# With a country code, any grouping. The usual number of digits comes first, so that a number that follows stays apart.
+ABROAD = (rf"\+(?:{NINE_DIGITS}{TRUNK}(?:{NEXT}){{9}}|{COUNTRY}{TRUNK}(?:"
+          + "|".join(f"(?:{NEXT}){{{n}}}(?![0-9])" for n in (10, 9, 11, 8, 12, 7)) + "))(?![0-9])")
+# Without one, 663-555-6869 and (663) 555-6869, also after a 1, and the layouts that start with a zero.
+AT_HOME = (r"(?<![0-9])(?:(?:1[ .-]?)?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+           r"|(?:\(0[0-9]{2}\)|0[0-9]{2})[ .-][0-9]{4}[ .-][0-9]{4}|(?:\(0[0-9]{3}\)|0[0-9]{3})[ .-][0-9]{3}[ .-][0-9]{4}"
+           r"|(?:\(0[0-9]{4}\)|0[0-9]{4})[ .-][0-9]{3}[ .-]?[0-9]{3}|0[1-9](?:[ .][0-9]{2}){4})(?![0-9])")
+PHONE = f"(?:{ABROAD}|{AT_HOME})"
+# What stands before the national number: a country code, or a 1 or 0 that is dialled first.
+DIALLED = (rf"^(?:\+{COUNTRY}{TRUNK}|\(?[01](?=(?:[^0-9]*[0-9]){{10}}$)|0(?=[0-9](?:[ .][0-9]{{2}}){{4}}$))")
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
-DATE = r"(?<![0-9-])[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9-])"
+DATE = "(?:" + "|".join(
+    rf"(?<![0-9]|[0-9]{mark})(?:[0-9]{{4}}{mark}[0-9]{{1,2}}{mark}[0-9]{{1,2}}|[0-9]{{1,2}}{mark}[0-9]{{1,2}}{mark}[0-9]{{4}})"
+    rf"(?![0-9]|{mark}[0-9])" for mark in ("-", "/", r"\.")) + ")"
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 ANY = "|".join((DATE, PHONE, ADDRESS, EMAIL))
 
 # The days from 1900-01-01 to 2099-12-31, as a product.
 FIRST_DAY, DAY_SIDES = "1900-01-01", (17, 4297)
+YEAR_FIRST, MONTH_FIRST, DAY_FIRST = "yyyy-MM-dd", "MM-dd-yyyy", "dd-MM-yyyy"
+# Two in five days are among the first twelve of a month, so this many draws meet one of either kind.
+DRAWS = 100
 
 
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", carry: list[str] | None = None) -> DataFrame:
@@ -61,13 +82,10 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", carry: list[
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value, or the value itself if it fails its check."""
     digits = _bare(value)
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
     return (F.when(value.contains("@"), _email(value, key))
-            .when(value.startswith("+"), _refill(value, F.concat(
-                F.substr(digits, F.lit(1), F.length(digits) - 10), _digits(F.right(digits, F.lit(10)), key))))
-            .when(value.rlike(f"^{DATE}$"), F.when(day.between(0, DAY_SIDES[0] * DAY_SIDES[1] - 1), _date(day, key))
-                  .otherwise(value))
-            .when(value.contains("."), _address(value, key))
+            .when(value.rlike(f"^{DATE}$"), _date(value, key))
+            .when(value.rlike(f"^{ADDRESS}$"), _address(value, key))
+            .when(value.rlike(f"^{PHONE}$"), _phone(value, key))
             .when(_luhn(digits), _card(value, digits, key))
             .otherwise(value))
 
@@ -125,11 +143,49 @@ def _card(value: Column, digits: Column, key: str) -> Column:
     return _refill(value, F.get(F.filter(numbers, _luhn), F.lit(0)))
 
 
-def _date(day: Column, key: str) -> Column:
+def _phone(value: Column, key: str) -> Column:
+    """Permute the national number, which is the same with and without a country code."""
+    dialled = F.regexp_extract(value, DIALLED, 0)
+    national = F.substr(value, F.length(dialled) + 1)
+    return F.concat(dialled, _refill(national, _digits(_bare(national), key)))
+
+
+def _date(value: Column, key: str) -> Column:
+    """The pseudonym of a date, in its own order. Where day and month could be
+    either, the day comes first between dots, and the month otherwise."""
+    mark, plain = F.regexp_extract(value, "[./-]", 0), F.translate(value, "./", "--")
+
+    def moved(order: str) -> Column:
+        date = F.try_to_date(plain, order.replace("MM", "M").replace("dd", "d"))
+        day = F.datediff(date, F.lit(FIRST_DAY).cast("date"))
+        return F.when(day.between(0, DAY_SIDES[0] * DAY_SIDES[1] - 1), F.date_format(_date_at(_day(day, key)), order))
+
+    found = F.coalesce(moved(YEAR_FIRST), F.when(mark == ".", moved(DAY_FIRST)), moved(MONTH_FIRST), moved(DAY_FIRST))
+    padding = F.when(value.rlike("(?<![0-9])[0-9](?![0-9])"), "(?<![0-9])0").otherwise("^$")
+    return F.coalesce(F.replace(F.regexp_replace(found, padding, F.lit("")), F.lit("-"), mark), value)
+
+
+def _date_at(day: Column) -> Column:
+    return F.date_add(F.lit(FIRST_DAY).cast("date"), day.cast("int"))
+
+
+def _day(day: Column, key: str) -> Column:
+    """Permute the days, those up to the twelfth of a month among themselves.
+
+    Only they can be read in two orders, so different dates in different orders
+    never get the same pseudonym.
+    """
     left, right = (F.lit(size) for size in DAY_SIDES)
-    mixed = _feistel(F.floor(day / right), day % right, left, right, key)
-    return F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (mixed["with"] * right + mixed["value"]).cast("int")),
-                         "yyyy-MM-dd")
+    early = lambda day: F.dayofmonth(_date_at(day)) <= 12
+
+    def draw(day: Column) -> Column:
+        mixed = _feistel(F.floor(day / right), day % right, left, right, key)
+        return mixed["with"] * right + mixed["value"]
+
+    # A permutation repeated until it meets the same kind again is a permutation of that kind.
+    walk = lambda day: F.aggregate(F.sequence(F.lit(1), F.lit(DRAWS)), draw(day), lambda found, _: F.when(
+        early(found) == early(day), found).otherwise(draw(found)))
+    return F.get(F.transform(F.array(day), walk), F.lit(0))
 
 
 def _address(value: Column, key: str) -> Column:

@@ -238,6 +238,48 @@ def test_numbers_beside_a_card_stay_apart(spark):
     assert re.fullmatch("([0-9]{4} ){4}[0-9]{3}", long) and "3456" not in long
 
 
+def test_phone_layouts(spark):
+    # Made-up numbers; those of a line are the same number.
+    same = [["+1 (663) 555-6869", "(663) 555-6869", "(663)555-6869", "663-555-6869", "663.555.6869", "663 555 6869",
+             "+1-663-555-6869", "1-663-555-6869", "+1.663.555.6869", "+16635556869"],
+            ["+44 20 7946 0958", "+44 (0)20 7946 0958", "020 7946 0958", "(020) 7946 0958", "+442079460958"],
+            ["+33 1 23 45 67 89", "01 23 45 67 89", "+33.1.23.45.67.89"], ["+49 30 1234567"], ["+351 21 123 4567"]]
+    layouts = [layout for group in same for layout in group]
+    got = dict(zip(layouts, pseudonymized(spark, [f"call {layout} 12 times" for layout in layouts]), strict=True))
+    for group in same:
+        numbers = set()
+        for layout in group:
+            text = got[layout]
+            assert re.sub("[0-9]", "9", text) == re.sub("[0-9]", "9", f"call {layout} 12 times")
+            assert layout not in text and text.endswith(" 12 times")
+            numbers.add(re.sub("[^0-9]", "", text[:-9])[-8:])
+        assert len(numbers) == 1
+    plain = ["6635556869", "+0 663 555", "978-3-16-148410-0", "3.14159 2653", "192.168.300.1"]
+    assert pseudonymized(spark, plain) == plain
+
+
+def test_date_orders(spark):
+    same = ["1999-02-28", "1999/02/28", "1999.02.28", "28.02.1999", "02/28/1999", "28/02/1999", "28-02-1999", "02-28-1999",
+            "28.2.1999", "2/28/1999"]
+    got = pseudonymized(spark, [f"born {date}." for date in same])
+    year, month, day = got[0][5:-1].split("-")
+    assert (year, month, day) != ("1999", "02", "28")
+    forms = ["{y}-{m}-{d}", "{y}/{m}/{d}", "{y}.{m}.{d}", "{d}.{m}.{y}", "{m}/{d}/{y}", "{d}/{m}/{y}", "{d}-{m}-{y}",
+             "{m}-{d}-{y}"]
+    assert got[:8] == [f"born {form.format(y=year, m=month, d=day)}." for form in forms]
+    assert got[8:] == [f"born {int(day)}.{int(month)}.{year}.", f"born {int(month)}/{int(day)}/{year}."]
+    assert "28.02" not in pseudonymized(spark, ["28.02.1999-28.02.2001"])[0]
+    plain = ["30.02.1999", "13/13/1999", "1.2.3", "1.2.1999.4"]
+    assert pseudonymized(spark, plain) == plain
+
+
+def test_dates_in_two_orders_never_fall_together(spark):
+    dates = spark.range(3000).select(F.date_add(F.lit("1950-01-01").cast("date"), F.col("id").cast("int")).alias("date"))
+    both = dates.select(F.explode(F.array(*[F.date_format("date", order) for order in ("MM/dd/yyyy", "dd/MM/yyyy")])).alias(
+        "text")).distinct()
+    assert pseudonymize(both, "a key").select("text").distinct().count() == both.count()
+
+
 def test_pseudonyms_are_a_permutation(spark):
     days = spark.range(3000).select(F.col("id").alias("doc_id"), F.date_format(
         F.date_add(F.lit("1950-01-01").cast("date"), F.col("id").cast("int")), "yyyy-MM-dd").alias("text"))
