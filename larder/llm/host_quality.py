@@ -4,7 +4,8 @@ Each document is measured and held against a few rules. A host (a web domain, a
 feed, a source) is then judged by the share of its documents that fail, shrunk
 towards the corpus average: a beta prior, fitted to all hosts, keeps a host with
 three unlucky documents from being rejected, while a host with thousands of bad
-ones is. Documents of rejected hosts go even where they pass by themselves.
+ones is. The average can only spare a host: one whose own documents mostly pass is
+never rejected. Documents of rejected hosts go even where they pass by themselves.
 """
 
 from __future__ import annotations
@@ -81,7 +82,8 @@ def _covered(starts: Column) -> Column:
 
 def judge_hosts(measured: DataFrame, host_col: str = "source", max_failure: float = MAX_HOST_FAILURE) -> DataFrame:
     """One row per host: ``host``, ``n_docs``, ``n_failed`` and ``failure``, the
-    share of failing documents after shrinkage, and ``rejected``.
+    share of failing documents after shrinkage, and ``rejected``, whether both
+    this and the host's own share exceed ``max_failure``.
 
     The prior's mean is the failing share of the corpus; its weight comes from
     how much hosts differ beyond chance. With one host, or hosts that don't
@@ -100,7 +102,8 @@ def judge_hosts(measured: DataFrame, host_col: str = "source", max_failure: floa
     between = max(0.0, (total["squares"] or 0.0) / n - mean * mean - chance)
     weight = F.col("n_docs") * between
     shrunk = mean + (share - mean) * F.coalesce(F.try_divide(weight, weight + mean * (1 - mean)), F.lit(0.0))
-    return hosts.withColumn("failure", shrunk).withColumn("rejected", F.col("failure") > max_failure)
+    return hosts.withColumn("failure", shrunk).withColumn(
+        "rejected", (F.col("failure") > max_failure) & (share > max_failure))
 
 
 def apply_host_verdicts(measured: DataFrame, host_col: str = "source",

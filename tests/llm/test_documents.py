@@ -103,6 +103,15 @@ def test_bad_hosts_take_their_documents_along(spark):
     assert keep_good(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_clean_hosts_stay_where_most_documents_fail(spark):
+    good = " ".join(WORDS[:30])
+    rows = [(i, "bad", f"host{i % 20}", "", 0) for i in range(200)] + [(200, good, "clean", "", 0), (201, good, "clean", "", 0)]
+    for docs in (rows, [(i, good if i % 3 == 0 else "bad", f"host{i // 3}", "", 0) for i in range(90)] + rows[200:]):
+        measured = measure(spark.createDataFrame(docs, SCHEMA))
+        assert "clean" not in {r["host"] for r in judge_hosts(measured).where("rejected").collect()}
+        assert apply_host_verdicts(measured).where("kept").count() == 2
+
+
 def test_targets_share_what_small_sources_cannot_give():
     assert targets({"a": 10, "b": 100, None: 100}, {"a": 3, "b": 1, None: 2}, 1.0, 2.0) == pytest.approx(
         {"a": 20, "b": 190 / 3, None: 380 / 3})
