@@ -121,17 +121,24 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``component_id`` is the smallest identifier that links lead to, the row's
     own included. Texts without words have no shingles and link with nothing;
     null identifiers keep a null component. Repeated rows fall together. Sets
-    are compared by 64-bit hashes of their shingles.
+    are compared by 64-bit hashes of their shingles. An identifier may stand on
+    different texts; each is compared by itself.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return _components(docs, id_col, text_col).drop("digest")
+
+
+def _components(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``link_components`` with ``digest``, which tells texts of one identifier apart."""
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("digest"))
     id_type, lists = texts.schema["id"].dataType.simpleString(), ", ".join(f"{name} array<long>" for name in NAMES)
-    sets = stored(texts.mapInArrow(_describe, f"id {id_type}, n_shingles long, key long, home int, guest int, {lists}"),
+    sets = stored(texts.mapInArrow(_describe, f"id {id_type}, digest long, n_shingles long, key long, home int, guest int, {lists}"),
                   "sets")
     first = sets.where("key is not null").groupBy("key").agg(F.min("id").alias("first"))
 
     cells = _cells(sets)
-    wanted = cells.select("key").distinct().join(first, "key").withColumnRenamed("first", "id")
-    members = stored(texts.join(wanted, "id").dropDuplicates(["key"])
+    wanted = (cells.select("key").distinct().join(first, "key")
+              .groupBy(F.col("first").alias("id")).agg(F.collect_list("key").alias("keys")))
+    members = stored(texts.join(wanted, "id").dropDuplicates(["id", "digest"])
                      .mapInPandas(_elements, f"key long, elements binary, size long, {SKETCH}"), "elements")
     labels = _link(cells, members)
 
@@ -139,7 +146,7 @@ def link_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smallest = groups.groupBy("label").agg(F.min("first").alias("component_id"))
     named = groups.join(smallest, "label").select("key", "component_id")
     return sets.join(named, "key", "left").select(
-        "id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
+        "id", "digest", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,8 +170,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                    zip(zip(*counts, strict=True), (pa.int64(), pa.int64(), pa.int32(), pa.int32()), strict=True)]
         lists = [pa.ListArray.from_arrays(np.cumsum([0, *map(len, own)]).astype(np.int32), np.concatenate(own))
                  for own in entries]
-        yield pa.RecordBatch.from_arrays([batch.column("id"), *columns, *lists],
-                                         ["id", "n_shingles", "key", "home", "guest", *NAMES])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("digest"), *columns, *lists],
+                                         ["id", "digest", "n_shingles", "key", "home", "guest", *NAMES])
 
 
 def _cells(sets: DataFrame) -> DataFrame:
@@ -189,10 +196,13 @@ def _cells(sets: DataFrame) -> DataFrame:
 
 
 def _elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The sets of the texts, without those whose key isn't among the wanted ``keys`` of their identifier."""
     for batch in batches:
-        sets = [shingles(text) for text in batch["text"]]
+        found = [(set_key(elements), elements) for elements in map(shingles, batch["text"])]
+        found = [own for own, keys in zip(found, batch["keys"], strict=True) if own[0] in keys]
+        sets = [elements for _, elements in found]
         columns = np.array([sketch(elements) for elements in sets]).reshape(-1, SKETCH_WORDS).T
-        yield pd.DataFrame({"key": batch["key"], "elements": [s.tobytes() for s in sets], "size": [len(s) for s in sets]}
+        yield pd.DataFrame({"key": [key for key, _ in found], "elements": [s.tobytes() for s in sets], "size": [len(s) for s in sets]}
                            | {f"odd{k}": column for k, column in enumerate(columns)})
 
 
@@ -278,6 +288,7 @@ def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that have the smallest identifier of their
     component, with their columns unchanged. Rows with a null identifier stay."""
-    others = (link_components(docs, id_col, text_col).where("id != component_id")
-              .select(F.col("id").alias("dropped_id")).distinct())
-    return docs.join(others, docs[id_col] == F.col("dropped_id"), "left_anti")
+    others = (_components(docs, id_col, text_col).where("id != component_id")
+              .select(F.col("id").alias("dropped_id"), F.col("digest").alias("dropped_digest")).distinct())
+    return docs.join(others, (docs[id_col] == F.col("dropped_id"))
+                     & (F.xxhash64(docs[text_col]) == F.col("dropped_digest")), "left_anti")

@@ -157,6 +157,16 @@ def test_near_duplicate_groups(docs):
     assert {r["doc_id"] for r in drop_near_duplicates(docs).collect()} == {i for i, g in enumerate(group) if i == g}
 
 
+def test_texts_under_one_identifier_are_compared_apart(spark):
+    rng = random.Random(8)
+    first, second, alone = ([rng.choice(WORDS) for _ in range(100)] for _ in range(3))
+    rows = [(0, first), (5, [*first, "w1"]), (5, second), (5, alone), (7, [*second, "w2"]), (7, first[::-1])]
+    docs = spark.createDataFrame([(i, " ".join(words), "", "", n) for n, (i, words) in enumerate(rows)], SCHEMA)
+    got = sorted((r["id"], r["component_id"]) for r in link_components(docs).collect())
+    assert got == [(0, 0), (5, 0), (5, 5), (5, 5), (7, 5), (7, 7)]
+    assert sorted(r["digest"] for r in drop_near_duplicates(docs).collect()) == [0, 2, 3, 5]
+
+
 def test_index_has_a_common_entry_for_every_linked_pair():
     import numpy as np
     rng = np.random.default_rng(1)
