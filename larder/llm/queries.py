@@ -1,7 +1,7 @@
 """Jobs over a folder of corpus tables, one per operator.
 
-Each takes ``(spark, folder)``, reads the whole ``documents`` table and returns
-one row per document.
+Each takes ``(spark, folder)`` and reads a whole table, most of them ``documents``,
+with one row per document in the result.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.byte_classifier import score_documents, train_on
+from larder.llm.divergence import audit_sources
 from larder.llm.exact_dedup import mark_duplicates
 from larder.llm.host_quality import apply_host_verdicts, measure
 from larder.llm.line_dedup import drop_repeated_lines
@@ -23,6 +24,7 @@ from larder.llm.pseudonyms import pseudonymize
 from larder.llm.repeated_text import mark_repeats, remove_repeats
 from larder.llm.scratch import stored
 from larder.llm.token_counts import count_tokens
+from larder.llm.whitening import fit_whitening, usable, whiten
 
 # Stands in for the secret that a real run takes from its own configuration.
 EXAMPLE_KEY = "example key"
@@ -105,3 +107,21 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the lines that match an earlier one."""
     return drop_repeated_lines(documents(spark, folder), carry=["doc_id"]).select(
         "doc.doc_id", "n_lines", "n_removed", "text")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of a language are apart, and the words that set each one apart."""
+    return audit_sources(documents(spark, folder))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight strongest components of all, each scaled to variance 1.
+
+    ``deviation`` is null where it doesn't fit a long, which takes hundreds of millions of rows.
+    """
+    rows = usable(spark.read.parquet(f"{folder}/embeddings.parquet"), carry=["vec_id"])
+    fit = fit_whitening(rows)
+    return whiten(rows, fit).select(
+        "doc.vec_id", "component", F.lit(fit.n if fit else 0).cast("long").alias("n"),
+        F.expr("try_cast(deviation as long)").alias("deviation"), "whitened",
+        "explained", F.lit(fit.identity_error if fit else 0.0).alias("identity_error"))
