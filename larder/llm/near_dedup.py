@@ -18,12 +18,15 @@ segments:
   that can't suffice either, by single shingles.
 
 Candidates are verified on the whole sets. Large groups of near copies are never
-paired off in full: rounds of tests against random partners join most of a group
-first, and only pairs that still lie in different groups are tested one by one.
+paired off in full. The copies with the fewest changes share their subsets with
+the most others, and most of a group links to one of them. So rounds of tests
+against such a hub join nearly all of it first, one test for each group joined so
+far, and only pairs that still lie in different groups are tested one by one.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -36,7 +39,7 @@ from pyspark.sql.window import Window
 from larder.llm.components import connected_components
 from larder.llm.hashing import mix, shingles
 from larder.llm.repeats import repeated_names
-from larder.llm.scratch import stored
+from larder.llm.scratch import briefly_stored, stored
 
 SMALLEST = 4  # smaller sets link only with equal ones
 BAND_RATIO = 1.5
@@ -45,8 +48,8 @@ SEGMENTS_PER_SIZE = 0.43
 # Roles of an index entry, in the two lowest bits of a set's key.
 HOME, GUEST, LOOSE = 0, 1, 2
 NAMES = ("home_names", "guest_names", "loose_names")
-# Rounds of random partners go on while at least this share of the tests links.
-WORTHWHILE = 0.05
+# A group stops looking for hubs to link with after so many tests in a row that failed.
+PATIENCE = 2
 # A set's sketch holds, for this many classes of elements, whether their number is odd. Two sets differ in at least as
 # many elements as their sketches in bits.
 SKETCH_WORDS = 16
@@ -131,11 +134,12 @@ def _components(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``link_components`` with ``digest``, which tells texts of one identifier apart."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("digest"))
     id_type, lists = texts.schema["id"].dataType.simpleString(), ", ".join(f"{name} array<long>" for name in NAMES)
-    sets = stored(texts.mapInArrow(_describe, f"id {id_type}, digest long, n_shingles long, key long, home int, guest int, {lists}"),
-                  "sets")
+    with briefly_stored(texts.mapInArrow(
+            _describe, f"id {id_type}, digest long, n_shingles long, key long, home int, guest int, {lists}"), "sets") as indexed:
+        cells = _cells(indexed)
+        sets = stored(indexed.select("id", "digest", "n_shingles", "key"), "keys")
     first = sets.where("key is not null").groupBy("key").agg(F.min("id").alias("first"))
 
-    cells = _cells(sets)
     wanted = (cells.select("key").distinct().join(first, "key")
               .groupBy(F.col("first").alias("id")).agg(F.collect_list("key").alias("keys")))
     members = stored(texts.join(wanted, "id").dropDuplicates(["id", "digest"])
@@ -175,24 +179,27 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cells(sets: DataFrame) -> DataFrame:
-    """Shared subsets of the sets that may have a partner: ``name``, ``key``, and
-    ``probe``, whether the set looks for partners there."""
+    """Shared subsets of the sets that may have a partner: ``name``, ``key``,
+    ``probe``, whether the set looks for partners there, and ``central``, with how
+    many sets it shares its subsets on average."""
     by_role = F.explode(F.array(*[F.struct(F.lit(role).cast("long").alias("role"), F.col(name).alias("names"))
                                   for role, name in enumerate(NAMES)])).alias("own")
     entries = sets.select("key", by_role).select(F.explode("own.names").alias("name"),
                                                  F.col("key").bitwiseOR(F.col("own.role")).alias("entry"))
-    shared = stored(repeated_names(entries), "shared")
-    spare = sets.where("home is not null").groupBy("key").agg(F.first("home").alias("home"),
-                                                              F.first("guest").alias("guest"))
-    costs = shared.groupBy("name").agg(F.count("*").alias("cost"))
-    own = Window.partitionBy("entry")
-    role = F.col("entry").bitwiseAND(3)
-    ranked = (shared.join(costs, "name")
-              .withColumns({"place": F.row_number().over(own.orderBy("cost", "name")), "n": F.count("*").over(own)})
-              .withColumn("key", F.col("entry").bitwiseAND(~3)).join(spare, "key"))
-    needed = F.when(role == LOOSE, F.col("n")).otherwise(
-        F.col("n") - F.when(role == GUEST, F.col("guest")).otherwise(F.col("home")))
-    return stored(ranked.where(needed > 0).select("name", "key", (F.col("place") <= needed).alias("probe")), "cells")
+    with briefly_stored(repeated_names(entries), "shared") as shared:
+        spare = sets.where("home is not null").groupBy("key").agg(F.first("home").alias("home"),
+                                                                  F.first("guest").alias("guest"))
+        costs = shared.groupBy("name").agg(F.count("*").alias("cost"))
+        own = Window.partitionBy("entry")
+        role = F.col("entry").bitwiseAND(3)
+        ranked = (shared.join(costs, "name")
+                  .withColumns({"place": F.row_number().over(own.orderBy("cost", "name")), "n": F.count("*").over(own),
+                                "central": F.avg("cost").over(own)})
+                  .withColumn("key", F.col("entry").bitwiseAND(~3)).join(spare, "key"))
+        needed = F.when(role == LOOSE, F.col("n")).otherwise(
+            F.col("n") - F.when(role == GUEST, F.col("guest")).otherwise(F.col("home")))
+        return stored(ranked.where(needed > 0).select(
+            "name", "key", (F.col("place") <= needed).alias("probe"), "central"), "cells")
 
 
 def _elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -213,31 +220,35 @@ def sketch(elements: np.ndarray) -> np.ndarray:
 
 def _link(cells: DataFrame, members: DataFrame) -> DataFrame:
     """``key`` and ``label`` of all sets in ``cells``; linked sets share a label."""
-    labels = stored(cells.select("key", F.col("key").alias("label")).distinct(), "labels")
-    turn, worthwhile = 0, True
-    while worthwhile:
-        turn += 1
-        pairs = stored(_random_partners(cells.join(labels, "key"), turn), "pairs")
-        links = stored(_verified(pairs, members), "links")
-        tested, linked = pairs.count(), links.count()
-        labels = _merge(labels, links) if linked else labels
-        worthwhile = linked > WORTHWHILE * tested
-    open_cells = cells.join(labels, "key").join(members.drop("elements"), "key")
-    links = stored(_verified(_open_pairs(open_cells), members), "links")
+    labels = stored(cells.select("key", F.col("key").alias("label"), F.lit(0).alias("failed")).distinct(), "labels")
+    for turn in itertools.count():
+        pairs = stored(_hub_tests(cells.join(labels, "key"), turn), "pairs")
+        if pairs.isEmpty():
+            break
+        labels = _merge(labels, stored(_verified(pairs, members), "links"))
+    links = stored(_verified(_open_pairs(cells.join(labels, "key"), members.drop("elements")), members), "links")
     return _merge(labels, links)
 
 
-def _random_partners(cells: DataFrame, turn: int) -> DataFrame:
-    """One pair for every set: with a random set that shares a subset and has another label."""
-    ticket = F.struct(F.xxhash64("key", F.lit(turn)).alias("draw"), "key", "label")
-    ends = cells.groupBy("name").agg(F.min(ticket).alias("low"), F.max(ticket).alias("high"))
-    partner = F.when(F.col("low.label") != F.col("label"), F.col("low")).when(
-        F.col("high.label") != F.col("label"), F.col("high"))
-    return (cells.join(ends, "name").withColumn("partner", partner).where("partner is not null")
-            .groupBy(F.col("key").alias("a")).agg(F.min_by("partner.key", F.xxhash64("name", F.lit(turn))).alias("b")))
+def _hub_tests(cells: DataFrame, turn: int) -> DataFrame:
+    """A pair for every label that hasn't given up: one of its sets and a hub of another label that shares a subset.
 
-
-def _open_pairs(cells: DataFrame) -> DataFrame:
+    Hubs are drawn at random, much more often the more central they are; the first turn takes the most central.
+    """
+    draw = (F.pmod(F.xxhash64("key", F.lit(turn)), F.lit(1 << 20)) + 1) / (1 << 20) if turn else F.lit(0.5)
+    weight = F.pow("central", F.lit(4.0))
+    ticket = F.struct((F.log(draw) / weight).alias("score"), "key")
+    best = cells.groupBy("name", "label").agg(F.max(ticket).alias("hub"), F.min("failed").alias("failed"))
+    place = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("hub")))
+    leading = best.withColumn("place", place).where("place <= 2").groupBy("name").agg(
+        *[F.max(F.when(F.col("place") == k, F.struct("hub", "label"))).alias(f"hub{k}") for k in (1, 2)]).where("hub2 is not null")
+    partner = F.when(F.col("hub1.label") != F.col("label"), F.col("hub1.hub")).otherwise(F.col("hub2.hub"))
+    return (best.where(F.col("failed") < PATIENCE).join(leading, "name").withColumn("partner", partner)
+            .groupBy("label").agg(F.max(F.struct("partner.score", F.col("hub.key").alias("a"), F.col("partner.key").alias("b")))
+                                  .alias("pair")).select("pair.a", "pair.b"))
+
+
+def _open_pairs(cells: DataFrame, sketches: DataFrame) -> DataFrame:
     """Every pair of sets that share a subset but not a label, once, unless
     their sketches alone show that they differ too much.
 
@@ -247,7 +258,7 @@ def _open_pairs(cells: DataFrame) -> DataFrame:
     largest = (cells.groupBy("name", "label").agg(F.count("*").alias("n"))
                .groupBy("name").agg(F.max_by("label", F.struct("n", "label")).alias("largest"), F.count("*").alias("k"))
                .where("k > 1").drop("k"))
-    mixed = cells.join(largest, "name")
+    mixed = cells.join(largest, "name").join(sketches, "key")
     a = mixed.where("probe and label != largest").alias("a")
     b = mixed.alias("b")
     apart = sum(F.bit_count(F.col(f"a.odd{k}").bitwiseXOR(F.col(f"b.odd{k}"))) for k in range(SKETCH_WORDS))
@@ -277,12 +288,13 @@ def similar(a: bytes, b: bytes) -> bool:
 
 
 def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Labels after joining the groups that links connect."""
+    """Labels after joining the groups that links connect; the others have failed once more."""
     name: Callable = lambda side: labels.select(F.col("key").alias(side), F.col("label").alias(f"l{side}"))
     joined = connected_components(links.join(name("a"), "a").join(name("b"), "b").select(
         F.col("la").alias("a"), F.col("lb").alias("b")))
-    return stored(labels.join(joined, labels["label"] == joined["node"], "left")
-                  .select("key", F.coalesce("component", "label").alias("label")), "labels")
+    return stored(labels.join(joined, labels["label"] == joined["node"], "left").select(
+        "key", F.coalesce("component", "label").alias("label"),
+        F.when(F.col("component").isNull(), F.col("failed") + 1).otherwise(0).alias("failed")), "labels")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -290,5 +302,6 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     component, with their columns unchanged. Rows with a null identifier stay."""
     others = (_components(docs, id_col, text_col).where("id != component_id")
               .select(F.col("id").alias("dropped_id"), F.col("digest").alias("dropped_digest")).distinct())
+    others = stored(others, "near_copies")  # small beside the texts, which then needn't move
     return docs.join(others, (docs[id_col] == F.col("dropped_id"))
                      & (F.xxhash64(docs[text_col]) == F.col("dropped_digest")), "left_anti")

@@ -2,20 +2,55 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from larder.session import work_path
 
+# Folders that this process has made and not yet deleted.
+_folders: list[str] = []
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back.
 
     Later steps then start from the written rows, however many executors go
-    meanwhile. The folder is new on every call and goes when the session ends.
+    meanwhile. The folder is new on every call. It goes with ``discard_stored``, or
+    when the session ends.
     """
     spark = df.sparkSession
     path = work_path(spark, f"corpus/{name}", fresh=True)
+    _folders.append(path)
     df.write.parquet(path, compression="zstd")
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def briefly_stored(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``stored`` for the length of a block, which must write what it makes of the rows."""
+    spark = df.sparkSession
+    result = stored(df, name)
+    path = _folders[-1]
+    try:
+        yield result
+    finally:
+        _delete(spark, path)
+
+
+def discard_stored(spark: SparkSession) -> None:
+    """Delete what ``stored`` has written so far.
+
+    Only for when every result that rests on it has been written or used.
+    """
+    for path in list(_folders):
+        _delete(spark, path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    _folders.remove(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
