@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.text import beside_doc, whole_rows
+
 WIDTH = 5
 FILTERS = 16
 CHUNK_BYTES = 1 << 16
@@ -123,6 +125,5 @@ def score_documents(docs: DataFrame, net: ByteNet, text_col: str = "text", carry
         for batch in batches:
             yield pd.DataFrame({"doc": batch["doc"], "score": [net.score(text) for text in batch["text"]]})
 
-    rows = docs.select(F.struct(*[F.col(c) for c in (carry or docs.columns)]).alias("doc"),
-                       F.col(text_col).alias("text"))
-    return rows.mapInPandas(score, f"doc {rows.schema['doc'].dataType.simpleString()}, score double")
+    rows = docs.select(whole_rows(carry or docs.columns), F.col(text_col).alias("text"))
+    return rows.mapInPandas(score, beside_doc(rows, "score double"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.scratch import stored
-from larder.llm.text import lower_ascii
+from larder.llm.text import lower_ascii, whole_rows
 
 FAN_IN_BITS = 3
 FAN_IN = 1 << FAN_IN_BITS
@@ -41,7 +41,7 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         raise ValueError("keep must be 'smallest' or 'largest'")
     text = lower_ascii(F.coalesce(F.col(text_col), F.lit("")))
     rows = stored(docs.select(
-        F.struct(*[F.col(c) for c in (carry or docs.columns)]).alias("doc"), F.col(id_col).alias("id"),
+        whole_rows(carry or docs.columns), F.col(id_col).alias("id"),
         F.unhex(F.sha2(text, 256)).alias("digest"), F.octet_length(text).alias("n_bytes"),
         F.monotonically_increasing_id().alias("row")), "digests")
 
@@ -61,7 +61,9 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 .agg(best("best").alias("best"), F.sum("copies").alias("copies"),
                      F.flatten(F.collect_list("origins")).alias("origins")))
 
-    groups = runs.where("copies > 1").select("digest", "n_bytes", "best", "copies", F.explode("origins").alias("run"))
+    # Written first: where copies are few, the documents needn't move to meet their groups.
+    groups = stored(runs.where("copies > 1").select(
+        "digest", "n_bytes", "best", "copies", F.explode("origins").alias("run")), "copies")
     return rows.join(groups, ["run", "digest", "n_bytes"], "left").select(
         "doc",
         F.when(F.col("best").isNull(), F.col("id")).otherwise(F.col("best.id")).alias("keep_id"),

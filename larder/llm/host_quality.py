@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.scratch import stored
-from larder.llm.text import GAP, WORD, words
+from larder.llm.text import GAP, WORD, whole_rows, words
 
 WINDOW = 5
 MIN_WORDS = 10
@@ -35,7 +35,7 @@ def measure(docs: DataFrame, text_col: str = "text", carry: list[str] | None = N
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    measured = docs.select(F.struct(*[F.col(c) for c in (carry or docs.columns)]).alias("doc"),
+    measured = docs.select(whole_rows(carry or docs.columns),
                            F.col(text_col).alias("text"))
     measured = measured.withColumns({
         "words": words(text), "lines": lines,
@@ -109,7 +109,8 @@ def judge_hosts(measured: DataFrame, host_col: str = "source", max_failure: floa
 def apply_host_verdicts(measured: DataFrame, host_col: str = "source",
                         max_failure: float = MAX_HOST_FAILURE) -> DataFrame:
     """``measured`` with ``kept``: false for failing documents and those of rejected hosts."""
-    rejected = judge_hosts(measured, host_col, max_failure).where("rejected").select("host", "rejected")
+    # Written first: few hosts are rejected as a rule, and then the documents needn't move.
+    rejected = stored(judge_hosts(measured, host_col, max_failure).where("rejected").select("host", "rejected"), "rejected")
     return (measured.join(rejected, F.col("doc")[host_col].eqNullSafe(F.col("host")), "left")
             .withColumn("kept", ~F.col("base_failed") & F.col("rejected").isNull())
             .drop("host", "rejected"))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from larder.llm.scratch import stored
-from larder.llm.text import WORD, lower_ascii, words
+from larder.llm.text import WORD, lower_ascii, whole_rows, words
 
 SHINGLE_WORDS = 5
 
@@ -44,7 +44,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     compared by hashes.
     """
     carry = carry or [c for c in docs.columns if c != text_col]
-    rows = docs.select(F.struct(*[F.col(c) for c in carry]).alias("doc"), F.col(id_col).alias("id"),
+    rows = docs.select(whole_rows(carry), F.col(id_col).alias("id"),
                        F.xxhash64(text_col).alias("version"), F.split(text_col, "\n").alias("lines"))
     line = lower_ascii(F.col("line"))
     firsts = (rows.select("id", "version", F.posexplode("lines").alias("at", "line")).where(F.col("line").rlike(WORD))

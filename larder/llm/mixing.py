@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.scratch import stored
-from larder.llm.text import word_count
+from larder.llm.text import whole_rows, word_count
 
 SHARD_WORDS = 20_000_000
 # Documents that are tried one by one to hit a source's target.
@@ -90,7 +90,7 @@ def mix_sources(docs: DataFrame, weights: Callable[[list], dict], share: float =
     """
     spark = docs.sparkSession
     rows = stored(docs.select(
-        F.struct(*[F.col(c) for c in (carry or docs.columns)]).alias("doc"), F.col(source_col).alias("source"),
+        whole_rows(carry or docs.columns), F.col(source_col).alias("source"),
         word_count(F.col(text_col)).alias("size"), F.monotonically_increasing_id().alias("row"),
         F.xxhash64(F.lit(SEED), F.col(id_col)).alias("draw")), "sizes")
     sums = rows.groupBy("source").agg(F.count("*").alias("docs"), F.sum("size").alias("size"))
@@ -103,8 +103,9 @@ def mix_sources(docs: DataFrame, weights: Callable[[list], dict], share: float =
 
     rows = (rows.join(F.broadcast(shares), rows["source"].eqNullSafe(shares["source"]))
             .drop("source").withColumn("block", F.pmod("draw", "blocks").cast("int")))
-    chosen = _close(rows, plan)
-    dealt = _deal(spark, plan, shard_words)
+    # Both are small beside the documents, which then needn't move.
+    chosen = stored(_close(rows, plan), "closing")
+    dealt = stored(_deal(spark, plan, shard_words), "dealt_blocks")
     extra = (F.col("block") < F.col("closing_from")) | F.col("chosen").isNotNull()
     return (rows.join(chosen, "row", "left").join(dealt, ["k", "block"], "left")
             .select("doc", "size", "source_size", "target", "draw",

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.pieces import Pieces, pre_tokens
+from larder.llm.text import beside_doc, whole_rows
 
 # Characters of text that are split into pre-tokens at once, and words kept from
 # one batch to the next; both bound a task's memory.
@@ -218,9 +219,8 @@ def encode_documents(docs: DataFrame, pieces: Pieces, text_col: str = "text",
                      pa.ListArray.from_arrays(offsets, np.concatenate(tokens).astype(np.int32))], ["doc", "tokens"])
                 done = to
 
-    rows = docs.select(F.struct(*[F.col(c) for c in (carry or docs.columns)]).alias("doc"),
-                       F.col(text_col).alias("text"))
-    return rows.mapInArrow(encode, f"doc {rows.schema['doc'].dataType.simpleString()}, tokens array<int>")
+    rows = docs.select(whole_rows(carry or docs.columns), F.col(text_col).alias("text"))
+    return rows.mapInArrow(encode, beside_doc(rows, "tokens array<int>"))
 
 
 def decode_tokens(encoded: DataFrame, pieces: Pieces) -> DataFrame:
@@ -232,8 +232,7 @@ def decode_tokens(encoded: DataFrame, pieces: Pieces) -> DataFrame:
             column = batch.column("tokens")
             texts = [decoder.decode(column[i].values.to_numpy()) if column[i].is_valid else ""
                      for i in range(len(column))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             [*batch.schema.names, "text"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(texts, pa.string())], ["doc", "text"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(decode, f"{fields}, text string")
+    rows = encoded.select(whole_rows(encoded.columns), "tokens")
+    return rows.mapInArrow(decode, beside_doc(rows, "text string")).select("doc.*", "text")

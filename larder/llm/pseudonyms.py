@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.text import whole_rows
+
 ROUNDS = 8
 
 
@@ -61,8 +63,7 @@ DRAWS = 100
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", carry: list[str] | None = None) -> DataFrame:
     """One row per input row: ``doc`` (a struct of the ``carry`` columns, by
     default all), ``text`` with pseudonyms, and ``n_replaced``. A null text stays null."""
-    found = docs.select(F.struct(*[F.col(c) for c in (carry or docs.columns)]).alias("doc"),
-                        F.col(text_col).alias("text"))
+    found = docs.select(whole_rows(carry or docs.columns), F.col(text_col).alias("text"))
     found = found.withColumn("cards", F.when(F.col("text").rlike("[0-9]{4}"), _cards("text")))
     # Only valid cards are looked for, so no number beside one can join it or hide it.
     found = found.withColumn("wanted", F.when(F.size("cards") > 0, F.concat(

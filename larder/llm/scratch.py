@@ -11,14 +11,14 @@ from larder.session import work_path
 
 # Folders that this process has made and not yet deleted.
 _folders: list[str] = []
+_of_last_stage: list[str] = []
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back.
 
     Later steps then start from the written rows, however many executors go
-    meanwhile. The folder is new on every call. It goes with ``discard_stored``, or
-    when the session ends.
+    meanwhile. The folder is new on every call and goes when the session ends, if not before.
     """
     spark = df.sparkSession
     path = work_path(spark, f"corpus/{name}", fresh=True)
@@ -41,13 +41,17 @@ def briefly_stored(df: DataFrame, name: str) -> Iterator[DataFrame]:
         _delete(spark, path)
 
 
-def discard_stored(spark: SparkSession) -> None:
-    """Delete what ``stored`` has written so far.
+@contextmanager
+def next_stage(spark: SparkSession) -> Iterator[None]:
+    """A block that builds one stage of a chain whose results are written one by one.
 
-    Only for when every result that rests on it has been written or used.
+    What the stage before has stored is deleted first, as its result is written by now.
     """
-    for path in list(_folders):
-        _delete(spark, path)
+    while _of_last_stage:
+        _delete(spark, _of_last_stage.pop())
+    before = set(_folders)
+    yield
+    _of_last_stage.extend(path for path in _folders if path not in before)
 
 
 def _delete(spark: SparkSession, path: str) -> None:

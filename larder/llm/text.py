@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 # Words are what stands between ASCII white space: space, tab, line feed,
 # vertical tab, form feed and carriage return.
@@ -27,3 +28,14 @@ def words(text: Column) -> Column:
 def word_count(text: Column) -> Column:
     """Number of words, as a long; 0 for a null text."""
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
+
+
+def whole_rows(columns: list[str]) -> Column:
+    """The columns as one struct ``doc``, in which no name can clash with an operator's own."""
+    return F.struct(*[F.col(f"`{c.replace('`', '``')}`") for c in columns]).alias("doc")
+
+
+def beside_doc(rows: DataFrame, column: str) -> StructType:
+    """Schema of ``doc`` as it is in ``rows``, whatever its names hold, and one more column such as ``n long``."""
+    name, kind = column.split(" ")
+    return StructType([rows.schema["doc"], StructField(name, DataType.fromDDL(kind))])

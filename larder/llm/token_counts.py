@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.pieces import Pieces, pre_tokens
+from larder.llm.text import beside_doc, whole_rows
 
 # A task starts a new trie when its own has this many nodes, to bound its memory.
 MAX_NODES = 1_000_000
@@ -83,6 +84,5 @@ def count_tokens(docs: DataFrame, pieces: Pieces, text_col: str = "text", carry:
         for batch in batches:
             yield pd.DataFrame({"doc": batch["doc"], "n_tokens": [trie.total(text) for text in batch["text"]]})
 
-    rows = docs.select(F.struct(*[F.col(c) for c in (carry or docs.columns)]).alias("doc"),
-                       F.col(text_col).alias("text"))
-    return rows.mapInPandas(count, f"doc {rows.schema['doc'].dataType.simpleString()}, n_tokens long")
+    rows = docs.select(whole_rows(carry or docs.columns), F.col(text_col).alias("text"))
+    return rows.mapInPandas(count, beside_doc(rows, "n_tokens long"))
