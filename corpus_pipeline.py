@@ -1,8 +1,10 @@
 """Documents to training tokens, stage by stage.
 
 Every stage takes ``(spark, docs, folder)`` and returns a DataFrame that is
-written before the next one reads it. All but the last return the columns of the
-documents table.
+written before the next one reads it, so each begins by deleting the intermediate
+tables of the stages before. All but the last return the columns of the documents
+table. Null and empty texts fail the quality rules; repeated rows and copies leave
+one row; an empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -18,22 +20,26 @@ from larder.llm.mixing import cyclic_weights, mix_sources, write_order
 from larder.llm.near_dedup import drop_near_duplicates
 from larder.llm.piece_codec import encode_documents
 from larder.llm.queries import documents, pieces
+from larder.llm.scratch import next_stage
 from larder.session import work_path
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the text rules or come from a source that mostly does."""
-    return keep_good(docs)
+    with next_stage(spark):
+        return keep_good(docs)
 
 
 def drop_equal_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents with equal texts, keep the one with the smallest identifier."""
-    return drop_duplicates(docs)
+    with next_stage(spark):
+        return drop_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near-duplicates, keep the document with the smallest identifier."""
-    return drop_near_duplicates(docs)
+    with next_stage(spark):
+        return drop_near_duplicates(docs)
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,14 +48,19 @@ def balance_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     A small source is repeated up to twice; documents of a large one may be left
     out. Rows come in training order.
     """
-    return write_order(mix_sources(docs, lambda sources: cyclic_weights(sources, (1,))))
+    with next_stage(spark):
+        return write_order(mix_sources(docs, lambda sources: cyclic_weights(sources, (1,))))
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document of the mix."""
-    carried = [c for c in docs.columns if c != "text"]
-    return encode_documents(docs, pieces(), carry=carried).select(
-        "doc.*", F.size("tokens").cast("long").alias("n_tokens"), "tokens")
+    """Token ids of every document of the mix, in place of its text.
+
+    Columns ``tokens`` and ``n_tokens`` that the documents bring along are replaced.
+    """
+    with next_stage(spark):
+        carried = [c for c in docs.columns if c not in ("text", "tokens", "n_tokens")]
+        return encode_documents(docs, pieces(), carry=carried).select(
+            "doc.*", F.size("tokens").cast("long").alias("n_tokens"), "tokens")
 
 
 STAGES = [
