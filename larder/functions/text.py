@@ -93,53 +93,61 @@ def head_word(c: Column) -> Column:
     return _first_longest(F.transform(chosen, _singular))
 
 
-# A quoted Python string without a raw line break; escapes may span anything.
-_SQ = r"'(?:[^'\\\n\r]++|\\[\s\S])*+'"
-_DQ = r'"(?:[^"\\\n\r]++|\\[\s\S])*+"'
-_ELEM = "(?:" + _SQ + "|" + _DQ + ")"
+# A backslash and what it escapes: any character, or a number that names one.
+_ESCAPE = r"\\(?:[^xuUN]|x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U(?:0010|000[0-9a-fA-F])[0-9a-fA-F]{4})"
+# A quoted Python string without a raw line break.
+_SQ = r"'(?:[^'\\\n\r]++|" + _ESCAPE + ")*+'"
+_DQ = r'"(?:[^"\\\n\r]++|' + _ESCAPE + ')*+"'
+_STRING = "(?:" + _SQ + "|" + _DQ + ")"
 _SP = r"[ \t\f\n\r]*"
+# Strings in a row are one element.
+_ELEM = "(?:" + _STRING + "(?:" + _SP + _STRING + ")*+)"
+_IN_A_ROW = "['\"]" + _SP + "['\"]"
 LIST_LITERAL = "^" + _SP + r"\[(?:" + _SP + _ELEM + _SP + ",)*+" + _SP + "(?:" + _ELEM + _SP + r")?\]" + _SP + "$"
 TUPLE_LITERAL = ("^" + _SP + r"\(" + _SP + "(?:(?:" + _ELEM + _SP + "," + _SP + ")++(?:" + _ELEM + _SP + ")?)?"
                  + r"\)" + _SP + "$")
-_TOKEN = "(" + _ELEM + ")"
 
-# Simple backslash escapes of Python string literals and what they stand for.
-_ESCAPES = [("\\\\'", "'"), ('\\\\"', '"'), ("\\\\n", "\n"), ("\\\\t", "\t"), ("\\\\r", "\r"),
-            ("\\\\a", "\x07"), ("\\\\b", "\x08"), ("\\\\f", "\x0c"), ("\\\\v", "\x0b"), ("\\\\\n", "")]
+# What simple escapes of Python strings stand for; others that name no number keep their backslash.
+_ESCAPED = {"\\": "\\", "'": "'", '"': '"', "n": "\n", "t": "\t", "r": "\r", "a": "\x07", "b": "\x08", "f": "\x0c",
+            "v": "\x0b", "\n": ""}
+# One escape, with up to three octal digits.
+_ANY_ESCAPE = r"\\(?:x..|u.{4}|U.{8}|[0-7]{1,3}|[\s\S])"
 
 
-# Escapes that name a character by its number: hexadecimal or octal.
-_NUMBERED = r"\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|[0-7]{1,3})"
+def _character(escape: Column) -> Column:
+    """What one escape stands for. Halves of a surrogate pair are no characters and become U+FFFD."""
+    digits = F.substr(escape, F.lit(3))
+    number = F.lpad(F.when(escape.rlike(r"^\\[0-7]"), F.conv(F.substr(escape, F.lit(2)), 8, 16)).otherwise(digits), 8, "0")
+    result = F.when(escape.rlike(r"^\\[xuU0-7]"), F.when(number.rlike("^0000[dD][89a-fA-F]"), "\ufffd").otherwise(
+        F.decode(F.unhex(number), "UTF-32")))
+    for letter, value in _ESCAPED.items():
+        result = result.when(escape == "\\" + letter, value)
+    return result.otherwise(escape)
 
 
-def _numbered(code: Column) -> Column:
-    """The character of one numeric escape."""
-    number = F.when(code.rlike("^.[xuU]"), F.substr(code, F.lit(3))).otherwise(F.conv(F.substr(code, F.lit(2)), 8, 16))
-    return F.decode(F.unhex(F.lpad(number, 8, "0")), "UTF-32")
-
-
-def _unescape(body: Column) -> Column:
-    """Resolve backslash escapes; elements without a backslash pass unchanged."""
-    s = F.regexp_replace(body, r"\\\\", "\u0000")
-    for pattern, value in _ESCAPES:
-        s = F.regexp_replace(s, pattern, value.replace("\\", "\\\\").replace("$", "\\$"))
-    s = F.array_join(F.zip_with(F.split(s, _NUMBERED, -1), F.regexp_extract_all(s, F.lit(_NUMBERED), F.lit(0)),
-                                lambda text, code: F.concat(text, F.coalesce(_numbered(code), F.lit("")))), "")
-    return F.when(body.contains("\\"), F.regexp_replace(s, "\u0000", "\\\\")).otherwise(body)
+def _value(string: Column) -> Column:
+    """The text that a quoted string stands for."""
+    body = string.substr(F.lit(2), F.length(string) - 2)
+    resolved = F.array_join(F.zip_with(
+        F.split(body, _ANY_ESCAPE, -1), F.regexp_extract_all(body, F.lit(_ANY_ESCAPE), F.lit(0)),
+        lambda text, escape: F.concat(text, F.coalesce(_character(escape), F.lit("")))), "")
+    return F.when(body.contains("\\"), resolved).otherwise(body)
 
 
 def literal_elements(c: Column) -> Column:
     """Raw string elements of a flat list or tuple literal, else null.
 
-    Accepts Python syntax with either quote style, backslash escapes
-    and a trailing comma; anything else (plain comma text, broken literals,
-    a bare quoted string) gives null.
+    Accepts Python syntax with either quote style, backslash escapes, strings
+    in a row and a trailing comma; anything else (plain comma text, broken
+    literals or escapes, a bare quoted string) gives null.
     """
     opening = F.regexp_extract(c, r"^[ \t\f\n\r]*([\[(])", 1)
     is_literal = (F.when(opening == "[", c.rlike(LIST_LITERAL))
                   .when(opening == "(", c.rlike(TUPLE_LITERAL)).otherwise(F.lit(False)))
-    tokens = F.regexp_extract_all(c, F.lit(_TOKEN), 1)
-    return F.when(is_literal, F.transform(tokens, lambda t: _unescape(t.substr(F.lit(2), F.length(t) - 2))))
+    strings = lambda text: F.regexp_extract_all(text, F.lit(f"({_STRING})"), 1)
+    joined = F.transform(F.regexp_extract_all(c, F.lit(f"({_ELEM})"), 1),
+                         lambda element: F.array_join(F.transform(strings(element), _value), ""))
+    return F.when(is_literal, F.when(c.rlike(_IN_A_ROW), joined).otherwise(F.transform(strings(c), _value)))
 
 
 def parse_list_literal(c: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.stats import explode_values, with_scalars
 from larder.functions.text import (
-    clean_term, head_word, literal_elements, parse_list_literal, split_tokens, terms_from_elements,
+    clean_term, head_word, literal_elements, split_tokens, terms_from_elements,
 )
 from larder.operators.prepare import find_list_column
 
@@ -52,24 +52,22 @@ def _is_array_list(recipes: DataFrame) -> bool:
     return name is not None and dict(recipes.dtypes)[name].startswith("array")
 
 
-def _list_terms(recipes: DataFrame) -> Column:
-    """Cleaned terms of the list column; a native array column is cleaned per element."""
-    if _is_array_list(recipes):
-        arr = F.col(find_list_column(recipes.columns)).cast("array<string>")
-        cleaned = F.filter(F.transform(arr, clean_term), lambda e: F.length(e) > 2)
-        return F.coalesce(cleaned, F.array().cast("array<string>"))
-    return parse_list_literal(_list_column(recipes))
+def split_lists(recipes: DataFrame) -> DataFrame:
+    """``(id, text, elements)``: each list text and its literal elements (null when not a literal).
 
+    The input of :func:`baskets_of` and :func:`raw_frequency_of`. A native array
+    column gives its own elements.
+    """
+    if _is_array_list(recipes):
+        elements = F.col(find_list_column(recipes.columns)).cast("array<string>")
+        return recipes.select("id", F.when(elements.isNotNull(), "").alias("text"), elements.alias("elements"))
+    text = recipes.select("id", _list_column(recipes).alias("text"))
+    return text.select("id", "text", literal_elements(F.col("text")).alias("elements"))
 
-def _with_elements(recipes: DataFrame, *keep: str) -> DataFrame:
-    """``(*keep, _t, _e)``: the list text and its literal elements (null when not a literal).
 
-    The elements get a projection of their own and are referred to twice
-    afterwards (null test and value); the optimizer keeps such an expensive
-    expression in its own projection, so the tokenising runs once per row.
-    """
-    text = recipes.select(*keep, _list_column(recipes).alias("_t"))
-    return text.select(*keep, "_t", literal_elements(F.col("_t")).alias("_e"))
+def baskets_of(split: DataFrame) -> DataFrame:
+    """``(id, terms)`` of split lists, each as cleaned terms."""
+    return split.select("id", terms_from_elements(F.col("text"), F.col("elements")).alias("terms"))
 
 
 def parse_baskets(recipes: DataFrame) -> DataFrame:
@@ -77,33 +75,30 @@ def parse_baskets(recipes: DataFrame) -> DataFrame:
 
     One row per input row, repeats included; null lists give ``[]``.
     """
-    if _is_array_list(recipes):
-        return recipes.select(F.col("id"), _list_terms(recipes).alias("terms"))
-    split = _with_elements(recipes, "id")
-    return split.select("id", terms_from_elements(F.col("_t"), F.col("_e")).alias("terms"))
+    return baskets_of(split_lists(recipes))
 
 
-def raw_frequency(recipes: DataFrame) -> DataFrame:
-    """``(raw, literal, n)``: occurrences of every raw basket entry.
+def raw_frequency_of(split: DataFrame) -> DataFrame:
+    """``(raw, literal, n)``: occurrences of every raw entry of split lists.
 
     A list literal contributes its elements (``literal`` true); any other
-    non-null text contributes itself, whole (``literal`` false). Only the
-    tokenising runs per row; the count combines partially in each task, so
-    common entries cost one row per task.
+    non-null text contributes itself, whole (``literal`` false). The count
+    combines partially in each task, so common entries cost one row per task.
     """
-    if _is_array_list(recipes):
-        elements = F.col(find_list_column(recipes.columns)).cast("array<string>")
-        return (explode_values(recipes, elements, "raw").groupBy("raw")
-                .agg(F.lit(True).alias("literal"), F.count(F.lit(1)).alias("n")))
-    text, elements = F.col("_t"), F.col("_e")
+    text, elements = F.col("text"), F.col("elements")
     entries = (F.when(text.isNull(), F.array().cast("array<struct<raw:string,literal:boolean>>"))
                .when(elements.isNotNull(), F.transform(elements, lambda e: F.struct(e.alias("raw"), F.lit(True).alias("literal"))))
                .otherwise(F.array(F.struct(text.alias("raw"), F.lit(False).alias("literal")))))
-    return (explode_values(_with_elements(recipes), entries, "e")
+    return (explode_values(split, entries, "e").filter(F.col("e.raw").isNotNull())
             .groupBy(F.col("e.raw").alias("raw"), F.col("e.literal").alias("literal"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+def raw_frequency(recipes: DataFrame) -> DataFrame:
+    """:func:`raw_frequency_of` the recipes' lists."""
+    return raw_frequency_of(split_lists(recipes))
+
+
 def term_frequency_from_raw(raw: DataFrame) -> DataFrame:
     """``(term, n)`` from raw entry counts: each distinct raw text is cleaned once.
 

@@ -49,7 +49,7 @@ def skew_split_left_join(fact: DataFrame, dim: DataFrame, key: str, heavy: DataF
     hot = F.broadcast(heavy.select(key, "_salts"))
     salts = F.coalesce(F.col("_salts"), F.lit(1))
     spread = F.when(F.col(key).isNull(), F.lit(target_tasks(fact))).otherwise(salts)
-    row_salt = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), spread).cast("int")
+    row_salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns]), spread).cast("int")
     salted_fact = (fact.join(hot, key, "left")
                    .withColumn("_salt", F.when(spread > 1, row_salt).otherwise(F.lit(0)))
                    .drop("_salts"))
@@ -57,3 +57,21 @@ def skew_split_left_join(fact: DataFrame, dim: DataFrame, key: str, heavy: DataF
                   .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
                   .drop("_salts"))
     return salted_fact.join(salted_dim, [key, "_salt"], "left").drop("_salt")
+
+
+def left_join_all_columns(left: DataFrame, right: DataFrame, key: str, heavy: DataFrame, suffix: str = "_r") -> DataFrame:
+    """``left LEFT JOIN right USING (key)`` with every column of both sides.
+
+    A right column whose name is taken gets ``suffix``, as often as needed; all
+    others keep their names. The key appears once, from the left. Heavy keys are
+    spread as in :func:`skew_split_left_join`.
+    """
+    taken, names = set(left.columns) | set(right.columns), {}
+    for name in right.columns:
+        names[name] = name
+        if name != key and name in left.columns:
+            while names[name] in taken:
+                names[name] += suffix
+            taken.add(names[name])
+    joined = skew_split_left_join(left, right.withColumnsRenamed(names), key, heavy)
+    return joined.select(*[f"`{c}`" for c in [*left.columns, *[new for old, new in names.items() if old != key]]])

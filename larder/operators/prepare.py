@@ -101,6 +101,23 @@ def joined_groups(interactions: DataFrame, recipes: DataFrame) -> DataFrame:
     return review_groups(interactions).join(recipe_features(recipes, with_name=False), "recipe_id", "left")
 
 
+def groups_of_joined(reviews: DataFrame) -> DataFrame:
+    """Weighted groups, as :func:`joined_groups` gives them, of reviews that carry their recipe's features.
+
+    Without a column ``n_ingredients`` the entries of the ingredient list are
+    counted, once for each group and not for each review.
+    """
+    listed = None if "n_ingredients" in reviews.columns else find_list_column(reviews.columns)
+    if listed is None and "n_ingredients" not in reviews.columns:
+        raise KeyError("reviews have neither n_ingredients nor an ingredient list")
+    size = _as_double("n_ingredients") if listed is None else F.col(listed)
+    groups = reviews.select(
+        F.col("recipe_id").cast("bigint").alias("recipe_id"), *[_as_double(c).alias(c) for c in ("rating", "minutes", "n_steps")],
+        size.alias("size")).groupBy("recipe_id", "rating", "minutes", "n_steps", "size").agg(F.count(F.lit(1)).alias("n"))
+    counted = F.col("size") if listed is None else count_list_items(F.col("size")).cast("double")
+    return groups.select("recipe_id", "rating", "n", "minutes", "n_steps", counted.alias("n_ingredients"))
+
+
 def enrich_interactions(interactions: DataFrame, recipes: DataFrame, counts: DataFrame | None = None) -> DataFrame:
     """Every review joined to its recipe's name and features (row level).
 

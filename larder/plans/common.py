@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +33,10 @@ def search_terms(spark: SparkSession, folder: str) -> DataFrame:
     return T.read_search_terms(spark, folder)
 
 
-def output_table(spark: SparkSession, job: str, table: str) -> str:
-    """A new folder for a table that a job writes, under the shared work folder."""
-    return work_path(spark, job, fresh=True) + "/" + table
+def output_table(spark: SparkSession, folder: str, job: str, table: str) -> str:
+    """Where a job writes a table made from the tables in ``folder``.
+
+    Always the same place under the shared work folder, so each run replaces the
+    table of the one before, whichever session made it.
+    """
+    return work_path(spark, f"{job}/{zlib.crc32(folder.rstrip('/').encode()):08x}/{table}")

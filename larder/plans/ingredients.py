@@ -1,11 +1,11 @@
 """Ingredient jobs: parsing, vocabulary, co-occurrence, clustering and maps.
 
-:class:`BasketAnalysis` holds the chain for one recipe table. A first pass
-only tokenises every list and counts raw entries; each distinct raw text is
-then cleaned once, which gives the term counts, the candidate pool, the
-vocabulary and the top items. The basket pass parses and cleans every list
-once more and maps it to the top items. No pass keeps the parsed baskets in
-memory. The job functions below are thin views of it.
+:class:`BasketAnalysis` holds the chain for one recipe table. Every list is
+split into its entries once, and the split lists are written. Their raw entries
+are counted; each distinct raw text is then cleaned once, which gives the term
+counts, the candidate pool, the vocabulary and the top items. The basket pass
+cleans the split lists and maps them to the top items. No pass keeps the parsed
+baskets in memory. The job functions below are thin views of it.
 """
 
 from __future__ import annotations
@@ -34,15 +34,19 @@ class BasketAnalysis:
         self.recipes = recipe_table
         self.n_items = n_items
 
+    @cached_property
+    def lists(self) -> DataFrame:
+        """The split ingredient lists, written once: the counts and the baskets both start from them."""
+        return write_once(ing.split_lists(self.recipes))
+
     @cached_property
     def raw(self) -> DataFrame:
         """Raw entry counts, written once: one row per distinct raw text."""
-        return write_once(ing.raw_frequency(self.recipes))
+        return write_once(ing.raw_frequency_of(self.lists))
 
     @cached_property
     def baskets(self) -> DataFrame:
-        """Parsed baskets (read once, by the basket pass; the counts come from :attr:`raw`)."""
-        return ing.parse_baskets(self.recipes)
+        return ing.baskets_of(self.lists)
 
     @cached_property
     def frequency(self) -> DataFrame:
@@ -163,7 +167,7 @@ def requested_pair_strength(spark: SparkSession, folder: str) -> DataFrame:
         requests = requests.join(known.select(F.col("item").alias(side), F.lit(True).alias(f"{side}_known")), side, "left")
     answerable = F.coalesce(F.col("item_a_known") & F.col("item_b_known") & (F.col("item_a") != F.col("item_b")),
                             F.lit(False))
-    rejected = output_table(spark, "requested_pair_strength", "unanswerable")
+    rejected = output_table(spark, folder, "requested_pair_strength", "unanswerable")
     write_table(requests.where(~answerable).select("request_id", "item_a", "item_b"), rejected)
     log.info("requested_pair_strength: requests without an answer written to %s", rejected)
     requests = requests.where(answerable).select("request_id", "item_a", "item_b")
@@ -204,9 +208,9 @@ def ingredient_cooccurrence(spark: SparkSession, folder: str, n_items: int = ing
     """
     a = analysis(spark, folder, n_items)
     job = "ingredient_cooccurrence"
-    a.vocabulary = write_table(a.vocabulary, output_table(spark, job, "vocabulary"))
-    a.top = write_table(a.top, output_table(spark, job, "top_items"))
-    return write_table(a.pairs, output_table(spark, job, "pairs"))
+    a.vocabulary = write_table(a.vocabulary, output_table(spark, folder, job, "vocabulary"))
+    a.top = write_table(a.top, output_table(spark, folder, job, "top_items"))
+    return write_table(a.pairs, output_table(spark, folder, job, "pairs"))
 
 
 def cluster_items(spark: SparkSession, folder: str, k: int = cl.DEFAULT_CLUSTERS) -> DataFrame:
@@ -233,7 +237,7 @@ def ingredient_cluster_map(spark: SparkSession, folder: str, n_items: int = ing.
     job = "ingredient_cluster_map"
     labels = cl.cluster_items(a.matrix, k)
     mapped = cl.project_items_2d(a.matrix, labels).select("item_index", "item", "cluster", "x", "y")
-    table = output_table(spark, job, "item_map")
+    table = output_table(spark, folder, job, "item_map")
     log.info("ingredient_cluster_map: writes %s", table)
     return write_table(mapped, table)
 

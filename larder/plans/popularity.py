@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from larder.operators import categories as cat
 from larder.operators import popularity as pop
 from larder.operators import prepare as prep
+from larder.operators import uploads as up
+from larder.operators.joins import heavy_keys, left_join_all_columns
 from larder.operators.temporal import complete_events
-from larder.plans.common import interactions, log, output_table, recipes
+from larder.plans.common import interactions, log, output_table, recipe_upload, recipes
 from larder.sources.written import write_once, write_table
 
 IQR_K = 1.5
@@ -58,6 +60,18 @@ def filtered_reviews(spark: SparkSession, folder: str, rule: prep.OutlierRule) -
     return prep.filter_outliers(_enriched(spark, folder, groups), groups, rule)
 
 
+def refreshed_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every enriched review beside its recipe as it stands after the uploads.
+
+    Refreshed values whose name the review has already end in ``_r``. A review of
+    a recipe that only an upload added has no values but the refreshed ones.
+    """
+    uploads, groups = up.clean_uploads(up.validated_uploads(recipe_upload(spark, folder))), joined_groups(spark, folder)
+    refreshed = up.upsert_recipes(recipes(spark, folder), uploads).withColumnRenamed("id", "recipe_id")
+    counts = groups.where("recipe_id is not null").groupBy("recipe_id").agg(F.sum("n").alias("n"))
+    return left_join_all_columns(_enriched(spark, folder, groups), refreshed, "recipe_id", heavy_keys(counts, "recipe_id"))
+
+
 def drop_outliers_iqr(spark: SparkSession, folder: str, k: float = DASHBOARD_IQR_K) -> DataFrame:
     """Enriched reviews with the quartile filter at the dashboard's default k = 10."""
     return filtered_reviews(spark, folder, prep.OutlierRule("iqr", k))
@@ -82,13 +96,13 @@ def prepare_interactions(spark: SparkSession, folder: str, k: float = IQR_K) ->
     rule = prep.OutlierRule("iqr", k)
     groups = joined_groups(spark, folder)
     kept = prep.filter_outliers(_enriched(spark, folder, groups), groups, rule)
-    _write_filter_report(spark, "prepare_interactions", groups, rule)
-    return write_table(kept, output_table(spark, "prepare_interactions", "enriched"))
+    _write_filter_report(spark, folder, "prepare_interactions", groups, rule)
+    return write_table(kept, output_table(spark, folder, "prepare_interactions", "enriched"))
 
 
-def _write_filter_report(spark: SparkSession, job: str, groups: DataFrame, rule: prep.OutlierRule) -> None:
+def _write_filter_report(spark: SparkSession, folder: str, job: str, groups: DataFrame, rule: prep.OutlierRule) -> None:
     """Write the rows before and after the outlier filter as a one-row table."""
-    table = output_table(spark, job, "filter_report")
+    table = output_table(spark, folder, job, "filter_report")
     write_table(prep.outlier_report(groups, rule), table)
     log.info("%s: filter report written to %s", job, table)
 
@@ -124,13 +138,17 @@ def recipe_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     return unfiltered_aggregate(spark, folder)
 
 
-def materialize_recipe_aggregate(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Write the unfiltered aggregate as the table at ``path`` and read it back.
+def materialize_recipe_aggregate(spark: SparkSession, folder: str) -> DataFrame:
+    """The unfiltered aggregate, written as the job's table and read back.
 
-    ``path`` defaults to a new folder under the shared work folder. A rerun
-    computes the rows again and replaces them.
+    A rerun computes the rows again and replaces them. ``write_aggregate`` writes
+    to any other path.
     """
-    path = path or output_table(spark, "materialize_recipe_aggregate", "recipe_aggregate")
+    return write_aggregate(spark, folder, output_table(spark, folder, "materialize_recipe_aggregate", "recipe_aggregate"))
+
+
+def write_aggregate(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Write the unfiltered aggregate as the table at ``path`` and read it back."""
     return write_table(unfiltered_aggregate(spark, folder), path)
 
 
@@ -152,7 +170,7 @@ def viral_recipes_after_outliers(spark: SparkSession, folder: str, k: float = IQ
     """
     groups = joined_groups(spark, folder)
     rule = prep.OutlierRule("iqr", k)
-    _write_filter_report(spark, "viral_recipes_after_outliers", groups, rule)
+    _write_filter_report(spark, folder, "viral_recipes_after_outliers", groups, rule)
     return pop.popularity_segments(pop.recipe_aggregate(prep.filter_outlier_groups(groups, rule)))
 
 
@@ -268,10 +286,24 @@ def popularity_report(spark: SparkSession, folder: str, k: float = IQR_K) -> Dat
 
 def recipe_popularity_report(spark: SparkSession, folder: str) -> DataFrame:
     """The popularity report, written as a table and read back."""
-    table = output_table(spark, "recipe_popularity_report", "report")
+    table = output_table(spark, folder, "recipe_popularity_report", "report")
     return write_table(popularity_report(spark, folder), table)
 
 
+def report_of_joined_reviews(reviews: DataFrame, table: str, k: float = IQR_K) -> DataFrame:
+    """The popularity report of one table of reviews that carry their recipe's
+    features, written to ``table``.
+
+    Without ``n_ingredients`` the entries of the ingredient list are counted. The
+    rows before and after the outlier filter are written beside the report.
+    """
+    groups, rule = write_once(prep.groups_of_joined(reviews)), prep.OutlierRule("iqr", k)
+    write_table(prep.outlier_report(groups, rule), f"{table}_filter_report")
+    log.info("popularity report: rows before and after the filter written to %s_filter_report", table)
+    segments = write_once(pop.popularity_segments(pop.recipe_aggregate(prep.filter_outlier_groups(groups, rule))))
+    return write_table(cat.add_categories(segments).select(*REPORT_COLUMNS), table)
+
+
 def category_insights(spark: SparkSession, folder: str) -> DataFrame:
     """Recipes and mean rating per label of every category and segment column."""
     return cat.category_insights(popularity_report(spark, folder))

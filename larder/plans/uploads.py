@@ -19,7 +19,7 @@ def upload_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Invalid upload rows with the first failing check, written to a quarantine table."""
     uploads = recipe_upload(spark, folder)
     rejects = up.upload_rejects(up.validated_uploads(uploads))
-    return write_table(rejects, output_table(spark, "upload_rejects", "quarantine"))
+    return write_table(rejects, output_table(spark, folder, "upload_rejects", "quarantine"))
 
 
 def upsert_recipe_uploads(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,9 +31,9 @@ def upsert_recipe_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """
     uploads, catalogue = recipe_upload(spark, folder), recipes(spark, folder)
     merged = up.upsert_recipes(catalogue, up.clean_uploads(up.validated_uploads(uploads)))
-    result = write_table(merged, output_table(spark, "upsert_recipe_uploads", "recipes"))
+    result = write_table(merged, output_table(spark, folder, "upsert_recipe_uploads", "recipes"))
     report = result.groupBy("source").agg(F.count(F.lit(1)).alias("recipes"))
-    table = output_table(spark, "upsert_recipe_uploads", "report")
+    table = output_table(spark, folder, "upsert_recipe_uploads", "report")
     write_table(report, table)
     log.info("upsert_recipe_uploads: counts by source written to %s", table)
     return result

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from larder.sources.csv_io import read_quoted_csv, write_quoted_csv
 from larder.sources.tables import RECIPE_UPLOAD_SCHEMA, read_table
+from larder.sources import written
 from larder.sources.written import write_table
 from tests.conftest import rows
 
@@ -66,6 +67,15 @@ def test_written_table_follows_its_input(spark, scratch_dir):
         write_table(query(), "")
 
 
+def test_a_later_application_replaces_the_rows(spark, scratch_dir):
+    table = os.path.join(scratch_dir, "table")
+    write_table(spark.range(5), table)
+    written._written.clear()  # as in a new application
+    assert rows(write_table(spark.range(7, 9), table).collect()) == [(7,), (8,)]
+    assert rows(spark.read.parquet(table).collect()) == [(7,), (8,)]
+    assert rows(write_table(spark.range(1), table).collect()) == [(0,)]
+
+
 def test_a_table_of_another_run_is_never_replaced(spark, scratch_dir):
     table = os.path.join(scratch_dir, "table")
     spark.range(3).write.parquet(table)

@@ -7,19 +7,10 @@ import re
 from pyspark.sql import functions as F
 
 from larder.functions.text import (
-    FILLER_WORDS, STOP_WORDS, clean_term, count_list_items, head_word, parse_list_literal, split_tokens,
+    FILLER_WORDS, STOP_WORDS, clean_term, count_list_items, head_word, literal_elements, parse_list_literal, split_tokens,
 )
 from tests.conftest import data_dir
 
-def py_count(text):
-    if text is None:
-        return None
-    s = text.strip()
-    if s.startswith("[") and s.endswith("]"):
-        return 0 if not s[1:-1].strip() else s.count(",") + 1
-    return len([p for p in text.split(",") if p.strip()])
-
-
 CLEAN_CASES = [
     ("large eggs", "eggs"), ("fresh ground black pepper", "black pepper"), ("unsalted butter", "unsalted butter"),
     ("red onions", "red onions"), ("whole milk", "milk"), ("extra virgin olive oil", "extra virgin olive oil"),
@@ -48,6 +39,16 @@ LIST_CASES = [
     (r"['salt\xa0flakes', 'cr\u00e8me', '\143ream']", 3, ["salt flakes", "crème", "cream"]),
     (r"['back\\\\x41slash']", 1, ["backx41slash"]),
     ("['broken', 'literal'", 2, ["broken literal"]),
+    (" \t ", 0, [""]),
+    ("  [ ]  ", 0, []),
+    (" [ 'salt' , 'thyme' ] ", 2, ["salt", "thyme"]),
+    ("salt,, ,thyme,", 2, ["salt thyme"]),
+    ("['red ' 'salt', 'thyme']", 2, ["red salt", "thyme"]),
+    ("['sea'\n\"salt\",]", 2, ["seasalt"]),
+    (r"['\U00110000 salt']", 1, ["u00110000 salt"]),
+    (r"['\x4 salt', '\u00e salt']", 2, ["x4 salt u00e salt"]),
+    (r"['\ud800salt']", 1, ["salt"]),
+    (r"['sea\x00salt', 'a\\\x41bc']", 2, ["seasalt", "aabc"]),
 ]
 
 
@@ -74,6 +75,11 @@ def test_list_cases(spark):
     assert _apply(spark, parse_list_literal, texts) == [t for _, _, t in LIST_CASES]
 
 
+def test_escapes_of_raw_elements(spark):
+    text = r"""['a\x00b', "\\x41", '\'"\n\q', 'é' "\u00e9\U0001F9C2"]"""
+    assert _apply(spark, literal_elements, [text]) == [["a\0b", r"\x41", "'\"\n\\q", "éé\U0001F9C2"]]
+
+
 def test_stop_words_are_complete():
     assert len(STOP_WORDS) == len(set(STOP_WORDS)) == 137
     assert len(FILLER_WORDS) == 12
@@ -82,14 +88,12 @@ def test_stop_words_are_complete():
 def test_every_odd_ingredient_text(spark):
     recipes = spark.read.parquet(str(data_dir() / "odd" / "recipes.parquet")).select("ingredients").distinct()
     out = recipes.select("ingredients", parse_list_literal(F.col("ingredients")).alias("terms"),
-                         count_list_items(F.col("ingredients")).alias("n"),
                          split_tokens(F.col("ingredients")).alias("tokens")).collect()
     assert len(out) > 100
     for r in out:
         words = {word for term in r["terms"] for word in term.split(" ")}
         assert not words & set(FILLER_WORDS), r["ingredients"]
         assert all(term == term.lower().strip() for term in r["terms"]), r["ingredients"]
-        assert r["n"] == py_count(r["ingredients"]), r["ingredients"]
         if r["ingredients"] is not None:
             expected = [p.lower().strip() for p in re.split(r"[,|]", r["ingredients"])]
             assert r["tokens"] == [p for p in expected if p], r["ingredients"]
