@@ -19,6 +19,7 @@ from larder.operators import categories as cat
 from larder.operators import popularity as pop
 from larder.operators import prepare as prep
 from larder.operators import uploads as up
+from larder.operators.correlation import correlations
 from larder.operators.joins import heavy_keys, left_join_all_columns
 from larder.operators.temporal import complete_events
 from larder.plans.common import interactions, log, output_table, recipe_upload, recipes
@@ -307,3 +308,11 @@ def report_of_joined_reviews(reviews: DataFrame, table: str, k: float = IQR_K) -
 def category_insights(spark: SparkSession, folder: str) -> DataFrame:
     """Recipes and mean rating per label of every category and segment column."""
     return cat.category_insights(popularity_report(spark, folder))
+
+
+CORRELATED = ["interaction_count", "avg_rating", "minutes", "n_steps", "n_ingredients"]
+
+
+def feature_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """How popularity, rating, time, steps and ingredients move together across recipes, outlier reviews left out."""
+    return correlations(segmented(spark, folder), CORRELATED)

@@ -22,3 +22,10 @@ def test_null_report_lists_only_columns_with_nulls(spark):
     full = spark.createDataFrame([(1,)], "c bigint")
     got = sorted(map(tuple, profile.null_report({"t": table, "full": full, "empty": full.limit(0)}).collect()))
     assert got == [("t", "a", 1, 25.0), ("t", "b", 2, 50.0)]
+
+
+def test_table_profile_counts_missing_cells(spark):
+    tables = {"a": spark.createDataFrame([(1, None, [""]), (None, "", [])], "`x.y` int, t string, l array<string>"),
+              "b": spark.createDataFrame([], "k long")}
+    got = {r["table_name"]: tuple(r)[1:] for r in profile.table_profile(tables).collect()}
+    assert got == {"a": (2, 3, 2, ["x.y:int", "t:string", "l:array<string>"]), "b": (0, 1, 0, ["k:bigint"])}
