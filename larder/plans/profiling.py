@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import profile as pr
+from larder.operators.impute import impute_features
+from larder.operators.prepare import conform_schema
 from larder.plans.common import interactions, recipe_upload, recipes, search_terms, watchlist
 from larder.sources.tables import read_table, table_path
 
@@ -39,3 +41,8 @@ def preview_recipes(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 def read_table_by_suffix(spark: SparkSession, folder: str) -> DataFrame:
     """The recipe table opened by its file name, with tidy column names."""
     return read_table(spark, table_path(folder, "recipes"))
+
+
+def impute_recipe_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Every recipe's time, steps and ingredient count, missing ones filled from the most similar recipes."""
+    return impute_features(conform_schema(recipes(spark, folder)))

@@ -45,6 +45,11 @@ def run_unique_reviews(spark: SparkSession, source: str, work: str, max_files_pe
     return rv.read_unique_reviews(spark, _run(rv.start_unique_reviews, spark, source, work, max_files_per_trigger))
 
 
+def run_ingest(spark: SparkSession, source: str, work: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Usable reviews by month; ``larder.streaming.reviews.read_quarantine`` reads the others from ``work/output``."""
+    return rv.read_usable(spark, _run(rv.start_ingest, spark, source, work, max_files_per_trigger))
+
+
 def streaming_recipe_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Running review count and mean rating per recipe, from the review stream."""
     return run_recipe_counts(spark, folder + "/" + REVIEWS, work_path(spark, "streaming_recipe_counts", fresh=True))
@@ -58,3 +63,8 @@ def streaming_daily_reviews(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_unique_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct review once, from the review stream."""
     return run_unique_reviews(spark, folder + "/" + REVIEWS, work_path(spark, "streaming_unique_reviews", fresh=True))
+
+
+def ingest_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable review once, by month, from the review stream; the others are quarantined."""
+    return run_ingest(spark, folder + "/" + REVIEWS, work_path(spark, "ingest_reviews", fresh=True))

@@ -2,11 +2,12 @@
 
 Each job reads review files as they land in a folder, with a fixed schema
 (no inference), and keeps its progress in a checkpoint folder on shared
-storage. Results go to an output table through ``foreachBatch``: every
-micro-batch is written to its own ``batch=<id>`` folder and committed with a
-marker, and a batch that is already committed is skipped when Spark replays
-it after a failure. Together with the checkpoint this gives exactly-once
-output across stops, restarts and lost executors, without deleting anything.
+storage. Rows that never change once written go to Spark's own file table,
+which commits each micro-batch once. Running totals do change, which that table
+can't express; they go through ``foreachBatch``: every micro-batch is written to
+its own ``batch=<id>`` folder and committed with a marker, and a batch that is
+already committed is skipped when Spark replays it after a failure. Either way
+the output is exactly-once across stops, restarts and lost executors.
 
 * :func:`start_recipe_counts` - running count and mean rating per recipe
   (stateful aggregation, update mode; readers take each recipe's latest row).
@@ -15,6 +16,8 @@ output across stops, restarts and lost executors, without deleting anything.
   and reported as a side figure.
 * :func:`start_unique_reviews` - the distinct reviews, each emitted once
   whenever its copies arrive (streaming deduplication on a row digest).
+* :func:`start_ingest` - the distinct reviews again, checked and divided into
+  usable ones by month and a quarantine.
 
 No watermark is set: the feed delivers rows long after later-dated ones and
 every one must count. The state is one small row per recipe, per day, or one
@@ -94,6 +97,14 @@ def _start(df: DataFrame, output: str, checkpoint: str, mode: str, available_now
     return writer.start()
 
 
+def _start_table(df: DataFrame, output: str, checkpoint: str, available_now: bool, *divided_by: str) -> StreamingQuery:
+    """Append the stream to a Parquet table that Spark commits batch by batch."""
+    writer = (df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+              .option("path", output).partitionBy(*divided_by))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 # --- running counts per recipe ---------------------------------------------
 
 RECIPE_COUNTS_SCHEMA = "recipe_id bigint, interactions bigint, rating_sum double, rated bigint"
@@ -183,9 +194,49 @@ def unique_reviews(reviews: DataFrame) -> DataFrame:
 def start_unique_reviews(spark: SparkSession, source: str, output: str, checkpoint: str,
                          available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     stream = review_stream(spark, source, max_files_per_trigger)
-    return _start(unique_reviews(stream), output, checkpoint, "append", available_now)
+    return _start_table(unique_reviews(stream), output, checkpoint, available_now)
 
 
 def read_unique_reviews(spark: SparkSession, output: str) -> DataFrame:
     """The distinct reviews written so far."""
-    return read_batches(spark, output, INTERACTIONS_SCHEMA).select(*REVIEW_COLUMNS)
+    return spark.read.schema(INTERACTIONS_SCHEMA).parquet(output).select(*REVIEW_COLUMNS)
+
+
+# --- checked reviews by month -----------------------------------------------------
+
+# Files that a batch writes for one month, so that a busy month isn't one task's work.
+FILES_PER_MONTH = 4
+INGESTED_SCHEMA = ("user_id bigint, recipe_id bigint, date string, rating bigint, review string, ts timestamp_ntz, "
+                   "failing array<string>, usable boolean, month string")
+
+
+def checked_reviews(reviews: DataFrame) -> DataFrame:
+    """Distinct reviews with ``ts``, the ``failing`` columns, ``usable`` and ``month`` (of ``ts``; null if unusable)."""
+    ts = parse_review_date(F.col("date"))
+    needed = {"user_id": F.col("user_id"), "recipe_id": F.col("recipe_id"), "date": ts, "rating": F.col("rating")}
+    checked = row_digest(reviews).dropDuplicates(["_digest"]).withColumns({
+        "ts": ts, "failing": F.array_compact(F.array(*[F.when(value.isNull(), name) for name, value in needed.items()]))})
+    checked = checked.withColumn("usable", F.size("failing") == 0)
+    checked = checked.withColumn("month", F.when(F.col("usable"), F.date_format("ts", "yyyy-MM")))
+    return checked.repartition("month", F.pmod(F.xxhash64("_digest"), F.lit(FILES_PER_MONTH))).drop("_digest")
+
+
+def start_ingest(spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True,
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """One stream into one table, whose first division keeps usable and quarantined reviews apart.
+
+    Both parts are therefore committed together, and a restart can't repeat or lose rows in either.
+    """
+    stream = review_stream(spark, source, max_files_per_trigger)
+    return _start_table(checked_reviews(stream), output, checkpoint, available_now, "usable", "month")
+
+
+def read_usable(spark: SparkSession, output: str) -> DataFrame:
+    """``(user_id, recipe_id, ts, rating, review, month)``; a filter on the month reads that month only."""
+    return spark.read.schema(INGESTED_SCHEMA).parquet(output).where("usable").select(
+        "user_id", "recipe_id", "ts", "rating", "review", "month")
+
+
+def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
+    """Unusable reviews as given, and the names of the ``failing`` columns."""
+    return spark.read.schema(INGESTED_SCHEMA).parquet(output).where("not usable").select(*REVIEW_COLUMNS, "failing")

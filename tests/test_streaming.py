@@ -6,8 +6,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from larder.functions.dates import parse_review_date
 from larder.plans import streaming as st
 from larder.sources.tables import INTERACTIONS_SCHEMA
+from larder.streaming.reviews import read_quarantine
 from tests.conftest import data_dir, rows
 
 
@@ -44,7 +46,6 @@ def test_recipe_counts_resume(spark, scratch_dir):
 
 
 def test_daily_reviews_resume(spark, scratch_dir):
-    from larder.functions.dates import parse_review_date
     reviews, resumed, _ = _run_twice(spark, scratch_dir, st.run_daily_reviews)
     day = F.to_date(parse_review_date(F.col("date")))
     expected = (reviews.select(day.alias("day"), F.col("rating").cast("double").alias("r"))
@@ -58,6 +59,20 @@ def test_unique_reviews_resume(spark, scratch_dir):
     assert rows(resumed.collect()) == rows(reviews.distinct().collect()) == rows(again.collect())
 
 
+def test_ingest_resumes_and_divides_all_reviews(spark, scratch_dir):
+    reviews, resumed, again = _run_twice(spark, scratch_dir, st.run_ingest)
+    distinct = reviews.distinct().withColumn("ts", parse_review_date(F.col("date")))
+    complete = F.col("ts").isNotNull() & F.col("user_id").isNotNull() & F.col("recipe_id").isNotNull() & F.col("rating").isNotNull()
+    usable = distinct.where(complete).select(
+        "user_id", "recipe_id", "ts", "rating", "review", F.date_format("ts", "yyyy-MM").alias("month"))
+    assert rows(resumed.collect()) == rows(usable.collect()) == rows(again.collect())
+    quarantine = read_quarantine(spark, os.path.join(scratch_dir, "work", "output"))
+    assert rows(quarantine.drop("failing").collect()) == rows(distinct.where(~complete).drop("ts").collect())
+    for r in quarantine.collect():
+        assert r["failing"] == [c for c in ("user_id", "recipe_id", "date", "rating") if r[c] is None or c == "date" and c in r["failing"]]
+        assert r["failing"]
+
+
 def test_one_file_and_a_folder_of_part_files_give_the_same(spark, scratch_dir):
     odd = str(data_dir() / "odd")
     spark.read.schema(INTERACTIONS_SCHEMA).parquet(odd + "/interactions.parquet").repartition(3).write.parquet(
