@@ -31,13 +31,6 @@ def recipe_aggregate(groups: DataFrame) -> DataFrame:
                  *[_weighted_mean(f).alias(f) for f in FEATURES]))
 
 
-def recipe_aggregate_rows(rows: DataFrame) -> DataFrame:
-    """The same aggregate computed from row-level joined reviews."""
-    return (rows.filter(F.col("recipe_id").isNotNull()).groupBy("recipe_id")
-            .agg(F.count(F.lit(1)).alias("interaction_count"), F.avg("rating").alias("avg_rating"),
-                 *[F.avg(f).alias(f) for f in FEATURES]))
-
-
 def segment_thresholds(agg: DataFrame) -> DataFrame:
     """One row: ``low_max``, ``medium_max``, ``high_max`` = exact P25, P75, P95
     of ``interaction_count``."""
