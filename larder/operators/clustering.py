@@ -15,6 +15,9 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
+from pyspark.mllib.clustering import KMeans as StartedKMeans
+from pyspark.mllib.clustering import KMeansModel as Centres
+from pyspark.mllib.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +26,6 @@ from larder.functions.stats import with_scalars
 DEFAULT_CLUSTERS = 5
 DEFAULT_SEED = 42
 MAX_ITER = 300
-# Seeds tried in turn when a k-means run leaves a cluster empty.
-SEED_ATTEMPTS = 10
 
 
 def _vectors(matrix: DataFrame) -> DataFrame:
@@ -37,11 +38,11 @@ def _squared_distance(a: Column, b: Column) -> Column:
     return F.aggregate(diffs, F.lit(0.0), lambda acc, v: acc + v)
 
 
-def number_by_first_item(labels: DataFrame, raw: str = "raw_cluster") -> DataFrame:
-    """Renumber clusters 0, 1, ... by their smallest ``item_index``."""
-    first = F.min("item_index").over(Window.partitionBy(raw))
+def number_by_first_item(labels: DataFrame, raw: str = "raw_cluster", *by: str) -> DataFrame:
+    """Renumber clusters 0, 1, ... by their smallest ``item_index``, apart for each value of ``by``."""
+    first = F.min("item_index").over(Window.partitionBy(*by, raw))
     ranked = labels.withColumn("_first", first)
-    order = Window.orderBy("_first")
+    order = Window.partitionBy(*by).orderBy("_first")
     return ranked.withColumn("cluster", (F.dense_rank().over(order) - 1).cast("int")).drop("_first", raw)
 
 
@@ -51,32 +52,101 @@ def cluster_items(matrix: DataFrame, k: int = DEFAULT_CLUSTERS, seed: int = DEFA
 
     Lloyd iterations run to convergence (tolerance 0) from k-means|| seeds,
     so the labels are a fixed point: every item is nearest its own cluster's
-    mean. When a run leaves a cluster empty although there are at least k
-    distinct vectors, the next seed is tried, and the job fails when none of
-    ``SEED_ATTEMPTS`` gives them all. Clusters are numbered by their
-    smallest item index. Requires ``2 <= k <= items``.
+    mean. There are ``k`` clusters, or as many as there are distinct vectors.
+    Clusters are numbered by their smallest item index. Requires ``2 <= k <= items``.
     """
     vectors = _vectors(matrix).persist()
     try:
-        stats = vectors.agg(F.count(F.lit(1)).alias("n"),
-                            F.count_distinct(vector_to_array("features")).alias("d")).first()
-        items, distinct = stats["n"], stats["d"]
+        items, distinct = _sizes(vectors)
         if not 2 <= k <= items:
             raise ValueError(f"k must be between 2 and the number of items ({items}), got {k}")
-        wanted = min(k, distinct)
-        for attempt in range(SEED_ATTEMPTS):
-            model = KMeans(k=k, seed=seed + attempt, maxIter=max_iter, tol=0.0,
-                           featuresCol="features", predictionCol="raw_cluster").fit(vectors)
-            labels = model.transform(vectors).select("item_index", "item", "raw_cluster")
-            if labels.select(F.count_distinct("raw_cluster")).first()[0] >= wanted:
-                break
-        else:
-            raise RuntimeError(f"no seed from {seed} to {seed + SEED_ATTEMPTS - 1} gave {wanted} clusters")
+        labels = _raw_clusters(vectors, min(k, distinct), seed, max_iter)
         return number_by_first_item(labels).select("item_index", "item", "cluster")
     finally:
         vectors.unpersist()
 
 
+def cluster_for_each_count(matrix: DataFrame, counts: range, seed: int = DEFAULT_SEED,
+                           max_iter: int = MAX_ITER) -> DataFrame:
+    """``(k, item_index, item, cluster)``: :func:`cluster_items` for every ``k`` of ``counts``.
+
+    Counts above the number of distinct vectors are left out.
+    """
+    vectors = _vectors(matrix).persist()
+    try:
+        distinct = _sizes(vectors)[1]
+        labels = vectors.select(F.lit(0).alias("k"), "item_index", "item", F.lit(0).alias("raw_cluster")).limit(0)
+        for k in counts:
+            if k <= distinct:
+                labels = labels.union(_raw_clusters(vectors, k, seed, max_iter).select(
+                    F.lit(k), "item_index", "item", "raw_cluster"))
+        return number_by_first_item(labels, "raw_cluster", "k").select("k", "item_index", "item", "cluster")
+    finally:
+        vectors.unpersist()
+
+
+def _sizes(vectors: DataFrame) -> tuple[int, int]:
+    """Number of items and of distinct vectors."""
+    return tuple(vectors.agg(F.count(F.lit(1)), F.count_distinct(vector_to_array("features"))).first())
+
+
+def _raw_clusters(vectors: DataFrame, k: int, seed: int, max_iter: int) -> DataFrame:
+    """``vectors`` with ``raw_cluster``, which takes ``k`` values.
+
+    Where k-means leaves a cluster empty, the item farthest from its centre becomes the
+    centre of a new one, and the iterations go on from there. Each such step lowers the
+    sum of squared distances, so it ends.
+    """
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0,
+                   featuresCol="features", predictionCol="raw_cluster").fit(vectors)
+    labels, centres = model.transform(vectors), [c.tolist() for c in model.clusterCenters()]
+    while True:
+        used = [r[0] for r in labels.select("raw_cluster").distinct().orderBy("raw_cluster").collect()]
+        if len(used) >= k:
+            return labels.select("item_index", "item", "raw_cluster")
+        points = labels.withColumn("point", vector_to_array("features"))
+        own = F.get(F.lit(centres), F.col("raw_cluster"))
+        farthest = points.orderBy(_squared_distance(F.col("point"), own).desc(), "item_index").first()["point"]
+        start = Centres([Vectors.dense(c) for c in [*(centres[i] for i in used), farthest]])
+        rows = vectors.select(vector_to_array("features")).rdd.map(lambda r: Vectors.dense(r[0])).cache()
+        centres = [c.tolist() for c in StartedKMeans.train(rows, len(start.centers), max_iter, epsilon=0.0,
+                                                           initialModel=start).centers]
+        rows.unpersist()
+        labels = vectors.withColumn("raw_cluster", _nearest(vector_to_array("features"), centres))
+
+
+def _nearest(point: Column, centres: list[list[float]]) -> Column:
+    """Position of the centre nearest to ``point``, the first on a tie."""
+    distances = F.array(*[_squared_distance(point, F.lit(c)) for c in centres])
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+
+def silhouettes(matrix: DataFrame, labels: DataFrame) -> DataFrame:
+    """``labels`` of several cluster counts ``k`` with ``silhouette``, ``mean_silhouette`` and ``best``.
+
+    The distances of each two items are computed once and serve all counts. An item
+    alone in its cluster has silhouette 0, as have items without any distance to
+    others. ``best`` marks the ``k`` with the largest mean, the smallest on a tie.
+    """
+    point = F.col("counts").cast("array<double>")
+    rows = matrix.select(F.collect_list(F.struct("item_index", point.alias("v")))).scalar()
+    distance = F.transform("_rows", lambda r: F.struct(r["item_index"].alias("other"),
+                                                       F.sqrt(_squared_distance(F.col("v"), r["v"])).alias("distance")))
+    distances = with_scalars(matrix.select("item_index", point.alias("v")), _rows=rows).select("item_index", F.inline(distance))
+    sums = (distances.join(labels.select("k", F.col("item_index").alias("other"), F.col("cluster").alias("of")), "other")
+            .groupBy("k", "item_index", "of").agg(F.sum("distance").alias("total"), F.count("*").alias("members")))
+    own = F.col("of") == F.col("cluster")
+    per_item = (labels.join(sums, ["k", "item_index"]).groupBy("k", "item_index", "item", "cluster").agg(
+        F.max(F.when(own, F.try_divide(F.col("total"), F.col("members") - 1))).alias("a"),
+        F.min(F.when(~own, F.col("total") / F.col("members"))).alias("b")))
+    score = F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0))
+    scored = per_item.select("k", "item_index", "item", "cluster", F.when(F.col("a").isNull(), 0.0).otherwise(score).alias("silhouette"))
+    means = scored.groupBy("k").agg(F.avg("silhouette").alias("mean_silhouette"))
+    best = F.col("k") == F.max_by("k", F.struct("mean_silhouette", -F.col("k"))).over(Window.partitionBy())
+    return (scored.join(means.withColumn("best", best), "k")
+            .select("k", "item_index", "item", "cluster", "silhouette", "mean_silhouette", "best"))
+
+
 def cluster_summary(labels: DataFrame, k: int = DEFAULT_CLUSTERS) -> DataFrame:
     """Per non-empty cluster: size, share and sorted members; plus the largest,
     smallest and mean (``items / k``) size on every row."""

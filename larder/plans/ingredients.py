@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import clustering as cl
+from larder.operators import combinations as comb
 from larder.operators import cooccurrence as co
 from larder.operators import ingredients as ing
 from larder.operators.prepare import derive_item_count as _derive_item_count
-from larder.plans.common import log, output_table, recipes, search_terms
+from larder.operators.uploads import clean_uploads, validated_uploads
+from larder.plans.common import log, output_table, recipe_upload, recipes, search_terms
 from larder.sources.written import write_once, write_table
 
 
@@ -27,7 +29,8 @@ class BasketAnalysis:
     """The ingredient chain over one recipe table, built lazily step by step.
 
     The vocabulary, the top items and the co-occurrence matrix are small
-    tables that several steps read, so each is computed once per analysis.
+    tables that several steps read, so each is computed once per analysis. The
+    recipes' ``id`` may have any type; it is only carried along.
     """
 
     def __init__(self, recipe_table: DataFrame, n_items: int = ing.DEFAULT_ITEMS):
@@ -83,6 +86,11 @@ class BasketAnalysis:
         return co.pairs_from_matrix(self.matrix)
 
 
+    def distinct_items_of(self, recipe_table: DataFrame) -> DataFrame:
+        """``(id, items)`` of other recipes, in terms of this analysis's vocabulary and top items."""
+        return ing.distinct_basket_items(ing.canonical_baskets(ing.parse_baskets(recipe_table), self.vocabulary, self.top))
+
+
 def analysis(spark: SparkSession, folder: str, n_items: int = ing.DEFAULT_ITEMS) -> BasketAnalysis:
     return BasketAnalysis(recipes(spark, folder), n_items)
 
@@ -242,6 +250,35 @@ def ingredient_cluster_map(spark: SparkSession, folder: str, n_items: int = ing.
     return write_table(mapped, table)
 
 
+def cluster_count_scan(spark: SparkSession, folder: str, largest: int = 20) -> DataFrame:
+    """Clusterings of the top items into 2 to ``largest`` clusters with their silhouettes, to choose a count."""
+    matrix = analysis(spark, folder).matrix
+    return cl.silhouettes(matrix, write_once(cl.cluster_for_each_count(matrix, range(2, largest + 1))))
+
+
+def suggest_ingredients(spark: SparkSession, folder: str) -> DataFrame:
+    """For each valid upload, the top items that the catalogue most often combines with its own; written as a table."""
+    a = analysis(spark, folder)
+    uploads = clean_uploads(validated_uploads(recipe_upload(spark, folder)))
+    baskets = a.distinct_items_of(uploads.select(F.struct("upload_id", "recipe_id").alias("id"), "ingredients"))
+    suggestions = comb.suggest_items(baskets, a.matrix).select("id.upload_id", "id.recipe_id", "rank", "item", "score")
+    return write_table(suggestions, output_table(spark, folder, "suggest_ingredients", "suggestions"))
+
+
+def unusual_recipes(spark: SparkSession, folder: str) -> DataFrame:
+    """How usual each recipe's combination of top items is, and the pair in it that is rarest against chance."""
+    a = analysis(spark, folder)
+    a.distinct_items = write_once(a.distinct_items)  # read for the items, for the pairs and for the scores
+    return comb.basket_lifts(a.distinct_items, write_once(comb.pair_lifts(a.distinct_items, a.matrix)))
+
+
+def pair_nutrition(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean nutrients of the recipes that combine each pair of top items."""
+    table = recipes(spark, folder)
+    a = BasketAnalysis(table.select(comb.nutrition_values(F.col("nutrition")).alias("id"), "ingredients"))
+    return comb.pair_nutrition(a.distinct_items.withColumnRenamed("id", "nutrition"))
+
+
 def term_diversity(spark: SparkSession, folder: str) -> DataFrame:
     return ing.term_diversity(recipes(spark, folder))
 

@@ -80,3 +80,40 @@ def test_neighbours_match_brute_force(spark):
         assert len(mine) == len(rows) - 1
         assert [n for _, n, _ in mine] == [f"item{j:02d}" for _, j in d]
         assert np.allclose([dist for _, _, dist in mine], [dd for dd, _ in d])
+
+
+def test_empty_clusters_are_filled(spark, monkeypatch):
+    """A first run that ends with two clusters still leads to six, each item nearest its own mean."""
+    first_run = cl.KMeans
+    monkeypatch.setattr(cl, "KMeans", lambda k, **options: first_run(k=2, **options))
+    rows = [[0] * 6] * 20 + [[50 * i] * 6 for i in range(1, 8)]
+    labels = {r["item_index"]: r["cluster"] for r in cl.cluster_items(_matrix(spark, rows), k=6).collect()}
+    assert set(labels.values()) == set(range(6))
+    x = np.array(rows, dtype=float)
+    means = np.array([x[[i for i in labels if labels[i] == c]].mean(axis=0) for c in range(6)])
+    for i, c in labels.items():
+        distances = ((x[i] - means) ** 2).sum(axis=1)
+        assert distances[c] <= distances.min() * (1 + 1e-9)
+
+
+def test_silhouettes_follow_from_the_labels(spark):
+    rows = _planted()
+    matrix = _matrix(spark, rows)
+    got = cl.silhouettes(matrix, cl.cluster_for_each_count(matrix, range(2, 7))).collect()
+    x = np.array(rows, dtype=float)
+    means = {}
+    for k in range(2, 7):
+        of_k = {r["item_index"]: r for r in got if r["k"] == k}
+        label = np.array([of_k[i]["cluster"] for i in range(len(x))])
+        assert set(label) == set(range(k))
+        values = []
+        for i in range(len(x)):
+            distance = np.linalg.norm(x - x[i], axis=1)
+            mates = (label == label[i]).sum() - 1
+            a = distance[label == label[i]].sum() / max(mates, 1)
+            b = min(distance[label == c].mean() for c in set(label) - {label[i]})
+            values.append((b - a) / max(a, b) if mates else 0.0)
+            assert of_k[i]["silhouette"] == pytest.approx(values[-1])
+        means[k] = np.mean(values)
+        assert all(r["mean_silhouette"] == pytest.approx(means[k]) for r in of_k.values())
+    assert {r["k"] for r in got if r["best"]} == {max(means, key=means.get)} == {3}
