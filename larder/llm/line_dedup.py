@@ -44,46 +44,56 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     compared by hashes.
     """
     carry = carry or [c for c in docs.columns if c != text_col]
-    rows = docs.select(whole_rows(carry), F.col(id_col).alias("id"),
-                       F.xxhash64(text_col).alias("version"), F.split(text_col, "\n").alias("lines"))
-    line = lower_ascii(F.col("line"))
-    firsts = (rows.select("id", "version", F.posexplode("lines").alias("at", "line")).where(F.col("line").rlike(WORD))
-              .groupBy(F.xxhash64(line).alias("key"), F.hash(line).alias("check"))
-              .agg(F.min(F.struct("id", "version", "at")).alias("first")))
-    rows = stored(_with_lines(rows, firsts.select("first.*"), "firsts"), "first_lines")
-
-    later = _later_matches(rows.select("id", "version", F.inline(F.transform("firsts", lambda at: F.struct(
-        at.alias("at"), F.get("lines", at).alias("line"))))))
-    rows = _with_lines(rows, stored(later, "later_lines"), "later")
+    lines = F.split(text_col, "\n")
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), lines.alias("lines"))
+    firsts = stored(_first_places(rows), "first_lines")
+    later = stored(_later_matches(rows, firsts), "later_lines")
+    # Written before the texts are read, so that Spark knows whether it has to move them.
+    kept = stored(_by_document(firsts.select("key", "place").join(later, "key", "left_anti"), "kept"), "kept_lines")
+
+    texts = docs.select(whole_rows(carry), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"),
+                        lines.alias("lines"))
     blank = F.filter(F.transform("lines", lambda text, at: F.when(~text.rlike(WORD), at)), lambda at: at.isNotNull())
-    kept = rows.withColumn("kept", F.sort_array(F.concat(F.array_except("firsts", "later"), blank)))
+    marked = (texts.join(kept, F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")), "left")
+              .withColumn("kept", F.sort_array(F.concat(F.coalesce("kept", F.array().cast("array<int>")), blank))))
     count = lambda name: F.coalesce(F.array_size(name), F.lit(0)).cast("long")
-    return kept.select(
+    return marked.select(
         "doc", count("lines").alias("n_lines"), (count("lines") - count("kept")).alias("n_removed"),
         F.array_join(F.transform("kept", lambda at: F.get("lines", at)), "\n").alias("text"))
 
 
-def _with_lines(rows: DataFrame, lines: DataFrame, name: str) -> DataFrame:
-    """``rows`` with the numbers of those of their lines that ``lines`` names."""
-    found = lines.groupBy(F.col("id").alias("of"), F.col("version").alias("of_version")).agg(
-        F.collect_list("at").alias(name))
-    return (rows.join(found, F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")), "left")
-            .withColumn(name, F.coalesce(name, F.array().cast("array<int>"))).drop("of", "of_version"))
+def _first_places(rows: DataFrame) -> DataFrame:
+    """``key``, ``place`` and ``tokens`` of every distinct line that has a word.
 
+    ``place`` is where the line stands first, and ``tokens`` are its first tokens by hash.
+    Copies of a line are merged in each task before anything moves.
+    """
+    lines = (rows.select("id", "version", F.posexplode("lines").alias("at", "line")).where(F.col("line").rlike(WORD))
+             .withColumn("line", lower_ascii(F.col("line"))))
+    hashed = _tokens(lines.withColumns({"key": F.xxhash64("line"), "check": F.hash("line")}))
+    return (hashed.select("key", "check", F.struct("id", "version", "at").alias("place"), _first_tokens("tokens").alias("tokens"))
+            .groupBy("key", "check").agg(F.min("place").alias("place"), F.first("tokens").alias("tokens"))
+            .select(F.xxhash64("key", "check").alias("key"), "place", "tokens"))
 
-def _later_matches(lines: DataFrame) -> DataFrame:
-    """``id``, ``version`` and ``at`` of the lines that match an earlier one.
 
-    A line that is among ``lines`` more than once comes from repeated rows, and
-    counts as one.
-    """
-    lines = lines.withColumn("key", F.xxhash64("id", "version", "at"))
-    by_hash = _tokens(lines).select("key", F.explode(_first_tokens("tokens")).alias("token"))
+def _by_document(lines: DataFrame, name: str) -> DataFrame:
+    """``of``, ``of_version`` and ``name``: the numbers of each document's lines among ``lines``."""
+    return lines.groupBy(F.col("place.id").alias("of"), F.col("place.version").alias("of_version")).agg(
+        F.sort_array(F.collect_list("place.at")).alias(name))
+
+
+def _later_matches(rows: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``key`` of the lines of ``firsts`` that match an earlier one. ``rows`` hold their texts."""
     group = Window.partitionBy("token")
-    meeting = by_hash.withColumn("shared", F.min("key").over(group) != F.max("key").over(group)).where("shared")
-    # Written first, so that Spark knows how few they are before it moves any text.
+    meeting = (firsts.select("key", F.explode("tokens").alias("token"))
+               .withColumn("shared", F.min("key").over(group) != F.max("key").over(group)).where("shared"))
     meeting = stored(meeting.select("key").distinct(), "meeting_lines")
-    sets = stored(_tokens(lines.join(meeting, "key")).select(
+    wanted = stored(_by_document(firsts.select("key", "place").join(meeting, "key", "left_semi"), "wanted"), "wanted_lines")
+    found = rows.join(wanted, F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version"))).select(
+        "id", "version", F.inline(F.transform("wanted", lambda at: F.struct(at.alias("at"), F.get("lines", at).alias("line")))))
+    found = found.withColumn("line", lower_ascii(F.col("line")))
+    # A line that is found more than once comes from repeated rows, and counts as one.
+    sets = stored(_tokens(found.withColumn("key", F.xxhash64(F.xxhash64("line"), F.hash("line")))).select(
         "key", F.struct("id", "version", "at").alias("place"), "tokens").dropDuplicates(["key"]), "line_sets")
 
     members = sets.select("key", F.explode("tokens").alias("token"))
@@ -105,8 +115,7 @@ def _later_matches(lines: DataFrame) -> DataFrame:
     pairs = (index.join(settled, "key", "left_anti").join(earlier, "token")
              .where((F.col("other_place") < F.col("place")) & _enough(most, F.col("size"), F.col("other_size")))
              .select("key", F.col("other_key").alias("other")).distinct())
-    matched = settled.union(_matching(pairs, sets))
-    return sets.join(matched, "key", "left_semi").select("place.*")
+    return settled.union(_matching(pairs, sets)).distinct()
 
 
 def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -129,7 +138,7 @@ def _first_tokens(name: str) -> Column:
 
 def _tokens(lines: DataFrame) -> DataFrame:
     """``lines`` with ``tokens``, the hashes of a line's distinct shingles in order, in place of the text."""
-    split = lines.withColumn("words", words(lower_ascii(F.col("line")))).drop("line")
+    split = lines.withColumn("words", words(F.col("line"))).drop("line")
     shingles = F.transform(F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS), lambda i: F.xxhash64(
         *[F.get("words", i + k) for k in range(SHINGLE_WORDS)]))
     return split.withColumn("tokens", F.sort_array(F.array_distinct(
