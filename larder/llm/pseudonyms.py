@@ -62,8 +62,12 @@ DRAWS = 100
 
 def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", carry: list[str] | None = None) -> DataFrame:
     """One row per input row: ``doc`` (a struct of the ``carry`` columns, by
-    default all), ``text`` with pseudonyms, and ``n_replaced``. A null text stays null."""
-    found = docs.select(whole_rows(carry or docs.columns), F.col(text_col).alias("text"))
+    default all), ``text`` with pseudonyms, and ``n_replaced``. A null text stays null.
+
+    The plan refers to ``key`` but doesn't hold it as a literal, so neither ``explain``
+    nor an event log shows it."""
+    secret = docs.sparkSession.sql("SELECT secret FROM VALUES (:key) AS keys (secret)", {"key": key}).scalar()
+    found = docs.select(whole_rows(carry or docs.columns), F.col(text_col).alias("text"), secret.alias("secret"))
     found = found.withColumn("cards", F.when(F.col("text").rlike("[0-9]{4}"), _cards("text")))
     # Only valid cards are looked for, so no number beside one can join it or hide it.
     found = found.withColumn("wanted", F.when(F.size("cards") > 0, F.concat(
@@ -71,7 +75,7 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", carry: list[
     found = found.withColumn("values", F.when(F.col("text").rlike("[0-9@]"),
                                               F.regexp_extract_all("text", F.col("wanted"), F.lit(0))))
     found = found.withColumn("pseudonyms", F.when(F.size("values") > 0, F.transform(
-        "values", lambda value: pseudonym(value, key))))
+        "values", lambda value: pseudonym(value, F.col("secret")))))
     # The stretches between the values, each followed by its value's pseudonym.
     merged = F.array_join(F.zip_with(F.split("text", F.col("wanted"), -1), "pseudonyms",
                                      lambda gap, value: F.concat(gap, F.coalesce(value, F.lit("")))), "")
@@ -80,7 +84,7 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text", carry: list[
                         F.when(F.col("pseudonyms").isNull(), 0).otherwise(changed).cast("long").alias("n_replaced"))
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one value, or the value itself if it fails its check."""
     digits = _bare(value)
     return (F.when(value.contains("@"), _email(value, key))
@@ -101,13 +105,13 @@ def _cards(name: str) -> Column:
     return F.filter(F.array_distinct(found), lambda value: _luhn(_bare(value)))
 
 
-def _feistel(left: Column, right: Column, left_size: Column, right_size: Column, key: str) -> Column:
+def _feistel(left: Column, right: Column, left_size: Column, right_size: Column, key: Column) -> Column:
     """Permute the pairs (left, right) with sides below the given sizes.
 
     Each round adds a keyed hash of one side to the other and swaps them.
     """
     def turn(state: Column, number: Column) -> Column:
-        digest = F.sha2(F.concat_ws("|", F.lit(key), number, state["size"], state["other"], state["value"]), 256)
+        digest = F.sha2(F.concat_ws("|", key, number, state["size"], state["other"], state["value"]), 256)
         hashed = F.conv(F.substring(digest, 1, 15), 16, 10).cast("long")
         return F.struct(((state["with"] + hashed) % state["other"]).alias("value"), state["value"].alias("with"),
                         state["other"].alias("size"), state["size"].alias("other"))
@@ -117,7 +121,7 @@ def _feistel(left: Column, right: Column, left_size: Column, right_size: Column,
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn)
 
 
-def _digits(digits: Column, key: str) -> Column:
+def _digits(digits: Column, key: Column) -> Column:
     """Permute all digit strings of one length."""
     half, n = F.floor(F.length(digits) / 2).cast("int"), F.length(digits)
     mixed = _feistel(F.substr(digits, F.lit(1), half), F.substr(digits, half + 1),
@@ -138,20 +142,20 @@ def _luhn(digits: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
 
-def _card(value: Column, digits: Column, key: str) -> Column:
+def _card(value: Column, digits: Column, key: Column) -> Column:
     body = _digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key)
     numbers = F.transform(F.sequence(F.lit(0), F.lit(9)), lambda check: F.concat(body, check.cast("string")))
     return _refill(value, F.get(F.filter(numbers, _luhn), F.lit(0)))
 
 
-def _phone(value: Column, key: str) -> Column:
+def _phone(value: Column, key: Column) -> Column:
     """Permute the national number, which is the same with and without a country code."""
     dialled = F.regexp_extract(value, DIALLED, 0)
     national = F.substr(value, F.length(dialled) + 1)
     return F.concat(dialled, _refill(national, _digits(_bare(national), key)))
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: Column) -> Column:
     """The pseudonym of a date, in its own order. Where day and month could be
     either, the day comes first between dots, and the month otherwise."""
     mark, plain = F.regexp_extract(value, "[./-]", 0), F.translate(value, "./", "--")
@@ -170,7 +174,7 @@ def _date_at(day: Column) -> Column:
     return F.date_add(F.lit(FIRST_DAY).cast("date"), day.cast("int"))
 
 
-def _day(day: Column, key: str) -> Column:
+def _day(day: Column, key: Column) -> Column:
     """Permute the days, those up to the twelfth of a month among themselves.
 
     Only they can be read in two orders, so different dates in different orders
@@ -189,7 +193,7 @@ def _day(day: Column, key: str) -> Column:
     return F.get(F.transform(F.array(day), walk), F.lit(0))
 
 
-def _address(value: Column, key: str) -> Column:
+def _address(value: Column, key: Column) -> Column:
     parts = F.transform(F.split(value, r"\."), lambda part: part.cast("int"))
     part, size = lambda i: F.get(parts, F.lit(i)), F.lit(1 << 16)
     mixed = _feistel(part(0) * 256 + part(1), part(2) * 256 + part(3), size, size, key)
@@ -198,13 +202,13 @@ def _address(value: Column, key: str) -> Column:
         F.concat_ws(".", *[side.cast("string") for side in sides]))
 
 
-def _email(value: Column, key: str) -> Column:
+def _email(value: Column, key: Column) -> Column:
     """Permute the part before the @: each half shifts the other's letters and digits."""
     local = F.substring_index(value, "@", 1)
     half = F.ceil(F.length(local) / 2).cast("int")
 
     def turn(state: Column, number: Column) -> Column:
-        pad = F.sha2(F.concat_ws("|", F.lit(key), number, state["value"]), 256)
+        pad = F.sha2(F.concat_ws("|", key, number, state["value"]), 256)
         return F.struct(_shift(state["with"], pad).alias("value"), state["value"].alias("with"))
 
     mixed = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), F.struct(

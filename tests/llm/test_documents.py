@@ -240,6 +240,14 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert got[5:] == ["", None]
 
 
+def test_plans_do_not_show_the_key(spark):
+    docs = spark.createDataFrame([(1, "call 663-555-6869")], "doc_id long, text string")
+    for key in ("top secret", "it's \\ another"):
+        found = pseudonymize(docs, key)
+        assert found.first()["n_replaced"] == 1
+        assert key not in found._jdf.queryExecution().toString()
+
+
 def pseudonymized(spark, rows):
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     return [r["text"] for r in pseudonymize(docs, "a key").orderBy("doc.doc_id").collect()]
