@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators import promotions as promo
 from larder.operators import temporal as tm
 from larder.operators.popularity import recipe_names
-from larder.plans.common import interactions, recipes, watchlist
-from larder.sources.written import write_once
+from larder.plans.common import interactions, log, output_table, recipes, watchlist
+from larder.sources.written import write_once, write_table
 
 WEEK = 7
 
@@ -71,3 +72,17 @@ def hot_recipe_trajectory(spark: SparkSession, folder: str) -> DataFrame:
     """
     daily = write_once(tm.daily_totals(complete_events(spark, folder)))
     return tm.cumulative_trajectory(tm.events_for_recipes(daily, tm.busiest_recipe(daily)))
+
+
+def promotion_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews and mean rating on each promotion's days and on equally many days before.
+
+    Promotions without a recipe or a proper period are written to a table of their own.
+    """
+    usable, unusable = promo.split_promotions(spark.read.schema(
+        "promotion_id bigint, recipe_id bigint, starts_on date, ends_on date, place string").parquet(
+        f"{folder}/promotions.parquet"))
+    rejected = output_table(spark, folder, "promotion_effect", "unusable")
+    write_table(unusable, rejected)
+    log.info("promotion_effect: unusable promotions written to %s", rejected)
+    return promo.promotion_effect(usable, complete_events(spark, folder))
