@@ -84,6 +84,13 @@ RECIPE_COLUMNS = ["id", "name", "minutes", "contributor_id", "submitted", "tags"
                   "description", "ingredients", "n_ingredients"]
 
 
+def values_of_upload(alias: str) -> dict[str, Column]:
+    """The recipe columns that an upload sets, from the clean upload table of that alias."""
+    names = {"name": "recipe_name"} | {c: c for c in ("minutes", "n_steps", "n_ingredients", "ingredients")}
+    return ({column: F.col(f"{alias}.{source}") for column, source in names.items()}
+            | {"submitted": F.date_format(F.col(f"{alias}.submitted"), "yyyy-MM-dd")})
+
+
 def upsert_recipes(recipes: DataFrame, clean: DataFrame) -> DataFrame:
     """Recipes merged with the latest valid upload of each recipe id.
 
@@ -99,14 +106,7 @@ def upsert_recipes(recipes: DataFrame, clean: DataFrame) -> DataFrame:
     joined = base.join(win, F.col("r.id") == F.col("u.recipe_id"), "full_outer")
     has_recipe = F.col("r.id").isNotNull()
     has_upload = F.col("u.recipe_id").isNotNull()
-    upload_values = {
-        "name": F.col("u.recipe_name"),
-        "minutes": F.col("u.minutes"),
-        "n_steps": F.col("u.n_steps"),
-        "n_ingredients": F.col("u.n_ingredients"),
-        "ingredients": F.col("u.ingredients"),
-        "submitted": F.date_format(F.col("u.submitted"), "yyyy-MM-dd"),
-    }
+    upload_values = values_of_upload("u")
     types = dict(recipes.dtypes)
     out = []
     for c in RECIPE_COLUMNS:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import uploads as up
+from larder.operators import versions
 from larder.plans.common import log, output_table, recipe_upload, recipes
 from larder.sources.written import write_table
 
@@ -37,3 +38,9 @@ def upsert_recipe_uploads(spark: SparkSession, folder: str) -> DataFrame:
     write_table(report, table)
     log.info("upsert_recipe_uploads: counts by source written to %s", table)
     return result
+
+
+def recipe_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every recipe's values through all valid uploads, with the time they held; written as a table."""
+    states = versions.recipe_states(recipes(spark, folder), clean_recipe_uploads(spark, folder))
+    return write_table(versions.recipe_versions(states), output_table(spark, folder, "recipe_versions", "versions"))
