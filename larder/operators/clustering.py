@@ -221,3 +221,19 @@ def profile_neighbours(matrix: DataFrame, k: int = 30) -> DataFrame:
     return (ranked.select("item", F.posexplode(nearest).alias("pos", "nb"))
             .select("item", (F.col("pos") + 1).cast("int").alias("rank"), F.col("nb.neighbour").alias("neighbour"),
                     F.col("nb.distance").alias("distance")))
+
+
+def cluster_mates(matrix: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(item_index, item, cluster, mates, distances)``: the other items of each item's cluster, nearest profile first.
+
+    Ties go to the smaller item index. An item alone in its cluster has empty arrays.
+    """
+    me = F.col("counts").cast("array<double>")
+    points = matrix.join(labels.select("item_index", "cluster"), "item_index").select("item_index", "item", "cluster", me.alias("v"))
+    rows = points.select(F.collect_list(F.struct("item_index", "item", "cluster", "v"))).scalar()
+    mates = F.filter("_rows", lambda r: (r["cluster"] == F.col("cluster")) & (r["item_index"] != F.col("item_index")))
+    nearest = F.array_sort(F.transform(mates, lambda r: F.struct(
+        F.sqrt(_squared_distance(F.col("v"), r["v"])).alias("distance"), r["item_index"].alias("j"), r["item"].alias("item"))))
+    return with_scalars(points, _rows=rows).withColumn("nearest", nearest).select(
+        "item_index", "item", "cluster", F.transform("nearest", lambda r: r["item"]).alias("mates"),
+        F.transform("nearest", lambda r: r["distance"]).alias("distances"))

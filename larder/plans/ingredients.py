@@ -250,6 +250,12 @@ def ingredient_cluster_map(spark: SparkSession, folder: str, n_items: int = ing.
     return write_table(mapped, table)
 
 
+def cluster_map_neighbours(spark: SparkSession, folder: str, k: int = cl.DEFAULT_CLUSTERS) -> DataFrame:
+    """Each top item's cluster mates from the most to the least similar profile, to read the item map by."""
+    matrix = analysis(spark, folder).matrix
+    return cl.cluster_mates(matrix, cl.cluster_items(matrix, k))
+
+
 def cluster_count_scan(spark: SparkSession, folder: str, largest: int = 20) -> DataFrame:
     """Clusterings of the top items into 2 to ``largest`` clusters with their silhouettes, to choose a count."""
     matrix = analysis(spark, folder).matrix

@@ -117,3 +117,11 @@ def test_silhouettes_follow_from_the_labels(spark):
         means[k] = np.mean(values)
         assert all(r["mean_silhouette"] == pytest.approx(means[k]) for r in of_k.values())
     assert {r["k"] for r in got if r["best"]} == {max(means, key=means.get)} == {3}
+
+
+def test_cluster_mates_come_nearest_first(spark):
+    matrix = _matrix(spark, [[0, 0], [3, 4], [0, 5], [0, 1], [90, 90]])
+    labels = spark.createDataFrame([(0, 0), (1, 0), (2, 0), (3, 0), (4, 1)], "item_index int, cluster int")
+    got = {r["item_index"]: (r["cluster"], r["mates"], r["distances"]) for r in cl.cluster_mates(matrix, labels).collect()}
+    assert got[0] == (0, ["item03", "item01", "item02"], [1.0, 5.0, 5.0])
+    assert got[4] == (1, [], [])
