@@ -4,6 +4,12 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from larder.operators import recommend as rec
 from larder.operators.recommend import fit_ratings, model_error, numbered, rated_pairs, recommend
 from larder.plans.recommend import recommend_recipes
 from tests.conftest import data_dir
@@ -39,6 +45,39 @@ def test_users_get_what_they_like_and_never_what_they_reviewed(spark):
         assert user == 0 or all(item % 2 == user % 2 for _, item, _ in best)
 
 
+def test_bands_hold_what_all_recipes_would_give(spark, monkeypatch):
+    for name, value in {"LEADERS": 12, "BAND_ITEMS": 9, "GROUP_USERS": 7}.items():
+        monkeypatch.setattr(rec, name, value)
+    pairs = rated_pairs(*taste(spark))
+    fitted = fit_ratings(pairs)
+    users = {r["user_id"]: r["features"] for r in fitted.model.userFactors.join(fitted.users, F.col("id") == F.col("number")).collect()}
+    items = {r["recipe_id"]: r["features"] for r in fitted.model.itemFactors.join(fitted.items, F.col("id") == F.col("number")).collect()}
+    reviewed, got = {(r["user_id"], r["recipe_id"]) for r in pairs.collect()}, defaultdict(list)
+    for r in recommend(fitted, pairs, 5).orderBy("user_id", "rank").collect():
+        got[r["user_id"]].append(r["predicted_rating"])
+    assert set(got) == set(users)
+    for user, factors in users.items():
+        ratings = [fitted.mean + np.dot(factors, own) for item, own in items.items() if (user, item) not in reviewed]
+        assert got[user] == pytest.approx(sorted(ratings, reverse=True)[:5], abs=1e-5)
+
+
+def test_short_recipes_are_out_of_reach():
+    leaders = np.array([[3, 0], [2, 0], [0, 3]], dtype=np.float32)
+    users = pa.RecordBatch.from_pydict({
+        "user": [0, 1, 2], "features": pa.array([[2, 0], [0, 0], [1, 0]], pa.list_(pa.float32())), "wanted": [9, 9, 9],
+        "place": [2, 1, 4]})
+    found = next(rec._floors(leaders, 3.0)(iter([users]))).to_pydict()
+    assert found["floor"] == pytest.approx([4, 0, -np.inf], abs=1e-3)
+    assert found["reach"] == pytest.approx([2, np.inf, -np.inf], abs=1e-3)
+
+
+def test_equal_ratings_recommend_the_smallest_identifiers(spark):
+    rows = [(u, r, 4) for u in range(3) for r in range(u, 30, 3)]
+    pairs = rated_pairs(spark.createDataFrame(rows, REVIEWS), spark.createDataFrame([(r, "") for r in range(30)], RECIPES))
+    got = recommend(fit_ratings(pairs), pairs, 4).where("user_id = 0").orderBy("rank").collect()
+    assert [(r["recipe_id"], r["predicted_rating"]) for r in got] == [(1, 4), (2, 4), (4, 4), (5, 4)]
+
+
 def test_no_ratings_give_no_recommendations(spark):
     reviews, recipes = taste(spark)
     pairs = rated_pairs(reviews.where("rating = 0"), recipes)
