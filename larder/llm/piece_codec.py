@@ -12,16 +12,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.pieces import Pieces, pre_tokens
 from larder.llm.text import beside_doc, whole_rows
 
-# Characters of text that are split into pre-tokens at once, and words kept from
-# one batch to the next; both bound a task's memory.
-BATCH_CHARS = 2_000_000
-MAX_WORDS = 1_000_000
+# Bytes of text that are split into pre-tokens at once, characters of new words whose
+# suffixes are sorted at once, and words kept from one batch to the next. A character
+# takes several hundred bytes while its word is split; all three bound a task's memory.
+BATCH_BYTES = 1_000_000
+SPLIT_CHARS = 250_000
+MAX_WORDS = 250_000
+# Tokens that are decoded before their texts are passed on.
+BATCH_TOKENS = 250_000
 # Path scores hold the sum of scores above these bits, and the number of tokens, negated, in them.
 COUNT_BITS = 20
 CHARS_PER_KEY = 4
@@ -33,6 +38,16 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - lengths), lengths)
 
 
+def _parts(sizes: np.ndarray, most: int) -> Iterator[slice]:
+    """Consecutive parts of a list, each with sizes up to ``most`` in all, or with a single larger entry."""
+    ends, start = np.cumsum(sizes), 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield slice(start, end)
+        start = end
+
+
 class PieceEncoder:
     """Encodes texts and keeps the tokens of the words it has seen."""
 
@@ -65,7 +80,8 @@ class PieceEncoder:
         """Token ids of each text; none for null and empty texts."""
         split = [pre_tokens(text or "") for text in texts]
         if new := [w for w in {w for words in split for w in words} if w not in self.words]:
-            self._learn(new)
+            for part in _parts(np.array([len(w) + 1 for w in new]), SPLIT_CHARS):
+                self._learn(new[part])
         result = []
         for words in split:
             at = np.fromiter(map(self.words.__getitem__, words), dtype=np.int64, count=len(words))
@@ -207,17 +223,14 @@ def encode_documents(docs: DataFrame, pieces: Pieces, text_col: str = "text",
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(pieces)
         for batch in batches:
-            texts, done = batch.column("text").to_pylist(), 0
-            while done < len(texts):
-                to, chars = done, 0
-                while to < len(texts) and (to == done or chars < BATCH_CHARS):
-                    chars, to = chars + len(texts[to] or ""), to + 1
-                tokens = encoder.encode(texts[done:to])
+            sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+            for part in _parts(sizes.astype(np.int64), BATCH_BYTES):
+                rows = batch.slice(part.start, part.stop - part.start)
+                tokens = encoder.encode(rows.column("text").to_pylist())
                 offsets = np.cumsum([0, *map(len, tokens)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc").slice(done, to - done),
-                     pa.ListArray.from_arrays(offsets, np.concatenate(tokens).astype(np.int32))], ["doc", "tokens"])
-                done = to
+                    [rows.column("doc"), pa.ListArray.from_arrays(offsets, np.concatenate(tokens).astype(np.int32))],
+                    ["doc", "tokens"])
 
     rows = docs.select(whole_rows(carry or docs.columns), F.col(text_col).alias("text"))
     return rows.mapInArrow(encode, beside_doc(rows, "tokens array<int>"))
@@ -229,10 +242,13 @@ def decode_tokens(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = PieceDecoder(pieces)
         for batch in batches:
-            column = batch.column("tokens")
-            texts = [decoder.decode(column[i].values.to_numpy()) if column[i].is_valid else ""
-                     for i in range(len(column))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(texts, pa.string())], ["doc", "text"])
+            sizes = pc.fill_null(pc.list_value_length(batch.column("tokens")), 0).to_numpy(zero_copy_only=False)
+            for part in _parts(sizes.astype(np.int64), BATCH_TOKENS):
+                rows = batch.slice(part.start, part.stop - part.start)
+                column = rows.column("tokens")
+                texts = [decoder.decode(column[i].values.to_numpy()) if column[i].is_valid else ""
+                         for i in range(len(column))]
+                yield pa.RecordBatch.from_arrays([rows.column("doc"), pa.array(texts, pa.string())], ["doc", "text"])
 
     rows = encoded.select(whole_rows(encoded.columns), "tokens")
     return rows.mapInArrow(decode, beside_doc(rows, "text string")).select("doc.*", "text")

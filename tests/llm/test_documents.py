@@ -15,13 +15,14 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from larder.llm import piece_codec
 from larder.llm.byte_classifier import score_documents, train, train_on
 from larder.llm.exact_dedup import drop_duplicates, mark_duplicates
 from larder.llm.host_quality import apply_host_verdicts, judge_hosts, keep_good, measure
 from larder.llm.line_dedup import drop_repeated_lines
 from larder.llm.mixing import cyclic_weights, mix_sources, shard_quota, targets, write_order
 from larder.llm.near_dedup import drop_near_duplicates, index_entries, link_components
-from larder.llm.piece_codec import decode_tokens, encode_documents
+from larder.llm.piece_codec import PieceEncoder, decode_tokens, encode_documents
 from larder.llm.pieces import load_pieces
 from larder.llm.pseudonyms import pseudonymize
 from larder.llm.repeated_text import mark_repeats, remove_repeats
@@ -225,6 +226,16 @@ def test_tokens_round_trip(docs, pieces):
     assert {r["doc_id"]: len(r["tokens"]) for r in rows} == counts
 
 
+def test_new_words_are_split_in_small_parts(pieces, monkeypatch):
+    whole, sizes = PieceEncoder(pieces).encode(texts()), []
+    monkeypatch.setattr(piece_codec, "SPLIT_CHARS", 50)
+    encoder = PieceEncoder(pieces)
+    split = encoder._split
+    monkeypatch.setattr(encoder, "_split", lambda words: sizes.append((len(words), sum(map(len, words)))) or split(words))
+    assert [t.tolist() for t in encoder.encode(texts())] == [t.tolist() for t in whole]
+    assert all(n == 1 or chars <= 50 for n, chars in sizes) and len(sizes) > 1
+
+
 def test_pseudonyms_keep_formats_and_links(spark):
     rows = ["pay 4111 1111 1111 1111 or 4111111111111111, not 4111111111111112", "born 1999-02-28, not 1999-02-30",
             "from 10.0.0.1. Again 10.0.0.1, not 300.0.0.1", "call +1 (017) 555-7713", "ask ann.7@example.com", "", None]
