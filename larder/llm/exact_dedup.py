@@ -37,11 +37,22 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Two texts are taken as equal when both their SHA-256 digests and their
     lengths agree, which is checked again at every merge.
     """
+    rows, groups = _grouped(docs, id_col, text_col, keep, carry or docs.columns)
+    return rows.join(groups, ["run", "digest", "n_bytes"], "left").select(
+        "doc",
+        F.when(F.col("best").isNull(), F.col("id")).otherwise(F.col("best.id")).alias("keep_id"),
+        F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
+        F.coalesce(F.col("best.row") == F.col("row"), F.lit(True)).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, keep: str, carry: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows with their digests, and by run the groups that have more than one row, with the ``best`` of each."""
     if keep not in ("smallest", "largest"):
         raise ValueError("keep must be 'smallest' or 'largest'")
     text = lower_ascii(F.coalesce(F.col(text_col), F.lit("")))
     rows = stored(docs.select(
-        whole_rows(carry or docs.columns), F.col(id_col).alias("id"),
+        whole_rows(carry), F.col(id_col).alias("id"),
         F.unhex(F.sha2(text, 256)).alias("digest"), F.octet_length(text).alias("n_bytes"),
         F.monotonically_increasing_id().alias("row")), "digests")
 
@@ -64,12 +75,7 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Written first: where copies are few, the documents needn't move to meet their groups.
     groups = stored(runs.where("copies > 1").select(
         "digest", "n_bytes", "best", "copies", F.explode("origins").alias("run")), "copies")
-    return rows.join(groups, ["run", "digest", "n_bytes"], "left").select(
-        "doc",
-        F.when(F.col("best").isNull(), F.col("id")).otherwise(F.col("best.id")).alias("keep_id"),
-        F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col("best.row") == F.col("row"), F.lit(True)).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"))
+    return rows, groups
 
 
 def _levels(partitions: int) -> int:
@@ -83,4 +89,8 @@ def _levels(partitions: int) -> int:
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     keep: str = "smallest") -> DataFrame:
     """The rows of ``docs`` that stay, with their columns unchanged."""
-    return mark_duplicates(docs, id_col, text_col, keep).where("kept").select("doc.*")
+    rows, groups = _grouped(docs, id_col, text_col, keep, docs.columns)
+    # Bare row numbers are small beside the texts, which then needn't move.
+    dropped = stored(rows.drop("doc").join(groups, ["run", "digest", "n_bytes"]).where("best.row != row")
+                     .select("row").sort("row"), "dropped")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")

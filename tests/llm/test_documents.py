@@ -80,6 +80,18 @@ def test_repeated_rows_leave_one(spark, docs):
     assert kept.count() == len({lower(t) for t in texts()} | {"w1"})
 
 
+def test_dropping_copies_leaves_the_texts_in_place(spark):
+    rows = [(n, f"made-up text {n % 300}") for n in range(600)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "6k")
+    try:
+        kept = drop_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["doc_id"] for r in kept.collect()) == list(range(300))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_text_measures(docs):
     got = {r["doc"]["doc_id"]: r for r in measure(docs).collect()}
     for i, text in enumerate(texts()):
