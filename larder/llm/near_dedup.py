@@ -21,7 +21,8 @@ Candidates are verified on the whole sets. Large groups of near copies are never
 paired off in full. The copies with the fewest changes share their subsets with
 the most others, and most of a group links to one of them. So rounds of tests
 against such a hub join nearly all of it first, one test for each group joined so
-far, and only pairs that still lie in different groups are tested one by one.
+far, and only pairs that still lie in different groups are tested one by one. The
+rounds look at a few subsets of every set, which like sets mostly have in common.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -50,6 +51,8 @@ HOME, GUEST, LOOSE = 0, 1, 2
 NAMES = ("home_names", "guest_names", "loose_names")
 # A group stops looking for hubs to link with after so many tests in a row that failed.
 PATIENCE = 2
+# At so many of its subsets, those with the smallest names, a set looks for hubs.
+HUB_NAMES = 8
 # A set's sketch holds, for this many classes of elements, whether their number is odd. Two sets differ in at least as
 # many elements as their sketches in bits.
 SKETCH_WORDS = 16
@@ -140,10 +143,12 @@ def _components(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         sets = stored(indexed.select("id", "digest", "n_shingles", "key"), "keys")
     first = sets.where("key is not null").groupBy("key").agg(F.min("id").alias("first"))
 
-    wanted = (cells.select("key").distinct().join(first, "key")
-              .groupBy(F.col("first").alias("id")).agg(F.collect_list("key").alias("keys")))
-    members = stored(texts.join(wanted, "id").dropDuplicates(["id", "digest"])
-                     .mapInPandas(_elements, f"key long, elements binary, size long, {SKETCH}"), "elements")
+    # Bare identifiers are small beside the texts, which then needn't move.
+    wanted = stored(cells.select("key").distinct().join(first, "key").select(F.col("first").alias("id")).distinct()
+                    .sort("id"), "wanted")
+    members = stored(texts.select("id", "text").join(wanted, "id", "left_semi")
+                     .mapInPandas(_elements, f"key long, elements binary, size long, {SKETCH}")
+                     .dropDuplicates(["key"]), "elements")
     labels = _link(cells, members)
 
     groups = first.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
@@ -180,8 +185,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cells(sets: DataFrame) -> DataFrame:
     """Shared subsets of the sets that may have a partner: ``name``, ``key``,
-    ``probe``, whether the set looks for partners there, and ``central``, with how
-    many sets it shares its subsets on average."""
+    ``probe``, whether the set looks for partners there, ``meets``, whether it looks
+    for hubs there, and ``central``, with how many sets it shares its subsets on average."""
     by_role = F.explode(F.array(*[F.struct(F.lit(role).cast("long").alias("role"), F.col(name).alias("names"))
                                   for role, name in enumerate(NAMES)])).alias("own")
     entries = sets.select("key", by_role).select(F.explode("own.names").alias("name"),
@@ -194,22 +199,20 @@ def _cells(sets: DataFrame) -> DataFrame:
         role = F.col("entry").bitwiseAND(3)
         ranked = (shared.join(costs, "name")
                   .withColumns({"place": F.row_number().over(own.orderBy("cost", "name")), "n": F.count("*").over(own),
-                                "central": F.avg("cost").over(own)})
+                                "draw": F.row_number().over(own.orderBy("name")), "central": F.avg("cost").over(own)})
                   .withColumn("key", F.col("entry").bitwiseAND(~3)).join(spare, "key"))
         needed = F.when(role == LOOSE, F.col("n")).otherwise(
             F.col("n") - F.when(role == GUEST, F.col("guest")).otherwise(F.col("home")))
         return stored(ranked.where(needed > 0).select(
-            "name", "key", (F.col("place") <= needed).alias("probe"), "central"), "cells")
+            "name", "key", (F.col("place") <= needed).alias("probe"), (F.col("draw") <= HUB_NAMES).alias("meets"), "central"), "cells")
 
 
 def _elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The sets of the texts, without those whose key isn't among the wanted ``keys`` of their identifier."""
+    """The sets of the texts, with their sketches."""
     for batch in batches:
-        found = [(set_key(elements), elements) for elements in map(shingles, batch["text"])]
-        found = [own for own, keys in zip(found, batch["keys"], strict=True) if own[0] in keys]
-        sets = [elements for _, elements in found]
+        sets = [elements for elements in map(shingles, batch["text"]) if len(elements)]
         columns = np.array([sketch(elements) for elements in sets]).reshape(-1, SKETCH_WORDS).T
-        yield pd.DataFrame({"key": [key for key, _ in found], "elements": [s.tobytes() for s in sets], "size": [len(s) for s in sets]}
+        yield pd.DataFrame({"key": [set_key(s) for s in sets], "elements": [s.tobytes() for s in sets], "size": [len(s) for s in sets]}
                            | {f"odd{k}": column for k, column in enumerate(columns)})
 
 
@@ -221,13 +224,17 @@ def sketch(elements: np.ndarray) -> np.ndarray:
 def _link(cells: DataFrame, members: DataFrame) -> DataFrame:
     """``key`` and ``label`` of all sets in ``cells``; linked sets share a label."""
     labels = stored(cells.select("key", F.col("key").alias("label"), F.lit(0).alias("failed")).distinct(), "labels")
+    meeting, sketches = stored(cells.where("meets").select("name", "key", "central"), "meeting"), members.drop("elements")
+    idle = 0
     for turn in itertools.count():
-        pairs = stored(_hub_tests(cells.join(labels, "key"), turn), "pairs")
-        if pairs.isEmpty():
+        pairs = stored(_close(_hub_tests(meeting.join(labels, "key"), turn), sketches), "pairs")
+        idle = idle + 1 if pairs.isEmpty() else 0
+        if idle == PATIENCE:
             break
-        labels = _merge(labels, stored(_verified(pairs, members), "links"))
-    links = stored(_verified(_open_pairs(cells.join(labels, "key"), members.drop("elements")), members), "links")
-    return _merge(labels, links)
+        if not idle:
+            labels = _merge(labels, stored(_verified(pairs, members), "links"))
+    pairs = stored(_open_pairs(cells.join(labels, "key"), sketches), "open_pairs")
+    return _merge(labels, stored(_verified(pairs, members), "links"))
 
 
 def _hub_tests(cells: DataFrame, turn: int) -> DataFrame:
@@ -261,15 +268,27 @@ def _open_pairs(cells: DataFrame, sketches: DataFrame) -> DataFrame:
     mixed = cells.join(largest, "name").join(sketches, "key")
     a = mixed.where("probe and label != largest").alias("a")
     b = mixed.alias("b")
-    apart = sum(F.bit_count(F.col(f"a.odd{k}").bitwiseXOR(F.col(f"b.odd{k}"))) for k in range(SKETCH_WORDS))
-    pairs = a.join(b, (F.col("a.name") == F.col("b.name")) & (F.col("a.label") != F.col("b.label"))
-                   & (9 * apart <= F.col("a.size") + F.col("b.size")))
+    pairs = a.join(b, (F.col("a.name") == F.col("b.name")) & (F.col("a.label") != F.col("b.label")) & _may_link())
     return pairs.select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b")).distinct()
 
 
+def _close(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs that may link by their sketches."""
+    a, b = sketches.alias("a"), sketches.alias("b")
+    return (pairs.alias("pair").join(a, F.col("pair.a") == F.col("a.key")).join(b, (F.col("pair.b") == F.col("b.key")) & _may_link())
+            .select("pair.a", "pair.b"))
+
+
+def _may_link() -> Column:
+    """Whether the sketches of ``a`` and ``b`` leave it open that the sets are similar enough."""
+    apart = sum(F.bit_count(F.col(f"a.odd{k}").bitwiseXOR(F.col(f"b.odd{k}"))) for k in range(SKETCH_WORDS))
+    return 9 * apart <= F.col("a.size") + F.col("b.size")
+
+
 def _verified(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs whose sets are similar enough."""
-    sides = [members.select(F.col("key").alias(side), F.col("elements").alias(f"in_{side}")) for side in "ab"]
+    """The pairs whose sets are similar enough. Only sets that stand in a pair move."""
+    sides = [members.join(pairs.select(F.col(side).alias("key")).distinct(), "key", "left_semi")
+             .select(F.col("key").alias(side), F.col("elements").alias(f"in_{side}")) for side in "ab"]
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -15,7 +15,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from larder.llm import piece_codec
+from larder.llm import near_dedup, piece_codec
 from larder.llm.byte_classifier import score_documents, train, train_on
 from larder.llm.exact_dedup import drop_duplicates, mark_duplicates
 from larder.llm.host_quality import apply_host_verdicts, judge_hosts, keep_good, measure
@@ -26,6 +26,7 @@ from larder.llm.piece_codec import PieceEncoder, decode_tokens, encode_documents
 from larder.llm.pieces import load_pieces
 from larder.llm.pseudonyms import pseudonymize
 from larder.llm.repeated_text import mark_repeats, remove_repeats
+from larder.llm.scratch import stored
 from larder.llm.token_counts import count_tokens
 
 SCHEMA = "doc_id long, text string, source string, kept string, digest long"  # two names that operators use too
@@ -180,6 +181,25 @@ def test_texts_under_one_identifier_are_compared_apart(spark):
     assert sorted(r["digest"] for r in drop_near_duplicates(docs).collect()) == [0, 2, 3, 5]
 
 
+def test_texts_with_a_common_passage_are_not_tested_in_full(spark, monkeypatch):
+    rng, pairs = random.Random(5), []
+
+    def watched(df, name):
+        table = stored(df, name)
+        if name == "pairs":
+            pairs.extend(table.collect())
+        return table
+
+    monkeypatch.setattr(near_dedup, "stored", watched)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))  # all words are made up for the test
+    passage = [word() for _ in range(180)]
+    rows = [(n, " ".join([*passage, *(word() for _ in range(60))])) for n in range(20)]
+    rows.append((20, rows[7][1] + " more"))
+    groups = {r["id"]: r["component_id"] for r in link_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert groups == {n: n for n in range(20)} | {20: 7}
+    assert len(pairs) <= 2  # at most the copy and its original, from either side
+
+
 def test_index_has_a_common_entry_for_every_linked_pair():
     import numpy as np
     rng = np.random.default_rng(1)
