@@ -22,9 +22,9 @@ from larder.llm.text import beside_doc, whole_rows
 # Bytes of text that are split into pre-tokens at once, characters of new words whose
 # suffixes are sorted at once, and words kept from one batch to the next. A character
 # takes several hundred bytes while its word is split; all three bound a task's memory.
-BATCH_BYTES = 1_000_000
-SPLIT_CHARS = 250_000
-MAX_WORDS = 250_000
+BATCH_BYTES = 250_000
+SPLIT_CHARS = 50_000
+MAX_WORDS = 100_000
 # Tokens that are decoded before their texts are passed on.
 BATCH_TOKENS = 250_000
 # Path scores hold the sum of scores above these bits, and the number of tokens, negated, in them.
@@ -128,9 +128,10 @@ class PieceEncoder:
     def _occurrences(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and piece number of every occurrence of every piece."""
         width = self.n_keys * CHARS_PER_KEY
-        windows = np.lib.stride_tricks.sliding_window_view(np.concatenate([letters, np.zeros(width)]).astype(np.int64),
-                                                           width)[:len(letters)]
-        keys = _keys(windows)
+        padded = np.concatenate([letters, np.zeros(width, dtype=np.int64)])
+        # A suffix's later keys are the first keys of the suffixes that start further on.
+        firsts = _keys(np.lib.stride_tricks.sliding_window_view(padded, CHARS_PER_KEY))[0]
+        keys = [firsts[k:k + len(letters)] for k in range(0, width, CHARS_PER_KEY)]
         suffixes = np.lexsort(keys[::-1])
         keys = [key[suffixes] for key in keys]
         low, high = _search(keys, self.low, after=False), _search(keys, self.high, after=True)
@@ -187,16 +188,18 @@ def _keys(letters: np.ndarray) -> list[np.ndarray]:
 
 def _search(keys: list[np.ndarray], wanted: list[np.ndarray], after: bool) -> np.ndarray:
     """Where each wanted row belongs among the sorted keys, before or after its equals."""
-    low, high = np.zeros(len(wanted[0]), dtype=np.int64), np.full(len(wanted[0]), len(keys[0]))
-    while (low < high).any():
-        middle = (low + high) // 2
-        at = middle.clip(max=len(keys[0]) - 1)
-        less, equal = np.zeros(len(low), dtype=bool), np.ones(len(low), dtype=bool)
-        for key, want in zip(keys, wanted, strict=True):
-            less |= equal & (key[at] < want)
-            equal &= key[at] == want
-        up = (less | equal if after else less) & (low < high)
-        low, high = np.where(up, middle + 1, low), np.where(up, high, np.maximum(low, middle))
+    low, high = np.searchsorted(keys[0], wanted[0]), np.searchsorted(keys[0], wanted[0], side="right")
+    searched = np.flatnonzero(low < high)  # most pieces don't occur, and are placed by their first key
+    while len(searched):
+        middle = (low[searched] + high[searched]) // 2
+        less, equal = np.zeros(len(searched), dtype=bool), np.ones(len(searched), dtype=bool)
+        for key, want in zip(keys[1:], wanted[1:], strict=True):
+            less |= equal & (key[middle] < want[searched])
+            equal &= key[middle] == want[searched]
+        up = less | equal if after else less
+        low[searched] = np.where(up, middle + 1, low[searched])
+        high[searched] = np.where(up, high[searched], middle)
+        searched = searched[low[searched] < high[searched]]
     return low
 
 
