@@ -7,8 +7,8 @@ join with the usual filters:
 
 * Matching sets share one of their first tokens (a fifth of them, plus one) in
   any common order. In a first pass over all lines the order is that of the
-  hashes, which needs no statistics; nearly every line is settled there, as none
-  of its first tokens occurs in another line.
+  hashes, which needs no statistics; most lines are settled there, as none of
+  their first tokens occurs in another line of about the same size.
 * The others are ordered by rarity, which leaves the tokens of shared phrases to
   the end, and paired where first tokens meet and sizes and positions allow a
   match. The overlap of a pair is then counted in full.
@@ -63,17 +63,19 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
 
 def _first_places(rows: DataFrame) -> DataFrame:
-    """``key``, ``place`` and ``tokens`` of every distinct line that has a word.
+    """``key``, ``place``, ``size`` and ``tokens`` of every distinct line that has a word.
 
-    ``place`` is where the line stands first, and ``tokens`` are its first tokens by hash.
+    ``place`` is where the line stands first, ``size`` the number of its tokens, and
+    ``tokens`` are the first of them by hash.
     Copies of a line are merged in each task before anything moves.
     """
     lines = (rows.select("id", "version", F.posexplode("lines").alias("at", "line")).where(F.col("line").rlike(WORD))
              .withColumn("line", lower_ascii(F.col("line"))))
     hashed = _tokens(lines.withColumns({"key": F.xxhash64("line"), "check": F.hash("line")}))
-    return (hashed.select("key", "check", F.struct("id", "version", "at").alias("place"), _first_tokens("tokens").alias("tokens"))
-            .groupBy("key", "check").agg(F.min("place").alias("place"), F.first("tokens").alias("tokens"))
-            .select(F.xxhash64("key", "check").alias("key"), "place", "tokens"))
+    return (hashed.select("key", "check", F.struct("id", "version", "at").alias("place"),
+                          F.struct(F.size("tokens").alias("size"), _first_tokens("tokens").alias("tokens")).alias("set"))
+            .groupBy("key", "check").agg(F.min("place").alias("place"), F.first("set").alias("set"))
+            .select(F.xxhash64("key", "check").alias("key"), "place", "set.*"))
 
 
 def _by_document(lines: DataFrame, name: str) -> DataFrame:
@@ -84,10 +86,7 @@ def _by_document(lines: DataFrame, name: str) -> DataFrame:
 
 def _later_matches(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     """``key`` of the lines of ``firsts`` that match an earlier one. ``rows`` hold their texts."""
-    group = Window.partitionBy("token")
-    meeting = (firsts.select("key", F.explode("tokens").alias("token"))
-               .withColumn("shared", F.min("key").over(group) != F.max("key").over(group)).where("shared"))
-    meeting = stored(meeting.select("key").distinct(), "meeting_lines")
+    meeting = stored(_meeting(firsts).distinct(), "meeting_lines")
     wanted = stored(_by_document(firsts.select("key", "place").join(meeting, "key", "left_semi"), "wanted"), "wanted_lines")
     found = rows.join(wanted, F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version"))).select(
         "id", "version", F.inline(F.transform("wanted", lambda at: F.struct(at.alias("at"), F.get("lines", at).alias("line")))))
@@ -96,10 +95,9 @@ def _later_matches(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     sets = stored(_tokens(found.withColumn("key", F.xxhash64(F.xxhash64("line"), F.hash("line")))).select(
         "key", F.struct("id", "version", "at").alias("place"), "tokens").dropDuplicates(["key"]), "line_sets")
 
-    members = sets.select("key", F.explode("tokens").alias("token"))
-    common = members.groupBy("token").agg(F.count("*").alias("n")).where("n > 1")
-    ranked = members.join(common, "token", "left").groupBy("key").agg(
-        F.sort_array(F.collect_list(F.struct(F.coalesce("n", F.lit(1)).alias("n"), "token"))).alias("ranked"))
+    members = sets.select("key", F.explode("tokens").alias("token")).withColumn(
+        "n", F.count("*").over(Window.partitionBy("token")))
+    ranked = members.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("ranked"))
     index = stored(ranked.join(sets.select("key", "place"), "key").select(
         "key", "place", F.size("ranked").alias("size"), F.posexplode(_first_tokens("ranked")).alias("position", "entry"))
         .where("entry.n > 1").select("key", "place", "size", "position", "entry.token"), "line_index")
@@ -118,6 +116,15 @@ def _later_matches(rows: DataFrame, firsts: DataFrame) -> DataFrame:
     return settled.union(_matching(pairs, sets)).distinct()
 
 
+def _meeting(firsts: DataFrame) -> DataFrame:
+    """``key`` of the lines that share a first token with another line whose size allows a match."""
+    by_size = Window.partitionBy("token").orderBy("size")
+    size, smaller, larger = F.col("size"), F.lag("size").over(by_size), F.lead("size").over(by_size)
+    # If any line of the group is close enough in size, so is the next smaller or the next larger one.
+    return (firsts.select("key", "size", F.explode("tokens").alias("token"))
+            .withColumn("met", _enough(smaller, smaller, size) | _enough(size, size, larger)).where("met").select("key"))
+
+
 def _matching(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``key`` of the lines whose set matches that of an ``other`` line."""
     others = sets.select(F.col("key").alias("other"), F.col("tokens").alias("other_tokens"))
