@@ -53,17 +53,22 @@ class PieceEncoder:
 
     def __init__(self, pieces: Pieces) -> None:
         self.pieces = pieces
-        texts = list(pieces.ids)
+        # In order, as searching for sorted keys is much faster; those of several keys come last.
+        texts = sorted(pieces.ids, key=lambda t: (len(t) > CHARS_PER_KEY, t))
         self.ids = np.array([pieces.ids[t] for t in texts], dtype=np.int32)
         self.edges = np.array([(pieces.scores[t] << COUNT_BITS) - 1 for t in texts])
         self.lengths = np.array([len(t) for t in texts])
+        self.n_short = int(np.count_nonzero(self.lengths <= CHARS_PER_KEY))
         self.alphabet = np.unique(_chars("".join(texts)))
+        self.places = np.zeros(int(self.alphabet[-1]) + 2, dtype=np.int32)
+        self.places[self.alphabet] = np.arange(len(self.alphabet)) + 1
         self.n_keys = -(-pieces.longest // CHARS_PER_KEY)
         padded = np.zeros((len(texts), self.n_keys * CHARS_PER_KEY), dtype=np.int64)
         filled = np.arange(padded.shape[1]) < self.lengths[:, None]
         padded[filled] = self._letters(_chars("".join(texts)))
         self.low = _keys(padded)
         self.high = _keys(np.where(filled, padded, len(self.alphabet) + 1))
+        self.long_beginnings = np.unique(self.low[0][self.n_short:])
         self.clear()
 
     def clear(self) -> None:
@@ -73,13 +78,12 @@ class PieceEncoder:
 
     def _letters(self, chars: np.ndarray) -> np.ndarray:
         """Places in the pieces' alphabet, from 1; 0 for other characters."""
-        at = np.searchsorted(self.alphabet, chars).clip(max=len(self.alphabet) - 1)
-        return np.where(self.alphabet[at] == chars, at + 1, 0)
+        return self.places[np.minimum(chars, len(self.places) - 1)]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text; none for null and empty texts."""
         split = [pre_tokens(text or "") for text in texts]
-        if new := [w for w in {w for words in split for w in words} if w not in self.words]:
+        if new := list(set().union(*split).difference(self.words)):
             for part in _parts(np.array([len(w) + 1 for w in new]), SPLIT_CHARS):
                 self._learn(new[part])
         result = []
@@ -126,16 +130,30 @@ class PieceEncoder:
         return (np.bincount(word, per_unit, len(words)).astype(np.int64), units[ragged(first[token_units], per_unit)])
 
     def _occurrences(self, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Start and piece number of every occurrence of every piece."""
+        """Start and piece number of every occurrence of every piece.
+
+        All suffixes are sorted by their first key, which finds the pieces that fit in one. Only
+        suffixes that begin like a longer piece are sorted by all their keys.
+        """
         width = self.n_keys * CHARS_PER_KEY
         padded = np.concatenate([letters, np.zeros(width, dtype=np.int64)])
         # A suffix's later keys are the first keys of the suffixes that start further on.
         firsts = _keys(np.lib.stride_tricks.sliding_window_view(padded, CHARS_PER_KEY))[0]
-        keys = [firsts[k:k + len(letters)] for k in range(0, width, CHARS_PER_KEY)]
-        suffixes = np.lexsort(keys[::-1])
-        keys = [key[suffixes] for key in keys]
-        low, high = _search(keys, self.low, after=False), _search(keys, self.high, after=True)
-        return suffixes[ragged(low, high - low)], np.repeat(np.arange(len(low)), high - low)
+        suffixes = np.argsort(firsts[:len(letters)])
+        key, short = firsts[suffixes], slice(self.n_short)
+        low, high = np.searchsorted(key, self.low[0][short]), np.searchsorted(key, self.high[0][short], side="right")
+        start, unit = suffixes[ragged(low, high - low)], np.repeat(np.arange(self.n_short), high - low)
+
+        low = np.searchsorted(key, self.long_beginnings)
+        suffixes = suffixes[ragged(low, np.searchsorted(key, self.long_beginnings, side="right") - low)]
+        suffixes = suffixes[padded[suffixes + CHARS_PER_KEY] > 0]
+        keys = [firsts[suffixes + k] for k in range(0, width, CHARS_PER_KEY)]
+        order = np.lexsort(keys[::-1])
+        suffixes, keys = suffixes[order], [key[order] for key in keys]
+        low = _search(keys, [key[self.n_short:] for key in self.low], after=False)
+        high = _search(keys, [key[self.n_short:] for key in self.high], after=True)
+        return (np.concatenate([start, suffixes[ragged(low, high - low)]]),
+                np.concatenate([unit, np.repeat(np.arange(self.n_short, len(self.ids)), high - low)]))
 
     @staticmethod
     def _relax(begin: np.ndarray, lengths: np.ndarray, start: np.ndarray, end: np.ndarray,
