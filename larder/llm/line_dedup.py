@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from larder.llm.scratch import stored
+from larder.llm.scratch import briefly_stored, shuffles_deleted, stored
 from larder.llm.text import WORD, lower_ascii, whole_rows, words
 
 SHINGLE_WORDS = 5
@@ -46,10 +46,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     carry = carry or [c for c in docs.columns if c != text_col]
     lines = F.split(text_col, "\n")
     rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), lines.alias("lines"))
-    firsts = stored(_first_places(rows), "first_lines")
-    later = stored(_later_matches(rows, firsts), "later_lines")
-    # Written before the texts are read, so that Spark knows whether it has to move them.
-    kept = stored(_by_document(firsts.select("key", "place").join(later, "key", "left_anti"), "kept"), "kept_lines")
+    with shuffles_deleted(docs.sparkSession), briefly_stored(_first_places(rows), "first_lines") as firsts:
+        later = _later_matches(rows, firsts)
+        # Written before the texts are read, so that Spark knows whether it has to move them.
+        kept = stored(_by_document(firsts.select("key", "place").join(later, "key", "left_anti"), "kept"), "kept_lines")
 
     texts = docs.select(whole_rows(carry), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"),
                         lines.alias("lines"))
@@ -71,9 +71,10 @@ def _first_places(rows: DataFrame) -> DataFrame:
     """
     lines = (rows.select("id", "version", F.posexplode("lines").alias("at", "line")).where(F.col("line").rlike(WORD))
              .withColumn("line", lower_ascii(F.col("line"))))
-    hashed = _tokens(lines.withColumns({"key": F.xxhash64("line"), "check": F.hash("line")}))
+    hashed = _tokens(lines.withColumns({"key": F.xxhash64("line"), "check": F.hash("line")})).withColumn(
+        "size", F.size("tokens"))
     return (hashed.select("key", "check", F.struct("id", "version", "at").alias("place"),
-                          F.struct(F.size("tokens").alias("size"), _first_tokens("tokens").alias("tokens")).alias("set"))
+                          F.struct("size", F.slice("tokens", F.lit(1), _n_first("size")).alias("tokens")).alias("set"))
             .groupBy("key", "check").agg(F.min("place").alias("place"), F.first("set").alias("set"))
             .select(F.xxhash64("key", "check").alias("key"), "place", "set.*"))
 
@@ -92,16 +93,29 @@ def _later_matches(rows: DataFrame, firsts: DataFrame) -> DataFrame:
         "id", "version", F.inline(F.transform("wanted", lambda at: F.struct(at.alias("at"), F.get("lines", at).alias("line")))))
     found = found.withColumn("line", lower_ascii(F.col("line")))
     # A line that is found more than once comes from repeated rows, and counts as one.
-    sets = stored(_tokens(found.withColumn("key", F.xxhash64(F.xxhash64("line"), F.hash("line")))).select(
-        "key", F.struct("id", "version", "at").alias("place"), "tokens").dropDuplicates(["key"]), "line_sets")
+    sets = _tokens(found.withColumn("key", F.xxhash64(F.xxhash64("line"), F.hash("line")))).select(
+        "key", F.struct("id", "version", "at").alias("place"), F.size("tokens").alias("size"), "tokens").dropDuplicates(["key"])
+    with briefly_stored(sets, "line_sets") as sets, briefly_stored(_rarest_tokens(sets), "line_index") as index:
+        return stored(_matches(index, sets), "later_lines")
 
-    members = sets.select("key", F.explode("tokens").alias("token")).withColumn(
-        "n", F.count("*").over(Window.partitionBy("token")))
-    ranked = members.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("ranked"))
-    index = stored(ranked.join(sets.select("key", "place"), "key").select(
-        "key", "place", F.size("ranked").alias("size"), F.posexplode(_first_tokens("ranked")).alias("position", "entry"))
-        .where("entry.n > 1").select("key", "place", "size", "position", "entry.token"), "line_index")
 
+def _rarest_tokens(sets: DataFrame) -> DataFrame:
+    """``key``, ``place``, ``size``, ``position`` and ``token`` of every set's first tokens by rarity that others share.
+
+    Tokens of a single set come first. They are counted, but not moved again.
+    """
+    common = (sets.select("key", F.explode("tokens").alias("token"))
+              .withColumn("n", F.count("*").over(Window.partitionBy("token"))).where("n > 1")
+              .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("common")))
+    single = F.col("size") - F.size("common")
+    return (common.join(sets.select("key", "place", "size"), "key").withColumn("single", single)
+            .withColumn("left", _n_first("size") - F.col("single")).where("left > 0")
+            .select("key", "place", "size", "single", F.posexplode(F.slice("common", F.lit(1), F.col("left"))).alias("at", "entry"))
+            .select("key", "place", "size", (F.col("single") + F.col("at")).alias("position"), "entry.token"))
+
+
+def _matches(index: DataFrame, sets: DataFrame) -> DataFrame:
+    """``key`` of the lines that match an earlier one, among those whose first tokens are in ``index``."""
     earliest = index.groupBy("token").agg(F.min(F.struct("place", "key")).alias("other"))
     nearest = index.join(earliest, "token").groupBy("key").agg(F.min("other").alias("other"))
     settled = stored(_matching(nearest.select("key", F.col("other.key").alias("other")).where("key != other"), sets),
@@ -138,14 +152,15 @@ def _enough(shared: Column, size: Column, other: Column) -> Column:
     return 9 * shared >= 4 * (size + other)
 
 
-def _first_tokens(name: str) -> Column:
-    """As many leading elements as two matching sets need to have one in common."""
-    return F.slice(name, F.lit(1), F.floor(F.size(name) / 5).cast("int") + 1)
+def _n_first(size: str) -> Column:
+    """How many first tokens two matching sets need to have one in common."""
+    return F.floor(F.col(size) / 5).cast("int") + 1
 
 
 def _tokens(lines: DataFrame) -> DataFrame:
     """``lines`` with ``tokens``, the hashes of a line's distinct shingles in order, in place of the text."""
-    split = lines.withColumn("words", words(F.col("line"))).drop("line")
+    # Words are hashed first, so that the shingles that share one don't each read it.
+    split = lines.withColumn("words", F.transform(words(F.col("line")), lambda word: F.xxhash64(word))).drop("line")
     shingles = F.transform(F.sequence(F.lit(0), F.size("words") - SHINGLE_WORDS), lambda i: F.xxhash64(
         *[F.get("words", i + k) for k in range(SHINGLE_WORDS)]))
     return split.withColumn("tokens", F.sort_array(F.array_distinct(

@@ -41,6 +41,21 @@ def briefly_stored(df: DataFrame, name: str) -> Iterator[DataFrame]:
         _delete(spark, path)
 
 
+@contextmanager
+def shuffles_deleted(spark: SparkSession) -> Iterator[None]:
+    """A block in which Spark deletes what a write has shuffled as soon as the write is done."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 @contextmanager
 def next_stage(spark: SparkSession) -> Iterator[None]:
     """A block that builds one stage of a chain whose results are written one by one.
