@@ -34,7 +34,8 @@ def heavy_keys(counts: DataFrame, key: str, tasks: int | None = None) -> DataFra
             .select(key, F.ceil(F.col("n") / limit).cast("int").alias("_salts")))
 
 
-def skew_split_left_join(fact: DataFrame, dim: DataFrame, key: str, heavy: DataFrame) -> DataFrame:
+def skew_split_left_join(fact: DataFrame, dim: DataFrame, key: str, heavy: DataFrame,
+                         salted: bool = False, keep_salt: bool = False) -> DataFrame:
     """``fact LEFT JOIN dim USING (key)`` with heavy keys spread over salts.
 
     ``heavy`` is ``(key, _salts)`` from :func:`heavy_keys` (bounded, so it is
@@ -45,33 +46,41 @@ def skew_split_left_join(fact: DataFrame, dim: DataFrame, key: str, heavy: DataF
     heavy key's rows over several tasks, and the result has exactly the
     rows of the plain left join. Rows without a key match nothing, so they
     are spread over all tasks. The fact table is scanned once.
+
+    ``keep_salt`` leaves the salt in the result, as ``_salt``. A next join of these
+    rows by the same key and heavy keys takes it over (``salted``): the rows then
+    stay where they are, and only the dimension is shuffled.
     """
     hot = F.broadcast(heavy.select(key, "_salts"))
     salts = F.coalesce(F.col("_salts"), F.lit(1))
-    spread = F.when(F.col(key).isNull(), F.lit(target_tasks(fact))).otherwise(salts)
-    row_salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns]), spread).cast("int")
-    salted_fact = (fact.join(hot, key, "left")
-                   .withColumn("_salt", F.when(spread > 1, row_salt).otherwise(F.lit(0)))
-                   .drop("_salts"))
+    if not salted:
+        spread = F.when(F.col(key).isNull(), F.lit(target_tasks(fact))).otherwise(salts)
+        row_salt = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in fact.columns]), spread).cast("int")
+        fact = (fact.join(hot, key, "left")
+                .withColumn("_salt", F.when(spread > 1, row_salt).otherwise(F.lit(0)))
+                .drop("_salts"))
     salted_dim = (dim.join(hot, key, "left")
                   .withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
                   .drop("_salts"))
-    return salted_fact.join(salted_dim, [key, "_salt"], "left").drop("_salt")
+    joined = fact.join(salted_dim, [key, "_salt"], "left")
+    return joined if keep_salt else joined.drop("_salt")
 
 
-def left_join_all_columns(left: DataFrame, right: DataFrame, key: str, heavy: DataFrame, suffix: str = "_r") -> DataFrame:
+def left_join_all_columns(left: DataFrame, right: DataFrame, key: str, heavy: DataFrame, suffix: str = "_r",
+                          salted: bool = False) -> DataFrame:
     """``left LEFT JOIN right USING (key)`` with every column of both sides.
 
     A right column whose name is taken gets ``suffix``, as often as needed; all
     others keep their names. The key appears once, from the left. Heavy keys are
-    spread as in :func:`skew_split_left_join`.
+    spread as in :func:`skew_split_left_join`; the ``_salt`` of ``salted`` rows is left out.
     """
-    taken, names = set(left.columns) | set(right.columns), {}
+    own = [c for c in left.columns if not (salted and c == "_salt")]
+    taken, names = set(own) | set(right.columns), {}
     for name in right.columns:
         names[name] = name
-        if name != key and name in left.columns:
+        if name != key and name in own:
             while names[name] in taken:
                 names[name] += suffix
             taken.add(names[name])
-    joined = skew_split_left_join(left, right.withColumnsRenamed(names), key, heavy)
-    return joined.select(*[f"`{c}`" for c in [*left.columns, *[new for old, new in names.items() if old != key]]])
+    joined = skew_split_left_join(left, right.withColumnsRenamed(names), key, heavy, salted=salted)
+    return joined.select(*[f"`{c}`" for c in [*own, *[new for old, new in names.items() if old != key]]])

@@ -45,9 +45,9 @@ def conform_schema(spark: SparkSession, folder: str) -> DataFrame:
     return prep.conform_schema(recipes(spark, folder))
 
 
-def _enriched(spark: SparkSession, folder: str, groups: DataFrame) -> DataFrame:
+def _enriched(spark: SparkSession, folder: str, groups: DataFrame, keep_salt: bool = False) -> DataFrame:
     counts = groups.filter(F.col("recipe_id").isNotNull()).groupBy("recipe_id").agg(F.sum("n").alias("n"))
-    return prep.enrich_interactions(interactions(spark, folder), recipes(spark, folder), counts=counts)
+    return prep.enrich_interactions(interactions(spark, folder), recipes(spark, folder), counts=counts, keep_salt=keep_salt)
 
 
 def enrich_interactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +70,8 @@ def refreshed_interactions(spark: SparkSession, folder: str) -> DataFrame:
     uploads, groups = up.clean_uploads(up.validated_uploads(recipe_upload(spark, folder))), joined_groups(spark, folder)
     refreshed = up.upsert_recipes(recipes(spark, folder), uploads).withColumnRenamed("id", "recipe_id")
     counts = groups.where("recipe_id is not null").groupBy("recipe_id").agg(F.sum("n").alias("n"))
-    return left_join_all_columns(_enriched(spark, folder, groups), refreshed, "recipe_id", heavy_keys(counts, "recipe_id"))
+    reviews = _enriched(spark, folder, groups, keep_salt=True)  # both joins deal the reviews alike, so these move once
+    return left_join_all_columns(reviews, refreshed, "recipe_id", heavy_keys(counts, "recipe_id"), salted=True)
 
 
 def drop_outliers_iqr(spark: SparkSession, folder: str, k: float = DASHBOARD_IQR_K) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from larder.operators.joins import heavy_keys, left_join_all_columns
+from larder.operators.joins import heavy_keys, left_join_all_columns, skew_split_left_join
 from larder.plans import popularity, uploads
 from tests.conftest import data_dir, rows
 
@@ -21,6 +21,26 @@ def test_clashing_columns_get_a_suffix_and_heavy_keys_keep_their_rows(spark):
         (2, "b", "y", "B", 6), (None, "c", "z", None, None), (9, "d", "w", None, None)])
 
 
+def test_a_second_join_by_the_same_key_leaves_the_rows_in_place(spark):
+    left = spark.createDataFrame([(1, n) for n in range(50)] + [(2, 0), (None, 1), (None, 1), (9, 2)], "k long, v long")
+    first = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (None, "c")], "k long, x string")
+    second = spark.createDataFrame([(1, "d"), (9, "e"), (None, "f")], "k long, x string")
+    heavy = heavy_keys(left.where("k is not null").groupBy("k").agg(F.count("*").alias("n")), "k")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for dimensions too large to broadcast
+    try:
+        once = skew_split_left_join(left, first, "k", heavy, keep_salt=True)
+        twice = left_join_all_columns(once, second, "k", heavy, salted=True)
+        plan = twice._jdf.queryExecution().executedPlan().toString()
+        got = rows(twice.collect())
+    finally:
+        spark.conf.set(threshold, before)
+    assert twice.columns == ["k", "v", "x", "x_r"]
+    assert got == rows(left.join(first, "k", "left").join(second.toDF("k", "x_r"), "k", "left").collect())
+    assert sum("Exchange hashpartitioning(k#" in line and "_salt#" in line for line in plan.splitlines()) == 3  # one a table
+
+
 def test_refreshed_reviews_equal_a_plain_join(spark):
     folder = str(data_dir() / "odd")
     got = popularity.refreshed_interactions(spark, folder)
