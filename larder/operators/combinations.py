pair_nutrition: clean each ingredient list once for its pairs

Symptom: pair_nutrition took 1,225 CPU seconds per GB of recipes, nearly all of it in one stage.
Evidence: Exploding the baskets with posexplode made Spark add a filter on their size below it, which cleaned every ingredient list a second time.
Fix: posexplode_outer adds no such filter; a basket without items still gives no pair.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 836 -> 410 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 50 -> 17 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3610 -> 1787 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.48 GB, longest task 202 -> 79 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 671 -> 372 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 42 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -95,7 +95,8 @@ def pair_nutrition(baskets: DataFrame) -> DataFrame:
     those with numbers; the means are over the latter and null when there are none.
     Sums combine in each task, so a task sends one row per pair at most.
     """
-    first = baskets.select("items", "nutrition", F.posexplode("items").alias("at", "item_a"))
+    # A plain posexplode would build each basket twice (see explode_values); empty baskets have no later items either.
+    first = baskets.select("items", "nutrition", F.posexplode_outer("items").alias("at", "item_a"))
     pairs = explode_values(first, F.slice("items", F.col("at") + 2, F.size("items")), "item_b", "item_a", "nutrition")
     return pairs.groupBy("item_a", "item_b").agg(
         F.count("*").alias("n"), F.count("nutrition").alias("known"),

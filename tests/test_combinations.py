@@ -94,3 +94,14 @@ def test_jobs_match_brute_force_on_odd_tables(spark):
         assert [r["rank"] for r in suggested] == list(range(1, len(suggested) + 1)) and len(suggested) <= 5
         order = [(-r["score"], index[r["item"]]) for r in suggested]
         assert order == sorted(order) and order[-1][0] < 0
+
+
+def test_pair_nutrition_builds_each_basket_once(spark):
+    lists = spark.createDataFrame([("a,b,c", [1.0] * 7), ("a,b", None), ("c", [2.0] * 7), (None, [3.0] * 7), ("a,b", [4.0] * 7)],
+                                  "list string, nutrition array<double>")
+    pairs = comb.pair_nutrition(lists.select(F.split("list", ",").alias("items"), "nutrition"))
+    assert pairs._jdf.queryExecution().optimizedPlan().toString().count("split(list") == 1
+    got = {(r["item_a"], r["item_b"]): (r["n"], r["known"], r["calories"]) for r in pairs.collect()}
+    assert got == {("a", "b"): (3, 2, 2.5), ("a", "c"): (1, 1, 1.0), ("b", "c"): (1, 1, 1.0)}
+    empty = spark.createDataFrame([([], None), (None, [1.0] * 7)], "items array<string>, nutrition array<double>")
+    assert comb.pair_nutrition(empty).count() == 0
